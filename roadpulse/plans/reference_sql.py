@@ -1,18 +1,583 @@
-"""Reference SQL for the reports, as plain DuckDB/ANSI queries.
+"""Reference SQL for the jobs, as plain DuckDB queries.
 
-Each ``sql/<name>.sql`` file states what the job of the same name returns,
-over views named after the warehouse tables (``snapshot_archive``,
-``metro_areas``, ``alert_messages``, ...).  The tests run them on DuckDB
-and compare with the Spark jobs.
+Each constant states, in one self-contained query over views named after
+the warehouse tables (``snapshot_archive``, ``metro_areas``,
+``alert_messages``), what the job of the same name returns.  The tests run
+them on DuckDB and compare them with the Spark jobs; the Spark jobs do not
+use them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# A decimal number with optional sign and exponent, between optional white space.
+DECIMAL_RE = r"'^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$'"
+# An integer with optional sign, between optional white space.
+INTEGER_RE = r"'^\s*([+-]?\d+)\s*$'"
 
-SQL_DIR = Path(__file__).with_name("sql")
 
+def _decimal(expr: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({expr}, {DECIMAL_RE}, 1), '') AS DOUBLE)"
 
-def reference_queries(folder: Path = SQL_DIR) -> dict[str, str]:
-    """Name -> SQL text of every reference query in ``folder``."""
-    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
+
+def _integer(expr: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({expr}, {INTEGER_RE}, 1), '') AS INTEGER)"
+
+
+# Archived alerts, one row per list element, with the snapshot's city and time.
+EXPLODED = """
+exploded AS (
+    SELECT city, dt, hr, time_stamp,
+           unnest(generate_series(0, len(alerts) - 1)) AS pos,
+           unnest(alerts) AS a
+    FROM snapshot_archive
+    WHERE alerts IS NOT NULL AND len(alerts) > 0
+)"""
+
+CLEAN_CTE = f"""
+WITH {EXPLODED.strip()},
+candidates AS (
+    SELECT e.city,
+           CAST(trunc(e.time_stamp) AS BIGINT) - m.utc_offset_s AS ts,
+           e.a.type AS type,
+           e.a.subType AS subtype,
+           {_decimal("e.a.latitude")} AS lat,
+           {_decimal("e.a.longitude")} AS lng,
+           {_integer("e.a.numOfThumbsUp")} AS thumbs
+    FROM exploded e JOIN metro_areas m ON e.city = m.city
+    WHERE e.time_stamp IS NOT NULL
+),
+usable AS (
+    SELECT * FROM candidates
+    WHERE type IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL AND isfinite(lat) AND isfinite(lng)
+),
+firsts AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, lat, lng, type
+        ORDER BY ts, subtype NULLS LAST, thumbs NULLS LAST) AS rn
+    FROM usable
+),
+clean AS (
+    SELECT city, lat, lng, type, subtype, thumbs AS numofthumbsup, ts AS time_stamp,
+           strftime(make_timestamp(ts * 1000000), '%Y-%m-%d %H:%M') AS datetime,
+           dayname(make_timestamp(ts * 1000000)) AS weekday
+    FROM firsts WHERE rn = 1
+),
+rollup AS (
+    SELECT city, type,
+           CASE WHEN subtype IS NULL OR subtype = '' THEN type ELSE subtype END AS subtype,
+           weekday,
+           CAST(substr(datetime, 1, 10) AS DATE) AS date,
+           CAST(substr(datetime, 12, 2) AS INTEGER) AS hour
+    FROM clean
+),
+type_counts AS (
+    SELECT CAST(substr(datetime, 1, 10) AS DATE) AS date, city, type, count(*) AS count
+    FROM clean GROUP BY ALL
+),
+subtype_counts AS (
+    SELECT date, city, type, subtype, count(*) AS count FROM rollup GROUP BY ALL
+),
+latest_points AS (
+    SELECT city, type, weekday,
+           CAST(substr(datetime, 1, 10) AS DATE) AS date,
+           CAST(substr(datetime, 12, 2) AS INTEGER) AS hour,
+           CAST(lat AS FLOAT) AS lat, CAST(lng AS FLOAT) AS lng, subtype,
+           row_number() OVER (
+               PARTITION BY city, type, weekday, substr(datetime, 1, 13), CAST(lat AS FLOAT), CAST(lng AS FLOAT)
+               ORDER BY time_stamp DESC, subtype DESC NULLS LAST) AS rn
+    FROM clean
+),
+points AS (
+    SELECT city, type, weekday, date, hour, lat, lng, subtype FROM latest_points WHERE rn = 1
+)
+"""
+
+
+def _with_clean(body: str) -> str:
+    return CLEAN_CTE + body
+
+
+def _cells(source: str, by: str = "") -> str:
+    """Density grid SQL over ``source`` (rows with lat, lng and ``by`` columns)."""
+    keys = f"{by}, " if by else ""
+    return f"""
+cells AS (
+    SELECT {keys}
+           CAST(floor(((CAST(lng AS DOUBLE) + 180.0) / 360.0 * 2097152.0) / 25) AS BIGINT) AS cx,
+           CAST(floor(((1.0 - ln(tan(radians(CAST(lat AS DOUBLE))) + 1.0 / cos(radians(CAST(lat AS DOUBLE)))) / pi()) / 2.0 * 2097152.0) / 25) AS BIGINT) AS cy,
+           count(*) AS n
+    FROM {source} GROUP BY ALL
+),
+kernel(dx, dy, w) AS (
+    VALUES (-1, -1, 1), (-1, 0, 2), (-1, 1, 1), (0, -1, 2), (0, 0, 4), (0, 1, 2), (1, -1, 1), (1, 0, 2), (1, 1, 1)
+),
+spread AS (
+    SELECT {keys} cx + dx AS cx, cy + dy AS cy,
+           CASE WHEN dx = 0 AND dy = 0 THEN n ELSE 0 END AS p, n * w AS d
+    FROM cells, kernel
+),
+grid AS (
+    SELECT {keys} cx, cy, CAST(sum(p) AS BIGINT) AS points, CAST(sum(d) AS BIGINT) AS density
+    FROM spread GROUP BY ALL HAVING sum(d) > 0
+)"""
+
+
+CLEAN_ALERTS = _with_clean("SELECT * FROM clean")
+
+EXPLODE_ALERTS = f"""
+WITH {EXPLODED.strip()}
+SELECT city, time_stamp, CAST(pos AS INTEGER) AS pos, a.type AS type, a.subType AS subType,
+       a.latitude AS latitude, a.longitude AS longitude, a.numOfThumbsUp AS numOfThumbsUp
+FROM exploded
+"""
+
+NORMALIZE_ALERTS = f"""
+WITH {EXPLODED.strip()}
+SELECT city, time_stamp, CAST(pos AS INTEGER) AS pos, a.type AS type, a.subType AS subtype,
+       CASE WHEN isfinite({_decimal("a.latitude")}) THEN {_decimal("a.latitude")} END AS lat,
+       CASE WHEN isfinite({_decimal("a.longitude")}) THEN {_decimal("a.longitude")} END AS lng,
+       {_integer("a.numOfThumbsUp")} AS numofthumbsup
+FROM exploded
+"""
+
+DEDUPE_ALERTS = f"""
+WITH normalized AS ({NORMALIZE_ALERTS}),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, lat, lng, type
+        ORDER BY time_stamp, subtype NULLS LAST, numofthumbsup NULLS LAST) AS rn
+    FROM normalized
+    WHERE lat IS NOT NULL AND lng IS NOT NULL AND type IS NOT NULL AND time_stamp IS NOT NULL
+)
+SELECT city, lat, lng, type, subtype, numofthumbsup, time_stamp FROM ranked WHERE rn = 1
+"""
+
+QUARANTINE_REJECTS = f"""
+WITH {EXPLODED.strip()},
+snapshot_rejects AS (
+    SELECT s.city, s.dt, s.hr, s.time_stamp, CAST(NULL AS INTEGER) AS pos,
+           CASE WHEN s.time_stamp IS NULL THEN 'no_time_stamp'
+                WHEN s.alerts IS NULL THEN 'no_alerts'
+                WHEN m.city IS NULL THEN 'unknown_city' END AS reason
+    FROM snapshot_archive s LEFT JOIN metro_areas m ON s.city = m.city
+),
+alert_rejects AS (
+    SELECT e.city, e.dt, e.hr, e.time_stamp, CAST(e.pos AS INTEGER) AS pos,
+           CASE WHEN e.a.type IS NULL THEN 'no_type'
+                WHEN {_decimal("e.a.latitude")} IS NULL OR NOT isfinite({_decimal("e.a.latitude")})
+                  OR {_decimal("e.a.longitude")} IS NULL OR NOT isfinite({_decimal("e.a.longitude")})
+                THEN 'bad_coordinate' END AS reason
+    FROM exploded e JOIN metro_areas m ON e.city = m.city
+    WHERE e.time_stamp IS NOT NULL
+)
+SELECT * FROM snapshot_rejects WHERE reason IS NOT NULL
+UNION ALL
+SELECT * FROM alert_rejects WHERE reason IS NOT NULL
+"""
+
+REJECT_SUMMARY = f"""
+WITH rejects AS ({QUARANTINE_REJECTS})
+SELECT city, dt, reason, count(*) AS rejects FROM rejects GROUP BY ALL
+"""
+
+WITH_CITY_ZONE = """
+SELECT s.city, s.dt, s.hr, s.time_stamp, m.zone, m.utc_offset_s
+FROM snapshot_archive s JOIN metro_areas m ON s.city = m.city
+"""
+
+UNION_CITIES = """
+SELECT city, dt, hr, time_stamp, CAST(len(alerts) AS INTEGER) AS n_alerts FROM snapshot_archive
+"""
+
+_KNOWN_POLLS = """
+SELECT s.city, s.time_stamp, CAST(trunc(s.time_stamp) AS BIGINT) - m.utc_offset_s AS local_epoch
+FROM snapshot_archive s JOIN metro_areas m ON s.city = m.city
+WHERE s.time_stamp IS NOT NULL
+"""
+
+LOCAL_EPOCH = _KNOWN_POLLS
+
+LOCAL_DATETIME = f"""
+SELECT city, time_stamp, strftime(make_timestamp(local_epoch * 1000000), '%Y-%m-%d %H:%M') AS datetime
+FROM ({_KNOWN_POLLS})
+"""
+
+WEEKDAY_NAME = f"""
+SELECT city, time_stamp, dayname(make_timestamp(local_epoch * 1000000)) AS weekday
+FROM ({_KNOWN_POLLS})
+"""
+
+DATE_AND_HOUR = _with_clean("""
+SELECT city, lat, lng, type, datetime,
+       CAST(substr(datetime, 1, 10) AS DATE) AS date, CAST(substr(datetime, 12, 2) AS INTEGER) AS hour
+FROM clean
+""")
+
+SUBTYPE_OR_TYPE = f"""
+WITH {EXPLODED.strip()}
+SELECT city, time_stamp, CAST(pos AS INTEGER) AS pos, a.type AS type, a.subType AS subType,
+       CASE WHEN a.subType IS NULL OR a.subType = '' THEN a.type ELSE a.subType END AS label
+FROM exploded
+"""
+
+SORT_BY_TIME = _with_clean("""
+SELECT *, row_number() OVER (PARTITION BY city ORDER BY time_stamp, type, lat, lng) AS seq FROM clean
+""")
+
+DAILY_TYPE_COUNTS = _with_clean("SELECT * FROM type_counts")
+
+DAILY_SUBTYPE_COUNTS = _with_clean("SELECT * FROM subtype_counts")
+
+TYPE_TOTALS = _with_clean("SELECT date, city, type, sum(count) AS total FROM subtype_counts GROUP BY ALL")
+
+NEST_SUBTYPES = _with_clean("""
+SELECT date, city, type, list({'subtype': subtype, 'count': count} ORDER BY subtype) AS subtypes
+FROM subtype_counts GROUP BY ALL
+""")
+
+HOURLY_TYPE_COUNTS = _with_clean("SELECT type, date, hour, city, count(*) AS count FROM rollup GROUP BY ALL")
+
+DIMENSION_VALUES = _with_clean("""
+SELECT DISTINCT 'city' AS dimension, city AS value FROM clean
+UNION SELECT DISTINCT 'type', type FROM clean
+UNION SELECT DISTINCT 'date', substr(datetime, 1, 10) FROM clean
+UNION SELECT DISTINCT 'weekday', weekday FROM clean
+""")
+
+RANK_CITIES = _with_clean("""
+SELECT date, type, city, count,
+       CAST(row_number() OVER (PARTITION BY date, type ORDER BY count DESC, city) AS INTEGER) AS rank
+FROM type_counts
+""")
+
+ROLLUP_PROJECTION = _with_clean("SELECT * FROM rollup")
+
+HOTSPOT_PROJECTION = _with_clean("""
+SELECT city, type, lat, lng, subtype, weekday,
+       CAST(substr(datetime, 1, 10) AS DATE) AS date, CAST(substr(datetime, 12, 2) AS INTEGER) AS hour
+FROM clean
+""")
+
+FILTER_TYPE_DATE = _with_clean("SELECT * FROM type_counts WHERE type = 'POLICE' AND date = DATE '2025-03-14'")
+
+FILTER_CITY_DATE = _with_clean(
+    "SELECT * FROM subtype_counts WHERE city = 'los_angeles' AND date = DATE '2025-03-09'"
+)
+
+SORT_BY_KEY = _with_clean("""
+SELECT *, row_number() OVER (ORDER BY date, city, type, subtype) AS seq FROM subtype_counts
+""")
+
+EVENTS_ACROSS_CITIES = _with_clean("""
+SELECT date, type, city, count,
+       CAST(row_number() OVER (ORDER BY count DESC, city) AS INTEGER) AS rank
+FROM type_counts WHERE type = 'ACCIDENT' AND date = DATE '2025-03-10'
+""")
+
+_DRILLDOWN = """
+SELECT date, city, type, sum(count) AS total,
+       list({'subtype': subtype, 'count': count} ORDER BY subtype) AS subtypes
+FROM subtype_counts WHERE_CLAUSE GROUP BY ALL
+"""
+
+CITY_DRILLDOWN = _with_clean(_DRILLDOWN.replace("WHERE_CLAUSE", "WHERE city = 'san_francisco' AND date = DATE '2025-03-10'"))
+
+ALL_CITY_DRILLDOWNS = _with_clean(_DRILLDOWN.replace("WHERE_CLAUSE", ""))
+
+HOTSPOT_POINTS = _with_clean("SELECT * FROM points")
+
+FILTER_CITY_TYPE_WEEKDAY = _with_clean(
+    "SELECT * FROM points WHERE city = 'nyc' AND type = 'JAM' AND weekday = 'Friday'"
+)
+
+FILTER_DAY_PART = _with_clean("SELECT * FROM points WHERE hour BETWEEN 18 AND 23")
+
+FILTER_HOUR = _with_clean("SELECT * FROM points WHERE hour = 12")
+
+WITH_CITY_CENTER = _with_clean("""
+SELECT p.*, m.center_lat, m.center_lng FROM points p JOIN metro_areas m ON p.city = m.city
+""")
+
+HOUR_LABEL = _with_clean("""
+SELECT city, type, weekday, date, hour, lat, lng,
+       CAST(CASE WHEN hour % 12 = 0 THEN 12 ELSE hour % 12 END AS VARCHAR) || CASE WHEN hour < 12 THEN 'am' ELSE 'pm' END AS label,
+       hour AS back
+FROM points
+""")
+
+HOTSPOTS = _with_clean("""
+SELECT p.city, p.type, p.weekday, p.date, p.hour, CAST(p.lat AS DOUBLE) AS lat, CAST(p.lng AS DOUBLE) AS lng,
+       p.subtype, m.center_lat, m.center_lng
+FROM points p JOIN metro_areas m ON p.city = m.city
+WHERE p.city = 'san_francisco' AND p.type = 'ACCIDENT' AND p.weekday = 'Sunday'
+""")
+
+HEAT_DENSITY = _with_clean(
+    ", la_jams AS (SELECT lat, lng FROM points WHERE city = 'los_angeles' AND type = 'JAM'),"
+    + _cells("la_jams").lstrip()
+    + "\nSELECT cx, cy, points, density FROM grid"
+)
+
+WEEKDAY_HEAT_MAPS = _with_clean(
+    """, sliced AS (
+    SELECT city, type, weekday, 'all day' AS time_of_day, lat, lng FROM points
+    UNION ALL
+    SELECT city, type, weekday,
+           CASE WHEN hour <= 5 THEN 'night (12am-6am)' WHEN hour <= 11 THEN 'morning (6am-12pm)'
+                WHEN hour <= 17 THEN 'afternoon (12pm-6pm)' ELSE 'evening (6pm-12am)' END,
+           lat, lng
+    FROM points
+),"""
+    + _cells("sliced", by="city, type, weekday, time_of_day").lstrip()
+    + "\nSELECT city, type, weekday, time_of_day, cx, cy, points, density FROM grid"
+)
+
+# Live alert rows of usable messages: a JSON object with a numeric
+# time_stamp and an alerts array, from a topic that is a known city.
+LIVE_ROWS_CTE = f"""
+WITH usable AS (
+    SELECT m.topic AS city, m.value,
+           CAST(json_extract(m.value, '$.time_stamp') AS DOUBLE) AS time_stamp
+    FROM alert_messages m JOIN metro_areas c ON m.topic = c.city
+    WHERE json_valid(m.value) AND json_type(m.value) = 'OBJECT'
+      AND json_type(m.value, '$.time_stamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+      AND json_type(m.value, '$.alerts') = 'ARRAY'
+),
+items AS (
+    SELECT city, time_stamp, unnest(CAST(json_extract(value, '$.alerts') AS JSON[])) AS a FROM usable
+),
+fields AS (
+    SELECT city, time_stamp,
+           json_extract_string(a, '$.type') AS type,
+           coalesce(json_extract_string(a, '$.subType'), '') AS subtype,
+           {_decimal("json_extract_string(a, '$.latitude')")} AS dlat,
+           {_decimal("json_extract_string(a, '$.longitude')")} AS dlng,
+           {_integer("json_extract_string(a, '$.numOfThumbsUp')")} AS numofthumbsup
+    FROM items
+),
+live_rows AS (
+    SELECT city, type, subtype, CAST(dlat AS FLOAT) AS lat, CAST(dlng AS FLOAT) AS lng, numofthumbsup,
+           make_timestamp(CAST(trunc(time_stamp * 1000000) AS BIGINT)) AS event_time
+    FROM fields
+    WHERE type IS NOT NULL AND dlat IS NOT NULL AND dlng IS NOT NULL AND isfinite(dlat) AND isfinite(dlng)
+),
+bounds AS (SELECT max(event_time) AS as_of FROM live_rows),
+latest AS (
+    SELECT r.*, row_number() OVER (
+        PARTITION BY city, type, subtype, lat, lng
+        ORDER BY event_time DESC, numofthumbsup DESC NULLS LAST) AS rn
+    FROM live_rows r, bounds b
+    WHERE r.event_time <= b.as_of
+),
+live AS (
+    SELECT l.city, l.type, l.subtype, l.lat, l.lng, l.numofthumbsup, l.event_time
+    FROM latest l, bounds b
+    WHERE l.rn = 1 AND b.as_of - l.event_time < INTERVAL 300 SECOND
+)
+"""
+
+
+def _with_live(body: str) -> str:
+    return LIVE_ROWS_CTE + body
+
+
+_TITLE = "(CASE WHEN subtype = '' THEN type ELSE subtype END) || ' - thumbs up: ' || coalesce(CAST(numofthumbsup AS VARCHAR), 'null')"
+
+_MARKER_CLASS = """CASE
+    WHEN type = 'POLICE' THEN 'police'
+    WHEN type = 'ACCIDENT' THEN 'accident'
+    WHEN type = 'CHIT_CHAT' THEN 'chit_chat'
+    WHEN type = 'MISC' THEN 'hazard'
+    WHEN type = 'HAZARD' THEN CASE WHEN split_part(CASE WHEN subtype = '' THEN type ELSE subtype END, '_', -1) = 'CONSTRUCTION' THEN 'construction' ELSE 'hazard' END
+    WHEN type = 'ROAD_CLOSED' THEN CASE WHEN split_part(CASE WHEN subtype = '' THEN type ELSE subtype END, '_', -1) = 'CONSTRUCTION' THEN 'construction' ELSE 'road_closed' END
+    WHEN type = 'JAM' THEN CASE WHEN subtype = 'JAM_HEAVY_TRAFFIC' THEN 'jam_heavy' WHEN subtype = 'JAM_STAND_STILL_TRAFFIC' THEN 'jam_stand_still' ELSE 'jam_moderate' END
+END"""
+
+LIVE_PROJECTION = _with_live("SELECT * FROM live_rows")
+
+LIVE_AS_OF = _with_live("SELECT * FROM live")
+
+FILTER_LIVE_CITY = _with_live("SELECT * FROM live WHERE city = 'los_angeles'")
+
+LIVE_TYPE_COUNTS = _with_live("""
+SELECT city, type, count(*) AS alerts, CAST(sum(numofthumbsup) AS BIGINT) AS thumbs FROM live GROUP BY ALL
+""")
+
+MARKER_TITLE = _with_live(f"SELECT city, type, subtype, numofthumbsup, {_TITLE} AS title FROM live_rows")
+
+MARKER_CLASS = _with_live(f"SELECT city, type, subtype, {_MARKER_CLASS} AS marker_class FROM live_rows")
+
+IMPACT_SCALE = _with_live("SELECT city, type, subtype, numofthumbsup, numofthumbsup + 10 AS scale FROM live_rows")
+
+LIVE_MARKERS = _with_live(f"""
+SELECT l.city, l.type, l.subtype, CAST(l.lat AS DOUBLE) AS lat, CAST(l.lng AS DOUBLE) AS lng, l.numofthumbsup,
+       l.title, m.center_lat, m.center_lng, l.marker_class
+FROM (SELECT *, {_TITLE} AS title, {_MARKER_CLASS} AS marker_class FROM live) l
+JOIN metro_areas m ON l.city = m.city
+""")
+
+LIVE_IMPACT = _with_live(f"""
+SELECT l.city, l.type, l.subtype, CAST(l.lat AS DOUBLE) AS lat, CAST(l.lng AS DOUBLE) AS lng, l.numofthumbsup,
+       l.title, m.center_lat, m.center_lng, l.numofthumbsup + 10 AS scale
+FROM (SELECT *, {_TITLE} AS title FROM live) l
+JOIN metro_areas m ON l.city = m.city
+""")
+
+LIVE_HOTSPOTS = _with_live(
+    ", la_jams AS (SELECT lat, lng FROM live WHERE city = 'los_angeles' AND type = 'JAM'),"
+    + _cells("la_jams").lstrip()
+    + "\nSELECT cx, cy, points, density FROM grid"
+)
+
+UPSERT_LIVE = _with_live("""
+SELECT city, type, subtype, lat, lng, numofthumbsup, event_time FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, type, subtype, lat, lng
+        ORDER BY event_time DESC, numofthumbsup DESC NULLS LAST) AS rk
+    FROM live_rows
+) WHERE rk = 1
+""")
+
+EXPIRE_LIVE = _with_live("""
+, ordered AS (
+    SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (
+        PARTITION BY city, type, subtype, lat, lng ORDER BY event_time, numofthumbsup NULLS FIRST) AS gap
+    FROM live_rows
+),
+runs AS (
+    SELECT *, sum(CASE WHEN gap IS NULL OR gap >= 300000000 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY city, type, subtype, lat, lng ORDER BY event_time, numofthumbsup NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM ordered
+),
+episodes AS (
+    SELECT city, type, subtype, lat, lng, run, min(event_time) AS started_at, max(event_time) AS last_seen
+    FROM runs GROUP BY city, type, subtype, lat, lng, run
+),
+lasts AS (
+    SELECT city, type, subtype, lat, lng, run, numofthumbsup FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY city, type, subtype, lat, lng, run
+            ORDER BY event_time DESC, numofthumbsup DESC NULLS LAST) AS r
+        FROM runs
+    ) WHERE r = 1
+),
+closed AS (
+    SELECT e.*, l.numofthumbsup FROM episodes e JOIN lasts l USING (city, type, subtype, lat, lng, run)
+)
+SELECT city, type, subtype, lat, lng, started_at, last_seen, last_seen + INTERVAL 300 SECOND AS expires_at, numofthumbsup
+FROM closed, bounds
+WHERE last_seen + INTERVAL 300 SECOND < bounds.as_of - INTERVAL 7 HOUR
+""")
+
+READ_SNAPSHOT_STREAM = """
+SELECT m.topic AS city, m.partition, m.offset, m.timestamp AS arrival, m.value
+FROM alert_messages m JOIN metro_areas c ON m.topic = c.city
+"""
+
+LIVE_FROM_ARCHIVE = f"""
+WITH {EXPLODED.strip()},
+fields AS (
+    SELECT e.city, e.time_stamp, e.a.type AS type, coalesce(e.a.subType, '') AS subtype,
+           {_decimal("e.a.latitude")} AS dlat, {_decimal("e.a.longitude")} AS dlng,
+           {_integer("e.a.numOfThumbsUp")} AS numofthumbsup
+    FROM exploded e JOIN metro_areas m ON e.city = m.city
+    WHERE e.time_stamp IS NOT NULL
+),
+live_rows AS (
+    SELECT city, type, subtype, CAST(dlat AS FLOAT) AS lat, CAST(dlng AS FLOAT) AS lng, numofthumbsup,
+           make_timestamp(CAST(trunc(time_stamp * 1000000) AS BIGINT)) AS event_time
+    FROM fields
+    WHERE type IS NOT NULL AND dlat IS NOT NULL AND dlng IS NOT NULL AND isfinite(dlat) AND isfinite(dlng)
+),
+latest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, type, subtype, lat, lng
+        ORDER BY event_time DESC, numofthumbsup DESC NULLS LAST) AS rn
+    FROM live_rows WHERE event_time <= TIMESTAMP '2025-03-10 17:00:00'
+)
+SELECT city, type, subtype, lat, lng, numofthumbsup, event_time FROM latest
+WHERE rn = 1 AND TIMESTAMP '2025-03-10 17:00:00' - event_time < INTERVAL 300 SECOND
+"""
+
+ARCHIVE_HOURLY = """
+WITH polls AS (
+    SELECT topic AS city, "partition", "offset", value,
+           CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+                     AND json_type(value, '$.time_stamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(floor(CAST(json_extract(value, '$.time_stamp') AS DOUBLE)) AS BIGINT)
+                ELSE CAST(floor(epoch_us(timestamp) / 1000000.0) AS BIGINT) END AS epoch
+    FROM alert_messages
+)
+SELECT city, "partition", "offset",
+       strftime(make_timestamp(epoch * 1000000), '%Y-%m-%d') AS dt,
+       CAST(hour(make_timestamp(epoch * 1000000)) AS INTEGER) AS hr,
+       value
+FROM polls
+"""
+
+
+def reference_queries() -> dict[str, str]:
+    """Job name -> reference SQL, for every job whose result SQL states exactly."""
+    return {
+        "clean_alerts": CLEAN_ALERTS,
+        "write_alerts": CLEAN_ALERTS,
+        "read_alerts": CLEAN_ALERTS,
+        "preprocess_archive": CLEAN_ALERTS,
+        "explode_alerts": EXPLODE_ALERTS,
+        "normalize_alerts": NORMALIZE_ALERTS,
+        "dedupe_alerts": DEDUPE_ALERTS,
+        "quarantine_rejects": QUARANTINE_REJECTS,
+        "reject_summary": REJECT_SUMMARY,
+        "with_city_zone": WITH_CITY_ZONE,
+        "union_cities": UNION_CITIES,
+        "local_epoch": LOCAL_EPOCH,
+        "local_datetime": LOCAL_DATETIME,
+        "weekday_name": WEEKDAY_NAME,
+        "date_and_hour": DATE_AND_HOUR,
+        "subtype_or_type": SUBTYPE_OR_TYPE,
+        "sort_by_time": SORT_BY_TIME,
+        "daily_type_counts": DAILY_TYPE_COUNTS,
+        "daily_subtype_counts": DAILY_SUBTYPE_COUNTS,
+        "load_date_and_city": DAILY_SUBTYPE_COUNTS,
+        "type_totals": TYPE_TOTALS,
+        "nest_subtypes": NEST_SUBTYPES,
+        "hourly_type_counts": HOURLY_TYPE_COUNTS,
+        "dimension_values": DIMENSION_VALUES,
+        "rank_cities": RANK_CITIES,
+        "rollup_projection": ROLLUP_PROJECTION,
+        "hotspot_projection": HOTSPOT_PROJECTION,
+        "filter_type_date": FILTER_TYPE_DATE,
+        "filter_city_date": FILTER_CITY_DATE,
+        "sort_by_key": SORT_BY_KEY,
+        "events_across_cities": EVENTS_ACROSS_CITIES,
+        "city_drilldown": CITY_DRILLDOWN,
+        "all_city_drilldowns": ALL_CITY_DRILLDOWNS,
+        "hotspot_points": HOTSPOT_POINTS,
+        "load_hotspots": HOTSPOT_POINTS,
+        "filter_city_type_weekday": FILTER_CITY_TYPE_WEEKDAY,
+        "filter_day_part": FILTER_DAY_PART,
+        "filter_hour": FILTER_HOUR,
+        "with_city_center": WITH_CITY_CENTER,
+        "hour_label": HOUR_LABEL,
+        "hotspots": HOTSPOTS,
+        "heat_density": HEAT_DENSITY,
+        "weekday_heat_maps": WEEKDAY_HEAT_MAPS,
+        "live_projection": LIVE_PROJECTION,
+        "stream_alerts": LIVE_PROJECTION,
+        "live_as_of": LIVE_AS_OF,
+        "stream_live_view": LIVE_AS_OF,
+        "filter_live_city": FILTER_LIVE_CITY,
+        "live_type_counts": LIVE_TYPE_COUNTS,
+        "marker_title": MARKER_TITLE,
+        "marker_class": MARKER_CLASS,
+        "impact_scale": IMPACT_SCALE,
+        "live_markers": LIVE_MARKERS,
+        "live_impact": LIVE_IMPACT,
+        "live_hotspots": LIVE_HOTSPOTS,
+        "upsert_live": UPSERT_LIVE,
+        "expire_live": EXPIRE_LIVE,
+        "read_snapshot_stream": READ_SNAPSHOT_STREAM,
+        "live_from_archive": LIVE_FROM_ARCHIVE,
+        "archive_hourly": ARCHIVE_HOURLY,
+    }

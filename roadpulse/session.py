@@ -93,3 +93,25 @@ def streamable(path: str) -> str:
     if local is not None and os.path.isfile(local):
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Steps that run Python on executors pickle functions by module name, so
+    executors must be able to import the package; a cluster install or
+    ``--py-files`` does that, and otherwise the package is zipped on the
+    driver and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_roadpulse_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="roadpulse-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "roadpulse"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    sc._roadpulse_shipped = True

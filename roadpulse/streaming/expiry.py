@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse.schemas import LIVE_KEY
+from roadpulse.session import ship_package
 
 EXPIRY_SCHEMA = (
     "city string, type string, subtype string, lat float, lng float, "
@@ -62,8 +63,7 @@ def _expiry_function(ttl_s: float):
             thumbs += [None if t == _UNSET else int(t) for t in saved_thumbs]
         if not state.hasTimedOut:
             for pdf in batches:
-                micros = pdf["event_time"].astype("datetime64[us, UTC]").astype("int64")
-                times += micros.tolist()
+                times += [int(t) for t in pdf["event_us"]]
                 thumbs += [None if pd.isna(t) else int(t) for t in pdf["numofthumbsup"]]
         if not times:
             return
@@ -122,7 +122,12 @@ def expire_live(rows: DataFrame, ttl_s: float = 300, lateness: str = "7 hours")
     watermark lags the greatest event time by ``lateness``; reports later
     than that are dropped by the watermark.
     """
-    watermarked = rows.withWatermark("event_time", lateness)
+    ship_package(rows.sparkSession)
+    # Event times travel to pandas as epoch microseconds, free of any
+    # session time zone.
+    watermarked = rows.withWatermark("event_time", lateness).select(
+        *LIVE_KEY, "event_time", F.unix_micros("event_time").alias("event_us"), "numofthumbsup"
+    )
     return watermarked.groupBy(*LIVE_KEY).applyInPandasWithState(
         _expiry_function(ttl_s),
         outputStructType=EXPIRY_SCHEMA,
