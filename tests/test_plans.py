@@ -10,7 +10,8 @@ def plan(df) -> str:
     spark = df.sparkSession
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        return df._jdf.queryExecution().executedPlan().toString()
+        jvm = spark.sparkContext._jvm
+        return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
 
@@ -38,4 +39,5 @@ def test_clean_alerts_prunes_alert_fields_and_broadcasts_cities(spark):
 
 def test_archive_live_view_pushes_the_time_window(spark):
     text = plan(live.live_from_archive(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(time_stamp), LessThanOrEqual(time_stamp" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "time_stamp" in line]
+    assert pushed and "LessThanOrEqual(time_stamp" in pushed[0] and "GreaterThan(time_stamp" in pushed[0]
