@@ -9,12 +9,10 @@ return null instead of failing on dirty input.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number, optionally signed and with an exponent, surrounded by
-# optional white space.  'NaN', 'Infinity', 'n/a' and '' do not match.
-DECIMAL_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
-
-# An integer, optionally signed, surrounded by optional white space.
-INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
+# Characters a decimal number may consist of (with surrounding white space).
+DECIMAL_CHARS = "0123456789.+-eE \t\r\n"
+# Characters an integer may consist of (with surrounding white space).
+INTEGER_CHARS = "0123456789+- \t\r\n"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 
@@ -23,17 +21,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only(text: Column, chars: str) -> Column:
+    """True when ``text`` holds no character outside ``chars``."""
+    return F.translate(text, chars, "") == F.lit("")
+
+
 def decimal_or_null(text) -> Column:
-    """Text trimmed of white space and read as a finite double, else null."""
-    digits = F.regexp_extract(_col(text), DECIMAL_PATTERN, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
+    """Text trimmed of white space and read as a finite double, else null.
+
+    A character check rules out names such as 'NaN', 'Infinity' and 'n/a'
+    and suffixes such as '1.5d'; the cast then rejects malformed numbers
+    ('1.2.3', '-', '').  Both are plain expressions, cheaper per row than a
+    regular expression.
+    """
+    t = _col(text)
+    value = F.when(_only(t, DECIMAL_CHARS), t.try_cast("double"))
     return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 
 def integer_or_null(text) -> Column:
     """Text read as a 32-bit integer, else null (empty, fractional, overflow)."""
-    digits = F.regexp_extract(_col(text), INTEGER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    t = _col(text)
+    return F.when(_only(t, INTEGER_CHARS), t.try_cast("int"))
 
 
 def is_json_object(text) -> Column:
@@ -43,7 +52,7 @@ def is_json_object(text) -> Column:
     is not an object; the brace checks reject trailing text after the
     object and a leading byte-order mark.
     """
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = F.trim(_col(text), F.lit(" \t\r\n"))
     return (
         t.isNotNull()
         & t.startswith("{")

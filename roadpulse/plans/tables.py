@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators.clean import clean_alerts
 from roadpulse.schemas import CITY, MESSAGE
-from roadpulse.session import read_table, table_path
+from roadpulse.session import read_table, spread_small_scan, table_path
 from roadpulse.sources.archive import read_snapshots
 
 SERVED_COUNTS = "type string, date date, city string, count bigint"
@@ -27,7 +27,7 @@ def messages_path(root: str) -> str:
 
 
 def archive(spark: SparkSession, root: str, cities=None) -> DataFrame:
-    return read_snapshots(spark, archive_path(root), cities)
+    return spread_small_scan(read_snapshots(spark, archive_path(root), cities))
 
 
 def cities(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "alert_messages", MESSAGE)
+    return spread_small_scan(read_table(spark, root, "alert_messages", MESSAGE))
 
 
 def city_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large table has many more file splits than cores and is returned
+    as it is; a table stored as a few large row groups would otherwise be
+    exploded and parsed by a handful of tasks, so it is redistributed
+    round-robin (no key, so no skew) before the per-row work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -94,24 +108,3 @@ def streamable(path: str) -> str:
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
-
-    Steps that run Python on executors pickle functions by module name, so
-    executors must be able to import the package; a cluster install or
-    ``--py-files`` does that, and otherwise the package is zipped on the
-    driver and added with ``addPyFile``.
-    """
-    sc = spark.sparkContext
-    if getattr(sc, "_roadpulse_shipped", False):
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="roadpulse-pkg-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "roadpulse"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
-    )
-    sc.addPyFile(archive)
-    sc._roadpulse_shipped = True

@@ -16,7 +16,7 @@ from roadpulse.functions import is_json_object
 from roadpulse.operators.clean import Split
 
 # White space trimmed from both ends of a line: spaces, tabs, CR, LF.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_SPACE = " \t\r\n"
 
 
 def read_city_files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def ingest_city_files(lines: DataFrame) -> Split:
     set to the file's city, replacing any city already there.
     """
     keep = [c for c in lines.columns if c not in ("line",)]
-    trimmed = lines.withColumn("_t", F.regexp_replace("line", _EDGE_SPACE, "")).withColumn(
+    trimmed = lines.withColumn("_t", F.trim("line", F.lit(_EDGE_SPACE))).withColumn(
         "city", city_of_file("file_name")
     )
     trimmed = trimmed.withColumn("_ok", is_json_object("_t"))

@@ -3,135 +3,55 @@
 Per key (city, type, subtype, lat, lng) the event times form episodes:
 maximal runs in which each next report comes less than ``ttl`` seconds
 after the previous one.  An episode expires at its last report plus
-``ttl`` and is reported once that moment is older than the watermark
-(greatest event time seen minus the allowed lateness).  Reports may
-arrive in any order within the lateness bound; the state of a key holds
-only the reports of its episodes that are not yet reported, so it is
-bounded by the reports one key gets within the lateness window.
-
-This is the one step that runs Python on executors: the per-key episode
-logic is a small pandas function under ``applyInPandasWithState``, with
-an event-time timeout per key.
+``ttl``.  That is exactly a session window with a gap of ``ttl``: a
+report opens [t, t + ttl), and reports closer than the gap merge into one
+session whose end is the last report plus the gap.
+
+In append mode with a watermark, Spark keeps each open session in its
+state store and emits it once the watermark (the greatest event time seen
+minus the allowed lateness) has passed its end; reports may arrive in any
+order within the lateness bound.  Everything runs in the JVM with the
+state checkpointed, so a restart resumes without loss or repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse.schemas import LIVE_KEY
-from roadpulse.session import ship_package
 
 EXPIRY_SCHEMA = (
     "city string, type string, subtype string, lat float, lng float, "
     "started_at timestamp, last_seen timestamp, expires_at timestamp, numofthumbsup int"
 )
-_STATE_SCHEMA = "times array<long>, thumbs array<int>"
-_UNSET = -(2**31)
-
-
-def _episodes(times: list[int], thumbs: list[int | None], ttl_us: int):
-    """Split sorted (time, thumbs) reports into episodes."""
-    order = sorted(
-        range(len(times)),
-        key=lambda i: (times[i], thumbs[i] is not None, thumbs[i] if thumbs[i] is not None else 0),
-    )
-    runs, current = [], []
-    for i in order:
-        if current and times[i] - times[current[-1]] >= ttl_us:
-            runs.append(current)
-            current = []
-        current.append(i)
-    if current:
-        runs.append(current)
-    return runs
-
-
-def _expiry_function(ttl_s: float):
-    ttl_us = int(round(ttl_s * 1_000_000))
-
-    def expire(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times: list[int] = []
-        thumbs: list[int | None] = []
-        if state.exists:
-            saved_times, saved_thumbs = state.get
-            times += list(saved_times)
-            thumbs += [None if t == _UNSET else int(t) for t in saved_thumbs]
-        if not state.hasTimedOut:
-            for pdf in batches:
-                times += [int(t) for t in pdf["event_us"]]
-                thumbs += [None if pd.isna(t) else int(t) for t in pdf["numofthumbsup"]]
-        if not times:
-            return
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        out, pending_t, pending_n = [], [], []
-        for run in _episodes(times, thumbs, ttl_us):
-            last = run[-1]
-            expires = times[last] + ttl_us
-            if expires < watermark_us:
-                out.append((times[run[0]], times[last], expires, thumbs[last]))
-            else:
-                pending_t += [times[i] for i in run]
-                pending_n += [_UNSET if thumbs[i] is None else thumbs[i] for i in run]
-        if pending_t:
-            state.update((pending_t, pending_n))
-            # The timeout fires once the watermark (ms) is past this moment,
-            # which is exactly when the episode's expiry is before it.
-            due_ms = _earliest_expiry(pending_t, ttl_us) // 1000
-            state.setTimeoutTimestamp(int(max(due_ms, state.getCurrentWatermarkMs() + 1)))
-        else:
-            state.remove()
-        if out:
-            city, type_, subtype, lat, lng = key
-            yield pd.DataFrame(
-                {
-                    "city": [city] * len(out),
-                    "type": [type_] * len(out),
-                    "subtype": [subtype] * len(out),
-                    "lat": [lat] * len(out),
-                    "lng": [lng] * len(out),
-                    "started_at": pd.to_datetime([o[0] for o in out], unit="us", utc=True),
-                    "last_seen": pd.to_datetime([o[1] for o in out], unit="us", utc=True),
-                    "expires_at": pd.to_datetime([o[2] for o in out], unit="us", utc=True),
-                    "numofthumbsup": pd.array([o[3] for o in out], dtype="Int32"),
-                }
-            )
-
-    return expire
-
-
-def _earliest_expiry(times: list[int], ttl_us: int) -> int:
-    """The expiry moment of the first pending episode."""
-    ordered = sorted(times)
-    end = ordered[0]
-    for t in ordered[1:]:
-        if t - end >= ttl_us:
-            break
-        end = t
-    return end + ttl_us
 
 
 def expire_live(rows: DataFrame, ttl_s: float = 300, lateness: str = "7 hours") -> DataFrame:
-    """Expiry records of live alert keys from a stream of live alert rows.
+    """Expiry records of live alert keys from (streaming) live alert rows.
 
-    ``rows`` is a streaming (or batch) DataFrame of live alert rows.  The
-    watermark lags the greatest event time by ``lateness``; reports later
-    than that are dropped by the watermark.
+    One row per episode: started_at (first report), last_seen (last
+    report), expires_at (last report + ``ttl_s``) and the thumbs-up count
+    of the last report (greatest on ties, nulls lowest).  Reports later
+    than the watermark are dropped by it.
     """
-    ship_package(rows.sparkSession)
-    # Event times travel to pandas as epoch microseconds, free of any
-    # session time zone.
-    watermarked = rows.withWatermark("event_time", lateness).select(
-        *LIVE_KEY, "event_time", F.unix_micros("event_time").alias("event_us"), "numofthumbsup"
+    gap = f"{int(ttl_s * 1_000_000)} microseconds"
+    last = F.max(
+        F.struct(
+            F.col("event_time").alias("t"),
+            F.col("numofthumbsup").isNotNull().alias("f"),
+            F.col("numofthumbsup").alias("n"),
+        )
+    )
+    episodes = (
+        rows.withWatermark("event_time", lateness)
+        .groupBy(*LIVE_KEY, F.session_window("event_time", gap).alias("episode"))
+        .agg(last.alias("_last"))
     )
-    return watermarked.groupBy(*LIVE_KEY).applyInPandasWithState(
-        _expiry_function(ttl_s),
-        outputStructType=EXPIRY_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    return episodes.select(
+        *LIVE_KEY,
+        F.col("episode.start").alias("started_at"),
+        F.col("_last.t").alias("last_seen"),
+        F.col("episode.end").alias("expires_at"),
+        F.col("_last.n").alias("numofthumbsup"),
     )
