@@ -73,7 +73,8 @@ def split_messages(messages: DataFrame, cities: DataFrame) -> Split:
     known city.
     """
     dim = bounded_broadcast(cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True)))
-    parsed = parse_snapshots(messages.select("topic", "partition", "offset", "value")).join(dim, "topic", "left")
+    kept = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
+    parsed = parse_snapshots(messages.select(*kept)).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
     parsed = parsed.withColumn("reason", reason).drop("_known")
     rows = parsed.where(F.col("reason").isNull()).drop("reason")
@@ -282,3 +283,30 @@ def live_from_archive(snapshots: DataFrame, cities: DataFrame, as_of, ttl: float
     end = _epoch_seconds(as_of)
     near = snapshots.where((F.col("time_stamp") <= end + 1.0) & (F.col("time_stamp") > end - float(ttl) - 1.0))
     return live_as_of(archive_live_rows(near, cities), as_of=end, ttl=ttl)
+
+
+def message_lateness(messages: DataFrame, cities: DataFrame, late_after_s: float = 120.0) -> DataFrame:
+    """How late usable messages reach the broker, per city and UTC poll hour.
+
+    lateness = arrival time minus poll time, in seconds.  Per (city, dt,
+    hr) of the poll: the number of messages, their mean and greatest
+    lateness, and how many came more than ``late_after_s`` seconds late.
+    This is the measure that bounds the stream's watermark delay.
+    """
+    snaps = split_messages(messages, cities).rows.select(
+        F.col("topic").alias("city"),
+        "time_stamp",
+        (F.unix_micros(F.col("timestamp")) / F.lit(1_000_000.0) - F.col("time_stamp")).alias("lateness_s"),
+    )
+    epoch = F.floor(F.col("time_stamp")).cast("long")
+    day = F.floor(epoch / F.lit(86400)).cast("int")
+    hour = F.floor(F.pmod(epoch, F.lit(86400)) / 3600).cast("int")
+    dated = snaps.select(
+        "city", F.date_from_unix_date(day).cast("string").alias("dt"), hour.alias("hr"), "lateness_s"
+    )
+    return dated.groupBy("city", "dt", "hr").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg("lateness_s").alias("mean_lateness_s"),
+        F.max("lateness_s").alias("max_lateness_s"),
+        F.sum(F.when(F.col("lateness_s") > F.lit(float(late_after_s)), 1).otherwise(0)).cast("long").alias("late_messages"),
+    )

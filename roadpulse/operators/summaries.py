@@ -185,3 +185,22 @@ def number_rows(df: DataFrame, within: tuple, block: tuple, rest: tuple) -> Data
     numbered = local.join(offsets, list(groups), "inner")
     seq = (F.col("_local") + F.col("_offset")).cast("long")
     return numbered.select(*df.columns, seq.alias("seq"))
+
+
+def daily_type_trend(type_counts: DataFrame, days: int = 7) -> DataFrame:
+    """Daily type counts with their trailing ``days``-day average per city and type.
+
+    The average is over calendar days (a day without alerts counts as 0):
+    the sum of counts on the last ``days`` dates up to and including the
+    row's date, divided by ``days``.  The window runs over one row per
+    day of a (city, type), never over raw alerts.
+    """
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("city", "type").orderBy(day).rangeBetween(-(days - 1), 0)
+    return type_counts.select(
+        "date",
+        "city",
+        "type",
+        "count",
+        (F.sum("count").over(w) / F.lit(float(days))).alias(f"avg_{days}d"),
+    )

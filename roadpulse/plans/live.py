@@ -92,3 +92,8 @@ def impact_scale(spark: SparkSession, root: str) -> DataFrame:
 def live_from_archive(spark: SparkSession, root: str, as_of: str = "2025-03-10T17:00:00+00:00", ttl: float = ops.DEFAULT_TTL_S) -> DataFrame:
     """The live view at a past moment from the hourly archive."""
     return ops.live_from_archive(tables.archive(spark, root), tables.cities(spark, root), as_of, ttl)
+
+
+def message_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival lateness of usable messages per city and poll hour."""
+    return ops.message_lateness(tables.messages(spark, root), tables.cities(spark, root))

@@ -517,6 +517,34 @@ FROM polls
 """
 
 
+DAILY_TYPE_TREND = _with_clean("""
+SELECT date, city, type, count,
+       sum(count) OVER (
+           PARTITION BY city, type ORDER BY date
+           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM type_counts
+""")
+
+MESSAGE_LATENESS = """
+WITH usable AS (
+    SELECT m.topic AS city, epoch_us(m.timestamp) / 1000000.0 AS arrival,
+           CAST(json_extract(m.value, '$.time_stamp') AS DOUBLE) AS time_stamp
+    FROM alert_messages m JOIN metro_areas c ON m.topic = c.city
+    WHERE json_valid(m.value) AND json_type(m.value) = 'OBJECT'
+      AND json_type(m.value, '$.time_stamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+      AND json_type(m.value, '$.alerts') = 'ARRAY'
+)
+SELECT city,
+       strftime(make_timestamp(CAST(floor(time_stamp) AS BIGINT) * 1000000), '%Y-%m-%d') AS dt,
+       CAST(hour(make_timestamp(CAST(floor(time_stamp) AS BIGINT) * 1000000)) AS INTEGER) AS hr,
+       count(*) AS messages,
+       avg(arrival - time_stamp) AS mean_lateness_s,
+       max(arrival - time_stamp) AS max_lateness_s,
+       CAST(sum(CASE WHEN arrival - time_stamp > 120.0 THEN 1 ELSE 0 END) AS BIGINT) AS late_messages
+FROM usable GROUP BY ALL
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL states exactly."""
     return {
@@ -580,4 +608,6 @@ def reference_queries() -> dict[str, str]:
         "read_snapshot_stream": READ_SNAPSHOT_STREAM,
         "live_from_archive": LIVE_FROM_ARCHIVE,
         "archive_hourly": ARCHIVE_HOURLY,
+        "daily_type_trend": DAILY_TYPE_TREND,
+        "message_lateness": MESSAGE_LATENESS,
     }

@@ -149,3 +149,8 @@ def heat_density(spark: SparkSession, root: str, city: str = "los_angeles", type
 def weekday_heat_maps(spark: SparkSession, root: str) -> DataFrame:
     """Density grids of every city, type, weekday and time of day."""
     return hot.weekday_heat_maps(hotspot_points(spark, root))
+
+
+def daily_type_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Daily type counts with a trailing average over ``days`` calendar days."""
+    return summ.daily_type_trend(daily_type_counts(spark, root), days)
