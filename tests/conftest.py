@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -12,12 +11,6 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, odd ...)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return str(Path(root) / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

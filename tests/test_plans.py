@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from datadirs import data_dir
 from roadpulse.plans import cleaning, live, reports
 
 

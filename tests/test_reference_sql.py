@@ -17,7 +17,7 @@ import pytest
 from roadpulse.plans import cleaning, live, reports, serving, streams
 from roadpulse.plans.reference_sql import reference_queries
 
-from conftest import data_dir
+from datadirs import data_dir
 
 TABLES = ("snapshot_archive", "metro_areas", "alert_messages", "snapshot_lines", "served_city_counts")
 MODULES = (cleaning, reports, live, serving, streams)

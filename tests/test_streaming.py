@@ -8,7 +8,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datadirs import data_dir
 from roadpulse.operators import live
 from roadpulse.schemas import CITY, MESSAGE
 from roadpulse.sources.messages import message_stream, read_messages

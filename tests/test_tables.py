@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import builders
-from conftest import data_dir
+from datadirs import data_dir
 from roadpulse.operators import clean as ops
 from roadpulse.plans import serving, tables
 from roadpulse.sources.archive import read_alerts, write_alerts
