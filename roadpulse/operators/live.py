@@ -319,3 +319,42 @@ def message_lateness(messages: DataFrame, cities: DataFrame, late_after_s: float
         F.max("lateness_s").alias("max_lateness_s"),
         F.sum(F.when(F.col("lateness_s") > F.lit(float(late_after_s)), 1).otherwise(0)).cast("long").alias("late_messages"),
     )
+
+
+def alert_episodes(rows: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
+    """How long alerts stay reported: one row per episode of each live key.
+
+    An episode is a run of reports of one key (city, type, subtype,
+    32-bit point) in which each next report comes less than ``ttl_s``
+    seconds after the previous one, the session-window rule of the live
+    expiry.  Repeated reports at one moment (archive copies, repeated
+    messages) are first collapsed into one, keeping the greatest thumbs-up
+    count, so ``reports`` counts distinct poll moments.  Episodes still
+    running at the end of the data are reported as they stand.
+    """
+    moments = rows.groupBy(*LIVE_KEY, "event_time").agg(
+        F.max(F.struct(F.col("numofthumbsup").isNotNull().alias("f"), F.col("numofthumbsup").alias("n")))["n"].alias(
+            "numofthumbsup"
+        )
+    )
+    gap = f"{int(ttl_s * 1_000_000)} microseconds"
+    last = F.max(
+        F.struct(
+            F.col("event_time").alias("t"),
+            F.col("numofthumbsup").isNotNull().alias("f"),
+            F.col("numofthumbsup").alias("n"),
+        )
+    )
+    episodes = moments.groupBy(*LIVE_KEY, F.session_window("event_time", gap).alias("episode")).agg(
+        last.alias("_last"), F.count(F.lit(1)).alias("reports")
+    )
+    return episodes.select(
+        *LIVE_KEY,
+        F.col("episode.start").alias("started_at"),
+        F.col("_last.t").alias("last_seen"),
+        "reports",
+        ((F.unix_micros(F.col("_last.t")) - F.unix_micros(F.col("episode.start"))) / F.lit(1_000_000.0)).alias(
+            "duration_s"
+        ),
+        F.col("_last.n").alias("numofthumbsup"),
+    )

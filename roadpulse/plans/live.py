@@ -97,3 +97,9 @@ def live_from_archive(spark: SparkSession, root: str, as_of: str = "2025-03-10T1
 def message_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Arrival lateness of usable messages per city and poll hour."""
     return ops.message_lateness(tables.messages(spark, root), tables.cities(spark, root))
+
+
+def alert_episodes(spark: SparkSession, root: str, ttl_s: float = ops.DEFAULT_TTL_S) -> DataFrame:
+    """Report episodes (lifetimes) of every live key over the hourly archive."""
+    rows = ops.archive_live_rows(tables.archive(spark, root), tables.cities(spark, root))
+    return ops.alert_episodes(rows, ttl_s)

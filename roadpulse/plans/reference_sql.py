@@ -545,6 +545,41 @@ FROM usable GROUP BY ALL
 """
 
 
+ALERT_EPISODES = LIVE_FROM_ARCHIVE[: LIVE_FROM_ARCHIVE.index("latest AS (")] + """moments AS (
+    SELECT city, type, subtype, lat, lng, event_time,
+           bool_or(numofthumbsup IS NOT NULL) AS has_count,
+           max(numofthumbsup) AS best
+    FROM live_rows GROUP BY city, type, subtype, lat, lng, event_time
+),
+ordered AS (
+    SELECT city, type, subtype, lat, lng, event_time, CASE WHEN has_count THEN best END AS numofthumbsup,
+           epoch_us(event_time) - lag(epoch_us(event_time)) OVER (
+               PARTITION BY city, type, subtype, lat, lng ORDER BY event_time) AS gap
+    FROM moments
+),
+runs AS (
+    SELECT *, sum(CASE WHEN gap IS NULL OR gap >= 300000000 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY city, type, subtype, lat, lng ORDER BY event_time
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM ordered
+),
+episodes AS (
+    SELECT city, type, subtype, lat, lng, run, min(event_time) AS started_at, max(event_time) AS last_seen,
+           count(*) AS reports
+    FROM runs GROUP BY city, type, subtype, lat, lng, run
+),
+lasts AS (
+    SELECT city, type, subtype, lat, lng, run, numofthumbsup FROM (
+        SELECT *, row_number() OVER (PARTITION BY city, type, subtype, lat, lng, run ORDER BY event_time DESC) AS r
+        FROM runs
+    ) WHERE r = 1
+)
+SELECT e.city, e.type, e.subtype, e.lat, e.lng, e.started_at, e.last_seen, e.reports,
+       (epoch_us(e.last_seen) - epoch_us(e.started_at)) / 1000000.0 AS duration_s, l.numofthumbsup
+FROM episodes e JOIN lasts l USING (city, type, subtype, lat, lng, run)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL states exactly."""
     return {
@@ -610,4 +645,5 @@ def reference_queries() -> dict[str, str]:
         "archive_hourly": ARCHIVE_HOURLY,
         "daily_type_trend": DAILY_TYPE_TREND,
         "message_lateness": MESSAGE_LATENESS,
+        "alert_episodes": ALERT_EPISODES,
     }
