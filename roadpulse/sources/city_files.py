@@ -58,8 +58,17 @@ def ingest_city_files(lines: DataFrame) -> Split:
 
 
 def snapshot_messages(ingested: DataFrame) -> DataFrame:
-    """Messages for the broker: topic = city, value = the snapshot text, no key."""
-    return ingested.select(F.col("city").alias("topic"), "value")
+    """Messages for the broker: topic = city, value = the snapshot text, no key.
+
+    When the rows carry file_name and line_no, they are range-partitioned
+    and sorted on (topic, file_name, line_no), so every writing task holds
+    a contiguous, ordered slice of a city's lines.
+    """
+    order = [c for c in ("file_name", "line_no") if c in ingested.columns]
+    rows = ingested.select(F.col("city").alias("topic"), *order, "value")
+    if order:
+        rows = rows.repartitionByRange("topic", *order).sortWithinPartitions("topic", *order)
+    return rows.select("topic", "value")
 
 
 def publish_snapshots(ingested: DataFrame, sink: str, fmt: str = "parquet", options: dict | None = None) -> None:
