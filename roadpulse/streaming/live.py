@@ -2,7 +2,10 @@
 
 The live view is kept stateless: every micro-batch is reduced to its
 latest row per alert key and written to its own folder of a change log
-(``batch=<id>``), replacing that folder if the batch is retried.  Expiry
+(``batch=<id>/attempt=<uuid>``).  A retried batch whose earlier attempt
+committed is skipped; an attempt that crashed leaves only Spark's hidden
+``_temporary`` files, which readers ignore, so nothing is ever deleted or
+counted twice.  Expiry
 is applied when the log is read (``live_view``), which stays right when
 the stream goes idle.  The latest event time wins, not the latest
 arrival, so late and repeated messages change nothing.
@@ -13,6 +16,8 @@ committed batch without loss or repeats.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +36,9 @@ from roadpulse.session import path_exists
 MICRO_BATCH = "2 seconds"
 
 # Live rows as stored in the change log, with the folder's batch id.
-_LOGGED = T.StructType(LIVE_ROW.fields + [T.StructField("batch", T.LongType())])
+_LOGGED = T.StructType(
+    LIVE_ROW.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
 
 REJECT_SCHEMA = "topic string, partition int, offset bigint, reason string"
 
@@ -52,9 +59,24 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether an attempt under ``folder`` finished (has a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    for status in fs.listStatus(root):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return True
+    return False
+
+
 def _write_batch(df: DataFrame, folder: str) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a retry."""
-    df.write.mode("overwrite").parquet(folder)
+    """Write one micro-batch's rows once: skip it if an attempt committed."""
+    if _committed(df.sparkSession, folder):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool):
@@ -119,9 +141,9 @@ def read_live_log(spark: SparkSession, log_dir: str) -> DataFrame:
     rows = read_batches(spark, f"{log_dir}/rows", _LOGGED)
     base = _newest_compaction(spark, log_dir)
     if base is None:
-        return rows.drop("batch")
+        return rows.drop("batch", "attempt")
     upto, compacted = base
-    later = rows.where(F.col("batch") > F.lit(upto)).drop("batch")
+    later = rows.where(F.col("batch") > F.lit(upto)).drop("batch", "attempt")
     return compacted.unionByName(later)
 
 
@@ -170,21 +192,26 @@ def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL
     base = _newest_compaction(spark, log_dir)
     if base is not None:
         base_rows = base[1]
-        folded = rows.where((F.col("batch") > F.lit(base[0])) & (F.col("batch") <= F.lit(upto))).drop("batch")
+        folded = rows.where((F.col("batch") > F.lit(base[0])) & (F.col("batch") <= F.lit(upto))).drop(
+            "batch", "attempt"
+        )
         current = base_rows.unionByName(folded)
     else:
-        current = rows.where(F.col("batch") <= F.lit(upto)).drop("batch")
+        current = rows.where(F.col("batch") <= F.lit(upto)).drop("batch", "attempt")
     keep = latest_per_key(current).where(
         F.col("event_time") > F.lit(newest) - F.make_dt_interval(secs=F.lit(float(ttl)))
     )
     target = f"{log_dir}/compacted/upto={upto}"
-    keep.write.mode("overwrite").parquet(target)
+    if not path_exists(spark, target):
+        keep.write.mode("errorifexists").parquet(target)
     return spark.read.schema(LIVE_ROW).parquet(target)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/rejects", REJECT_SCHEMA + ", batch bigint").drop("batch")
+    return read_batches(spark, f"{out_dir}/rejects", REJECT_SCHEMA + ", batch bigint, attempt string").drop(
+        "batch", "attempt"
+    )
 
 
 def read_stream_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/rows", _LOGGED).drop("batch")
+    return read_batches(spark, f"{out_dir}/rows", _LOGGED).drop("batch", "attempt")
