@@ -580,6 +580,14 @@ FROM episodes e JOIN lasts l USING (city, type, subtype, lat, lng, run)
 """
 
 
+READ_SNAPSHOTS = """
+SELECT city, dt, hr, time_stamp,
+       list_transform(alerts, lambda a: {'type': a.type, 'subType': a.subType, 'latitude': a.latitude,
+                                    'longitude': a.longitude, 'numOfThumbsUp': a.numOfThumbsUp}) AS alerts
+FROM snapshot_archive WHERE city IN ('atlanta', 'los_angeles')
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL states exactly."""
     return {
@@ -646,4 +654,5 @@ def reference_queries() -> dict[str, str]:
         "daily_type_trend": DAILY_TYPE_TREND,
         "message_lateness": MESSAGE_LATENESS,
         "alert_episodes": ALERT_EPISODES,
+        "read_snapshots": READ_SNAPSHOTS,
     }
