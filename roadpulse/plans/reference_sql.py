@@ -580,6 +580,16 @@ FROM episodes e JOIN lasts l USING (city, type, subtype, lat, lng, run)
 """
 
 
+LOCAL_DATETIME_DST = """
+WITH walls AS (
+    SELECT s.city, s.time_stamp,
+           timezone(m.tz_name, to_timestamp(CAST(trunc(s.time_stamp) AS BIGINT))) AS wall
+    FROM snapshot_archive s JOIN metro_areas m ON s.city = m.city
+    WHERE s.time_stamp IS NOT NULL
+)
+SELECT city, time_stamp, strftime(wall, '%Y-%m-%d %H:%M') AS datetime, dayname(wall) AS weekday FROM walls
+"""
+
 READ_SNAPSHOTS = """
 SELECT city, dt, hr, time_stamp,
        list_transform(alerts, lambda a: {'type': a.type, 'subType': a.subType, 'latitude': a.latitude,
@@ -655,4 +665,5 @@ def reference_queries() -> dict[str, str]:
         "message_lateness": MESSAGE_LATENESS,
         "alert_episodes": ALERT_EPISODES,
         "read_snapshots": READ_SNAPSHOTS,
+        "local_datetime_dst": LOCAL_DATETIME_DST,
     }
