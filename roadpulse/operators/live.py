@@ -17,13 +17,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions import (
     decimal_or_null,
     feature_struct,
     impact_scale,
     integer_or_null,
-    is_json_object,
     marker_class,
     marker_title,
     to_json_keep_nulls,
@@ -38,18 +38,33 @@ from roadpulse.session import bounded_broadcast, shared_dir
 DEFAULT_TTL_S = 300
 
 
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
+_SNAPSHOT_WITH_CORRUPT = T.StructType(SNAPSHOT_JSON.fields + [T.StructField("_corrupt", T.StringType())])
+
+
 def parse_snapshots(messages: DataFrame) -> DataFrame:
     """Decode each message's JSON value into a snapshot, with a reason.
 
     reason: 'bad_json' (not one JSON object), else 'no_time_stamp' (missing
     or not a number), else 'no_alerts' (missing or not an array), else
     null.  Rows with a reason carry null time_stamp, city and alerts.
+
+    The value is parsed once.  Only values the parser flags (invalid
+    JSON, or a field of the wrong type) are checked a second time for
+    being a JSON object at all, so the common case costs one parse.
     """
-    parsed = messages.withColumn("_ok", is_json_object("value")).withColumn(
-        "_j", F.from_json("value", SNAPSHOT_JSON)
-    )
+    text = F.trim(F.col("value"), F.lit(" \t\r\n"))
+    braces = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+    parsed = messages.withColumn("_j", F.from_json("value", _SNAPSHOT_WITH_CORRUPT, _STRICT_JSON))
+    flagged = F.col("_j._corrupt").isNotNull() | F.col("_j").isNull()
+    bad = ~braces | (flagged & F.json_object_keys(text).isNull())
     reason = (
-        F.when(~F.col("_ok"), F.lit("bad_json"))
+        F.when(bad, F.lit("bad_json"))
         .when(F.col("_j.time_stamp").isNull(), F.lit("no_time_stamp"))
         .when(F.col("_j.alerts").isNull(), F.lit("no_alerts"))
     )
