@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import is_json_object
 from roadpulse.functions.clock import SECONDS_PER_DAY
+from roadpulse.schemas import SNAPSHOT_JSON
 from roadpulse.sources.messages import snapshot_stream
 
 ARCHIVED = "city string, partition int, offset bigint, value string, dt string, hr int"
@@ -83,3 +84,22 @@ def subscribe_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: s
 
 def read_subscription(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUBSCRIBED).parquet(path)
+
+
+def read_archived_snapshots(spark: SparkSession, path: str, cities=None) -> DataFrame:
+    """Snapshots of the JSON-lines archive, in the archive table's schema.
+
+    ``cities`` prunes the city folders before any file is opened.  Each
+    value is decoded once; an undecodable value keeps its folder columns
+    with null time_stamp and alerts, so the cleaning job's rejects account
+    for it.  The result feeds ``operators.clean.clean_alerts`` directly.
+    """
+    stored = read_archive_json(spark, path)
+    if cities is not None:
+        stored = stored.where(F.col("city").isin(list(cities)))
+    decoded = stored.select("city", "dt", "hr", "value").withColumn(
+        "_j", F.from_json("value", SNAPSHOT_JSON)
+    )
+    return decoded.select(
+        "city", "dt", "hr", F.col("_j.time_stamp").alias("time_stamp"), F.col("_j.alerts").alias("alerts")
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from datadirs import data_dir
 from roadpulse.operators import live
+from roadpulse.operators.clean import alert_candidates
+from roadpulse.operators.clean import clean_alerts as ops_clean
 from roadpulse.schemas import CITY, MESSAGE
 from roadpulse.sources.messages import message_stream, read_messages
 from roadpulse.streaming import archive as arch
@@ -179,3 +181,21 @@ def test_expiry_equals_brute_force_with_late_arrivals(spark, scratch):
     assert sum(ours.values()) > 0
     assert ours == theirs
     assert isinstance(got[0].started_at, dt.datetime)
+
+
+def test_hourly_archive_feeds_the_cleaning_job(spark, scratch):
+    root = data_dir("sf0.001")
+    cities = spark.read.schema(CITY).parquet(f"{root}/metro_areas.parquet")
+    messages = read_messages(spark, f"{root}/alert_messages.parquet")
+    arch.archive_hourly(message_stream(spark, f"{root}/alert_messages.parquet"), f"{scratch}/archive", f"{scratch}/ckpt").awaitTermination()
+    snapshots = arch.read_archived_snapshots(spark, f"{scratch}/archive")
+    assert snapshots.count() == messages.count()
+    direct = messages.select(
+        F.col("topic").alias("city"),
+        F.from_json("value", "time_stamp double")["time_stamp"].alias("time_stamp"),
+        F.from_json("value", "alerts array<struct<type:string,subType:string,latitude:string,longitude:string,numOfThumbsUp:string>>")["alerts"].alias("alerts"),
+    )
+    assert _rows(ops_clean(snapshots, cities)) == _rows(ops_clean(direct, cities))
+    one = arch.read_archived_snapshots(spark, f"{scratch}/archive", cities=["atlanta"])
+    assert one.select("city").distinct().collect() in ([], [("atlanta",)])
+    assert alert_candidates(snapshots, cities).count() > 0
