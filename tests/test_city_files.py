@@ -5,12 +5,14 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import json
+import pathlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from datadirs import data_dir
 from roadpulse.plans import streams
+from roadpulse.sources.city_files import ingest_city_files, read_city_files
 
 
 def _numbers_as_float(value):
@@ -74,3 +76,16 @@ def test_replay_archives_by_poll_hour(spark, folder):
         want[(city, moment.strftime("%Y-%m-%d"), moment.hour, _canonical(obj))] += 1
     got = streams.replay_city_files(spark, root).collect()
     assert collections.Counter((r.city, r.dt, r.hr, _canonical(json.loads(r.value))) for r in got) == want
+
+
+def test_read_city_files_takes_city_from_the_path(spark, scratch):
+    # Made-up feed files of two cities, one with a blank line and a wrong city field.
+    folder = pathlib.Path(scratch) / "feed"
+    folder.mkdir()
+    (folder / "atlanta.txt").write_text('{"time_stamp": 1.0, "alerts": []}\n\n{"time_stamp": 2.0, "city": "Nyc", "alerts": []}\n')
+    (folder / "nyc.txt").write_text('{"time_stamp": 3.0, "alerts": [], "x": 1}\n')
+    lines = read_city_files(spark, str(folder))
+    split = ingest_city_files(lines)
+    got = sorted((r.city, json.loads(r.value)["time_stamp"], json.loads(r.value)["city"]) for r in split.rows.collect())
+    assert got == [("atlanta", 1.0, "atlanta"), ("atlanta", 2.0, "atlanta"), ("nyc", 3.0, "nyc")]
+    assert split.rejects.count() == 1
