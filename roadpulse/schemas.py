@@ -8,7 +8,7 @@ the next, and the Parquet reader only decodes the alert fields listed here
 
 from pyspark.sql import types as T
 
-# The alert fields the pipelines use, as named in the feed payload.
+# The alert fields the jobs use, as named in the feed payload.
 ALERT_FIELDS = ("type", "subType", "latitude", "longitude", "numOfThumbsUp")
 
 ALERT = T.StructType([T.StructField(name, T.StringType()) for name in ALERT_FIELDS])
