@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from datadirs import data_dir
 from roadpulse.plans import cleaning, live, reports
+from roadpulse.sources.archive import read_alerts, write_alerts
 
 
 def plan(df) -> str:
@@ -41,3 +44,11 @@ def test_archive_live_view_pushes_the_time_window(spark):
     text = plan(live.live_from_archive(spark, data_dir("sf0.001")))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "time_stamp" in line]
     assert pushed and "LessThanOrEqual(time_stamp" in pushed[0] and "GreaterThan(time_stamp" in pushed[0]
+
+
+def test_stored_clean_table_prunes_city_folders(spark, scratch):
+    path = f"{scratch}/alerts"
+    write_alerts(cleaning.clean_alerts(spark, data_dir("sf0.001")), path)
+    text = plan(read_alerts(spark, path).where(F.col("city") == "atlanta"))
+    partition_filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "atlanta" in partition_filters[0]

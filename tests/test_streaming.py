@@ -8,6 +8,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+import builders
 from datadirs import data_dir
 from roadpulse.operators import live
 from roadpulse.operators.clean import alert_candidates
@@ -199,3 +200,18 @@ def test_hourly_archive_feeds_the_cleaning_job(spark, scratch):
     one = arch.read_archived_snapshots(spark, f"{scratch}/archive", cities=["atlanta"])
     assert one.select("city").distinct().collect() in ([], [("atlanta",)])
     assert alert_candidates(snapshots, cities).count() > 0
+
+
+def test_live_count_is_replaced_and_late_older_polls_lose(spark, scratch):
+    # Made-up polls of one alert: the newer poll (2 thumbs) arrives before the older one (9).
+    a = builders.alert
+    older = ("atlanta", 1453728945, [a("JAM", "JAM_HEAVY_TRAFFIC", "33.75", "-84.39", "9")])
+    newer = ("atlanta", 1453729065, [a("JAM", "JAM_HEAVY_TRAFFIC", "33.75", "-84.39", "2")])
+    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    cities = builders.cities(spark)
+    for snapshot in (newer, older):
+        builders.messages(spark, [snapshot]).coalesce(1).write.mode("append").parquet(landing)
+        query = stream_live.upsert_live(message_stream(spark, landing), cities, log, ckpt, trigger=None)
+        stream_live.run_until_drained(query)
+    view = stream_live.live_view(spark, log, as_of=1453729065, ttl=300).collect()
+    assert [(r.numofthumbsup, r.subtype) for r in view] == [(2, "JAM_HEAVY_TRAFFIC")]
