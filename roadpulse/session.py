@@ -53,24 +53,26 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared checkpoint folder, also used for DataFrame checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
-    context).  Only a local-mode session without one gets a fresh folder
-    of its own; a cluster session without one is an error, since a
-    machine-local folder is not visible to other executors.
+    context); a setting given after the context started is applied to it.
+    Only a local-mode session without one gets a fresh folder of its own;
+    a cluster session without one is an error, since a machine-local folder
+    is not visible to other executors.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if base:
-        return base.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    base = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+        master = sc.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="roadpulse-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
