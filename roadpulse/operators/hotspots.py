@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import DAY_PARTS, PARTS_OF_DAY, date_of, hour_of, time_of_day_hours, upper_param
@@ -194,3 +194,20 @@ def weekday_heat_maps(points: DataFrame, zoom: int = 13, radius_px: int = 25) ->
     )
     grid = heat_density(sliced, zoom, radius_px, by=("city", "type", "weekday", "time_of_day"))
     return grid.select("city", "type", "weekday", "time_of_day", "cx", "cy", "points", "density")
+
+
+def recurring_hotspots(points: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` points of each city and type that recur in most hour slots.
+
+    slots = the number of (date, hour) slots a 32-bit point appears in;
+    days = the number of distinct dates.  Points are ranked by slots, then
+    days, descending, ties by ascending lat, lng.  Counting is a partial
+    aggregation; the ranking keeps ``top`` rows per (city, type), which
+    Spark plans as a per-task limit before the shuffle.
+    """
+    per_point = points.groupBy("city", "type", "lat", "lng").agg(
+        F.count(F.lit(1)).alias("slots"), F.countDistinct("date").alias("days")
+    )
+    w = Window.partitionBy("city", "type").orderBy(F.desc("slots"), F.desc("days"), "lat", "lng")
+    ranked = per_point.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= top).select("city", "type", "rank", "lat", "lng", "slots", "days")

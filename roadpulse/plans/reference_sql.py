@@ -580,6 +580,18 @@ FROM episodes e JOIN lasts l USING (city, type, subtype, lat, lng, run)
 """
 
 
+RECURRING_HOTSPOTS = _with_clean("""
+, per_point AS (
+    SELECT city, type, lat, lng, count(*) AS slots, count(DISTINCT date) AS days FROM points GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY city, type ORDER BY slots DESC, days DESC, lat, lng) AS INTEGER) AS rank
+    FROM per_point
+)
+SELECT city, type, rank, lat, lng, slots, days FROM ranked WHERE rank <= 10
+""")
+
 LOCAL_DATETIME_DST = """
 WITH walls AS (
     SELECT s.city, s.time_stamp,
@@ -666,4 +678,5 @@ def reference_queries() -> dict[str, str]:
         "alert_episodes": ALERT_EPISODES,
         "read_snapshots": READ_SNAPSHOTS,
         "local_datetime_dst": LOCAL_DATETIME_DST,
+        "recurring_hotspots": RECURRING_HOTSPOTS,
     }

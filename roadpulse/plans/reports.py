@@ -154,3 +154,8 @@ def weekday_heat_maps(spark: SparkSession, root: str) -> DataFrame:
 def daily_type_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Daily type counts with a trailing average over ``days`` calendar days."""
     return summ.daily_type_trend(daily_type_counts(spark, root), days)
+
+
+def recurring_hotspots(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The points of each city and type that recur in the most hour slots."""
+    return hot.recurring_hotspots(hotspot_points(spark, root), top)
