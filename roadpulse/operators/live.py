@@ -140,9 +140,13 @@ def _instant(value) -> F.Column:
     return value
 
 
-def latest_event_time(rows: DataFrame):
-    """The greatest event_time of ``rows`` (one distributed aggregate)."""
-    return rows.agg(F.max("event_time").alias("m")).first()["m"]
+def latest_event_micros(rows: DataFrame) -> int | None:
+    """The greatest event_time of ``rows`` as epoch microseconds.
+
+    One distributed aggregate; the value travels as an integer, so no
+    time zone of the Python process can shift it.
+    """
+    return rows.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -166,10 +170,10 @@ def live_as_of(rows: DataFrame, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataF
     if as_of is None:
         shared_dir(rows.sparkSession)
         latest = latest_per_key(rows).checkpoint()
-        newest = latest_event_time(latest)
+        newest = latest_event_micros(latest)
         if newest is None:
             return latest
-        start = _instant(newest) - F.make_dt_interval(secs=F.lit(float(ttl)))
+        start = F.timestamp_micros(F.lit(newest)) - F.make_dt_interval(secs=F.lit(float(ttl)))
         return latest.where(F.col("event_time") > start)
     end = _instant(as_of)
     start = end - F.make_dt_interval(secs=F.lit(float(ttl)))

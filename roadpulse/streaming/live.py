@@ -185,7 +185,7 @@ def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL
     longer read and can be removed by the table's retention.
     """
     rows = read_batches(spark, f"{log_dir}/rows", _LOGGED)
-    top = rows.agg(F.max("batch").alias("b"), F.max("event_time").alias("m")).first()
+    top = rows.agg(F.max("batch").alias("b"), F.max(F.unix_micros("event_time")).alias("m")).first()
     if top["b"] is None:
         return spark.createDataFrame([], LIVE_ROW)
     upto, newest = int(top["b"]), top["m"]
@@ -199,7 +199,7 @@ def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL
     else:
         current = rows.where(F.col("batch") <= F.lit(upto)).drop("batch", "attempt")
     keep = latest_per_key(current).where(
-        F.col("event_time") > F.lit(newest) - F.make_dt_interval(secs=F.lit(float(ttl)))
+        F.col("event_time") > F.timestamp_micros(F.lit(newest)) - F.make_dt_interval(secs=F.lit(float(ttl)))
     )
     target = f"{log_dir}/compacted/upto={upto}"
     if not path_exists(spark, target):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,4 +102,5 @@ def test_live_view_expires_after_ttl(spark, as_of, expected):
     if as_of == 1453729065:
         visible = [r for r in view if r.subtype == "POLICE_VISIBLE"]
         assert visible[0].numofthumbsup == 3
-        assert visible[0].event_time == dt.datetime.fromtimestamp(1453729065, dt.timezone.utc).replace(tzinfo=None)
+        # Collected timestamps are naive local times of this process.
+        assert visible[0].event_time.timestamp() == 1453729065

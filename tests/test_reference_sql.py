@@ -34,6 +34,15 @@ def job(name):
     raise KeyError(name)
 
 
+def spark_norm(v):
+    """Collected timestamps are naive local times of this process; make them UTC."""
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(spark_norm(x) for x in v)
+    return norm(v)
+
+
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else float(f"{v:.9g}")
@@ -60,7 +69,7 @@ def compare(spark, root, name, sql):
     got = job(name)(spark, root)
     expected = duck(root).sql(sql)
     assert list(got.columns) == list(expected.columns)
-    ours = collections.Counter(tuple(norm(x) for x in r) for r in got.collect())
+    ours = collections.Counter(tuple(spark_norm(x) for x in r) for r in got.collect())
     theirs = collections.Counter(tuple(norm(x) for x in r) for r in expected.fetchall())
     assert ours == theirs
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import datetime as dt
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -163,25 +162,25 @@ def test_expiry_equals_brute_force_with_late_arrivals(spark, scratch):
         .start()
     )
     query.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/expiries").collect()
+    times = ("started_at", "last_seen", "expires_at")
+    stored = spark.read.parquet(f"{scratch}/expiries")
+    got = stored.select(*[F.unix_micros(c).alias(c) if c in times else c for c in stored.columns]).collect()
 
     batch_rows = live.live_projection(messages, cities).toPandas()
     expected = _brute_force_expiries(batch_rows, 300, 7 * 3600)
 
-    def as_key(r):
-        def ts(v):
-            return pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
+    def micros(v):
+        # toPandas gives naive timestamps in the session time zone, UTC here.
+        return pd.Timestamp(v).value // 1000
 
-        return (r.city, r.type, r.subtype, r.lat, r.lng, ts(r.started_at), ts(r.last_seen), ts(r.expires_at), r.numofthumbsup)
-
-    ours = collections.Counter(as_key(r) for r in got)
+    ours = collections.Counter(
+        (r.city, r.type, r.subtype, r.lat, r.lng, r.started_at, r.last_seen, r.expires_at, r.numofthumbsup) for r in got
+    )
     theirs = collections.Counter(
-        tuple(x if not isinstance(x, pd.Timestamp) else x.tz_localize(None) if x.tzinfo else x for x in k)
-        for k in expected
+        tuple(micros(x) if isinstance(x, pd.Timestamp) else x for x in k) for k in expected.elements()
     )
     assert sum(ours.values()) > 0
     assert ours == theirs
-    assert isinstance(got[0].started_at, dt.datetime)
 
 
 def test_hourly_archive_feeds_the_cleaning_job(spark, scratch):
