@@ -52,3 +52,9 @@ def test_stored_clean_table_prunes_city_folders(spark, scratch):
     text = plan(read_alerts(spark, path).where(F.col("city") == "atlanta"))
     partition_filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
     assert partition_filters and "atlanta" in partition_filters[0]
+
+
+def test_report_city_filter_reaches_the_archive_scan(spark):
+    text = plan(reports.hotspots(spark, data_dir("sf0.001"), city="nyc"))
+    archive = [line for line in text.splitlines() if line.startswith("PushedFilters") and "time_stamp" in line]
+    assert archive and "EqualTo(city,nyc)" in archive[0]
