@@ -69,9 +69,13 @@ def stream_live_view(spark: SparkSession, root: str, trigger: str = stream_live.
 
 
 def compact_live_log(spark: SparkSession, root: str, trigger: str = stream_live.MICRO_BATCH) -> DataFrame:
-    """Run the live job, then fold its change log into one compaction."""
+    """Run the live job, then fold its change log into one compaction.
+
+    The log is written by this call, so the folded batch folders are
+    removed once the compaction is stored.
+    """
     log = _live_log(spark, root, trigger)
-    return stream_live.compact_live_log(spark, log, ttl=DEFAULT_TTL_S)
+    return stream_live.compact_live_log(spark, log, ttl=DEFAULT_TTL_S, remove_folded=True)
 
 
 def expire_live(spark: SparkSession, root: str, ttl_s: float = DEFAULT_TTL_S, lateness: str = "7 hours") -> DataFrame:

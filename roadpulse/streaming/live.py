@@ -174,7 +174,9 @@ def _newest_compaction(spark: SparkSession, log_dir: str):
     return upto, spark.read.schema(LIVE_ROW).parquet(f"{log_dir}/compacted/upto={upto}")
 
 
-def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL_S) -> DataFrame:
+def compact_live_log(
+    spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL_S, remove_folded: bool = False
+) -> DataFrame:
     """Fold the change log into one compacted generation.
 
     Up to the last written batch B, only the latest row per key is kept,
@@ -182,12 +184,15 @@ def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL
     dropped: at any later moment (as_of >= M) they are expired, and a late
     row can only be older still.  Readers then start from the compaction
     and read only batches after B, so the folded batch folders are no
-    longer read and can be removed by the table's retention.
+    longer read.  ``remove_folded`` deletes them; pass it only for a log
+    the caller wrote itself in the same run, otherwise leave them to the
+    table's retention.
     """
     rows = read_batches(spark, f"{log_dir}/rows", _LOGGED)
     top = rows.agg(F.max("batch").alias("b"), F.max(F.unix_micros("event_time")).alias("m")).first()
     if top["b"] is None:
-        return spark.createDataFrame([], LIVE_ROW)
+        base = _newest_compaction(spark, log_dir)
+        return base[1] if base is not None else spark.createDataFrame([], LIVE_ROW)
     upto, newest = int(top["b"]), top["m"]
     base = _newest_compaction(spark, log_dir)
     if base is not None:
@@ -204,9 +209,24 @@ def compact_live_log(spark: SparkSession, log_dir: str, ttl: float = DEFAULT_TTL
     target = f"{log_dir}/compacted/upto={upto}"
     if not path_exists(spark, target):
         keep.write.mode("errorifexists").parquet(target)
+    if remove_folded:
+        _remove_batches(spark, f"{log_dir}/rows", upto)
     return spark.read.schema(LIVE_ROW).parquet(target)
 
 
+def _remove_batches(spark: SparkSession, folder: str, upto: int) -> None:
+    """Delete the batch folders up to ``upto`` of a log this run wrote."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and int(name[len("batch=") :]) <= upto:
+            fs.delete(status.getPath(), True)
+
+
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejects", REJECT_SCHEMA + ", batch bigint, attempt string").drop(
         "batch", "attempt"

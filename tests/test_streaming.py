@@ -80,9 +80,12 @@ def test_live_log_survives_restart_and_equals_batch(spark, scratch):
     rows = live.live_projection(messages, cities)
     assert _rows(stream_live.live_view(spark, log)) == _rows(live.live_as_of(rows))
     assert _rows(live.latest_per_key(stream_live.read_live_log(spark, log))) == _rows(live.latest_per_key(rows))
-    # Compaction keeps every later live view.
+    # Compaction keeps every later live view, also once the folded batches are removed.
     stream_live.compact_live_log(spark, log)
     assert _rows(stream_live.live_view(spark, log)) == _rows(live.live_as_of(rows))
+    stream_live.compact_live_log(spark, log, remove_folded=True)
+    assert _rows(stream_live.live_view(spark, log)) == _rows(live.live_as_of(rows))
+    assert stream_live.read_batches(spark, f"{log}/rows", stream_live._LOGGED).count() == 0
 
 
 def test_retried_micro_batch_writes_nothing_twice(spark, scratch):
