@@ -58,3 +58,9 @@ def test_report_city_filter_reaches_the_archive_scan(spark):
     text = plan(reports.hotspots(spark, data_dir("sf0.001"), city="nyc"))
     archive = [line for line in text.splitlines() if line.startswith("PushedFilters") and "time_stamp" in line]
     assert archive and "EqualTo(city,nyc)" in archive[0]
+
+
+def test_cleaning_shuffles_alert_rows_once(spark):
+    text = plan(cleaning.clean_alerts(spark, data_dir("sf0.001")))
+    hashed = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or line.startswith("Arguments: hashpartitioning")]
+    assert len(hashed) == 1
