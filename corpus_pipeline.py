@@ -28,14 +28,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the newest document of each group of identical texts."""
     dropped = queries.repeated_texts(docs).where("not kept").select("doc_id")
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(dropped, "dropped").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the oldest document of each near-duplicate group."""
     groups = simhash.near_groups(docs, shingle_words=4, max_distance=4)
     dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(dropped, "dropped").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def duplicate_groups(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_i
     The snapshot's digests are stored once with their filters.  The batch is
     grouped by itself, its digests are screened by the filters, and texts
     are moved and compared byte by byte only for digests that occur more
-    than once.  Null texts count as empty, and nothing else is normalised.
+    than once.  The joins that move texts are sort-merge joins at every size:
+    what they need grows with the input, and Spark splits large groups.  Null texts count as empty, and nothing else is normalised.
 
     Returns one row per input row: the id column, ``keep_id`` (the largest id
     of the group, which stays), ``group_size`` (rows of the group), ``kept``
@@ -97,9 +98,9 @@ def duplicate_groups(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_i
     known = known_digests(spark, counted.where("new").select("digest"), path, buckets)
     several = stored(counted.where("n > 1").select("digest").unionByName(known).distinct(), "repeated")
 
-    copies = stored(old.unionByName(new).join(several, "digest", "left_semi"), "copies")
+    copies = stored(old.unionByName(new).join(several.hint("merge"), "digest", "left_semi"), "copies")
     groups = copies.groupBy("digest", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = copies.join(stored(groups, "groups"), ["digest", "text"]).select("id", "digest", "keep_id", "group_size")
+    grouped = copies.join(stored(groups, "groups").hint("merge"), ["digest", "text"]).select("id", "digest", "keep_id", "group_size")
     single = rows.join(several, "digest", "left_anti").select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return grouped.unionByName(single).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
