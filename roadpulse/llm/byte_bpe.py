@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # How texts are split before merging; white space is Unicode's White_Space property.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED = 700_000  # words and pieces that a task remembers between batches
+CACHED = 400_000  # words and pieces that a task remembers between batches
 TOGETHER = 64  # bytes up to which pieces are merged side by side
 NO_PAIR = 1 << 62
 
@@ -104,7 +104,7 @@ class PairRanks:
         return np.where(self.pairs[at] == wanted, self.joined[at], -1)
 
 
-def merge_together(pieces: list[bytes], leaves: int, joined: PairRanks) -> list[tuple[int, ...]]:
+def merge_together(pieces: list[bytes], leaves: int, joined: PairRanks) -> list[bytes]:
     """What ``merge`` does, for many pieces of up to ``leaves`` bytes at once.
 
     Each row holds one piece's segment tree.  In every round each piece that
@@ -156,19 +156,19 @@ def merge_together(pieces: list[bytes], leaves: int, joined: PairRanks) -> list[
             put(tops[some], previous[some], pairs(lines[some], previous[some]))
     ids = ids.reshape(rows, width)
     kept = ids >= 0
-    flat, ends = ids[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
-    return [tuple(flat[i:j]) for i, j in zip([0, *ends], ends)]
+    flat, ends = ids[kept].astype("<i4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+    return [flat[i:j] for i, j in zip([0, *ends], ends)]
 
 
 class Encoder:
-    """Encodes batches of whole texts, remembering the ids of words it has seen."""
+    """Encodes batches of whole texts, remembering the ids of words it has seen as packed 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.joined = ranks, PairRanks(ranks)
         exact = pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
         self.split = regex.compile(exact).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.open: set[str] = set()
 
     def _learn_pieces(self, pieces: set[str]) -> None:
@@ -177,9 +177,9 @@ class Encoder:
             raw = piece.encode()
             whole = self.ranks.get(raw)
             if whole is not None:
-                self.pieces[piece] = (whole,)
+                self.pieces[piece] = whole.to_bytes(4, "little")
             elif len(raw) > TOGETHER:
-                self.pieces[piece] = tuple(merge(raw, self.ranks))
+                self.pieces[piece] = np.array(merge(raw, self.ranks), dtype="<i4").tobytes()
             else:
                 by_size.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append(piece)
         for leaves, group in by_size.items():
@@ -193,7 +193,7 @@ class Encoder:
         self._learn_pieces(set().union(*fresh.values()))
         ids = self.pieces.__getitem__
         for word, pieces in fresh.items():
-            self.words[word] = ids(pieces[0]) if len(pieces) == 1 else tuple(chain.from_iterable(map(ids, pieces)))
+            self.words[word] = ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces))
             if not word or word[-1].isspace():
                 self.open.add(word)
 
@@ -218,7 +218,7 @@ class Encoder:
             else:
                 pieces, known = self.split(text), ()
             self._learn_pieces(set(pieces))
-            found.append(np.fromiter(chain.from_iterable(chain(map(self.pieces.__getitem__, pieces), known)), dtype=np.int32))
+            found.append(np.frombuffer(b"".join(chain(map(self.pieces.__getitem__, pieces), known)), dtype="<i4"))
         return found
 
 
@@ -261,7 +261,9 @@ def decode(spark: SparkSession, ids: str | Column, rank_file: bytes) -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: raw for raw, rank in read_ranks(shared.value).items()}.__getitem__
         for lists in batches:
-            yield pa.array((None if x is None else b"".join(map(token, x)) for x in (y.as_py() for y in lists)), type=pa.binary())
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            texts = (b"".join(map(token, ids[i:j].tolist())) for i, j in zip(ends[:-1], ends[1:]))
+            yield pa.array((text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())), type=pa.binary())
 
     of_batches.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(of_batches, "binary")(ids)

@@ -87,12 +87,13 @@ def learn_profiles(
 
     Rows without a text or label don't count.  About ``sample_rows``
     documents of each language are used, chosen by the hash of their text:
-    the profiles settle after a few hundred.  The driver receives ``size``
-    n-grams for each language.
+    the profiles settle after a few hundred.  The driver receives the count
+    and ``size`` n-grams of each language.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    rates = rows.groupBy("lang").agg((F.lit(float(sample_rows)) / F.count("*")).alias("rate"))
-    chosen = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)).join(rates, "lang").where("draw < rate")
+    rates = [F.when(F.col("lang") == lang, F.lit(sample_rows / n)) for lang, n in rows.groupBy("lang").count().collect()]
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chosen = rows.where(draw < F.coalesce(*rates, F.lit(0.0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()

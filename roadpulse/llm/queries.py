@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_bpe, exact_dedup, language, mixing, simhash
+from roadpulse.llm import byte_bpe, exact_dedup, language, mixing, simhash, token_files, warc
 from roadpulse.session import read_table
 
 HELD_OUT_ONE_IN = 5
@@ -87,3 +87,23 @@ def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.sha2(byte_bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"),
         "ids",
     )
+
+
+def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' word-BPE ids to token files and describe what is read back."""
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    read = token_files.read_tokens(token_files.write_tokens(read_table(spark, root, "documents"), definition, end_id=2))
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and describe the records that are read back."""
+    records = warc.read_records(warc.write_archive(read_table(spark, root, "pages"), revisit_bytes=100))
+    payload = F.col("payload").isNotNull()
+    return records.select(
+        F.col("id").alias("page_id"),
+        F.when(payload, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(payload, F.sha2("payload", 256)).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
