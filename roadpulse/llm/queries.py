@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import byte_bpe, exact_dedup, language, mixing, simhash, token_files, warc
+from roadpulse.llm import ball_tree, byte_bpe, exact_dedup, language, mixing, page_text, simhash, token_files, warc
 from roadpulse.session import read_table
 
 HELD_OUT_ONE_IN = 5
@@ -107,3 +107,17 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, in whole steps of 1/64."""
+    rows = read_table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = rows.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    return ball_tree.top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of every page."""
+    return read_table(spark, root, "pages").select("page_id", "url", page_text.visible_text("html").alias("text"))
