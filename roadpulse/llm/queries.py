@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import ball_tree, byte_bpe, exact_dedup, language, mixing, page_text, simhash, token_files, warc
+from roadpulse.llm import ball_tree, byte_bpe, exact_dedup, katz, language, mixing, page_text, simhash, token_files, warc
 from roadpulse.session import read_table
 
 HELD_OUT_ONE_IN = 5
@@ -121,3 +121,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Visible text of every page."""
     return read_table(spark, root, "pages").select("page_id", "url", page_text.visible_text("html").alias("text"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = _remainder(7) == 2
+    model = katz.learn(docs.where(~held_out))
+    scores = katz.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
