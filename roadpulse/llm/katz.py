@@ -21,8 +21,8 @@ END = b"\n"  # ends every text and comes before its first word; no word holds wh
 SYMBOLS = 1 << 16
 OTHER = SYMBOLS - 1
 LARGEST_DISCOUNTED = 5
-BUCKET_TOKENS = 5_000_000
-BATCH_TOKENS = 1_000_000
+BUCKET_TOKENS = 2_500_000
+BATCH_TOKENS = 400_000
 
 
 @dataclass
@@ -125,7 +125,7 @@ def learn(docs: DataFrame, text_col: str = "text") -> Model:
             for text in batch["text"]:
                 found.update(_words(text.as_py()))
                 found[END] += 1
-                if len(found) > 400_000:
+                if len(found) > 200_000:
                     yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
                     found.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(found.keys()), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
@@ -234,7 +234,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                 # A text's own row gets a word that no text has, so that these rows spread over the join.
                 rows.append((key, END + key.to_bytes(8, "little", signed=True), 0, 1, len(words) + 1, known, base))
                 rows += [(key, word, n, 0, 0, 0, 0.0) for word, n in Counter(map(words.__getitem__, other)).items()]
-                if len(rows) > 200_000:
+                if len(rows) > 30_000:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
                     rows = []
             if rows:

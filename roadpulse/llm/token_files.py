@@ -24,8 +24,8 @@ from roadpulse.llm.storage import open_folder, stored
 from roadpulse.session import run_dir
 
 MARK = b"RPTOKEN1"
-FILE_TOKENS = 4_000_000
-CACHED_WORDS = 500_000
+FILE_TOKENS = 2_000_000
+CACHED_WORDS = 300_000
 NO_ID = np.iinfo(np.int64).min
 
 
