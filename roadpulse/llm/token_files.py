@@ -10,6 +10,7 @@ and two bits of the control byte say how many.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -25,7 +26,8 @@ from roadpulse.session import run_dir
 
 MARK = b"RPTOKEN1"
 FILE_TOKENS = 2_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 450_000
+PARTITION_BYTES = 32 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -102,9 +104,15 @@ class WordTokenizer:
             if len(stem) < len(word) and stem.decode()[-1:].isalpha():
                 cut[word] = (stem, word[len(stem) :])
         asked = {part for parts in cut.values() for part in parts}.union(words.difference(cut)).difference(self.known)
-        asked = list(asked)
-        for word, found in zip(asked, self.library.encode_batch_fast([x.decode() for x in asked], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        plain = self.library.model.tokenize  # all that the library does with a single word of a to z
+        others = []
+        for word in asked:
+            if word.isalpha():
+                self.known[word] = array("I", [token.id for token in plain(word.decode())]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.library.encode_batch_fast([x.decode() for x in others], add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
         for word, (stem, end) in cut.items():
             self.known[word] = self.known[stem] + self.known[end]
 
@@ -156,7 +164,9 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, folder: str | No
         if ids:
             yield flush()
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PARTITION_BYTES
+    ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
     return stored(ordered.mapInArrow(write, files).withColumn("folder", F.lit(folder)), "token-index")
 
 
