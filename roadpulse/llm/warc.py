@@ -20,6 +20,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FILE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
+PART_BYTES = 8 << 20
 INDEX = "id long, url string, digest string, file string, offset long, length long, folder string"
 RECORDS = "id long, url string, record_type string, refers_to long, payload_bytes long, digest string, payload binary"
 
@@ -130,7 +131,8 @@ def read_records(index: DataFrame) -> DataFrame:
     refers to, size and digest of the full payload, and the payload of
     responses.
     """
-    places = index.select("folder", "file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    parts = 1 + (index.agg(F.sum("length")).first()[0] or 0) // PART_BYTES
+    places = index.select("folder", "file", "offset", "length").repartitionByRange(parts, "file", "offset").sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
