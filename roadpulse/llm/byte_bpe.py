@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # How texts are split before merging; white space is Unicode's White_Space property.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED = 400_000  # words and pieces that a task remembers between batches
+CACHED = 200_000  # words and pieces that a task remembers between batches
 TOGETHER = 64  # bytes up to which pieces are merged side by side
 NO_PAIR = 1 << 62
 
@@ -222,7 +222,7 @@ class Encoder:
         return found
 
 
-def slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str]]:
+def slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
     """The texts of a batch in lists of about ``size`` characters, nulls as empty texts."""
     part, held = [], 0
     for text in texts:
