@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock_text, clock_weekday, decimal_or_null, integer_or_null, local_epoch
 from roadpulse.operators.common import pick_per_key
 from roadpulse.schemas import CLEAN_COLUMNS
-from roadpulse.session import bounded_broadcast
 
 CLEAN_KEY = ("city", "lat", "lng", "type")
 
@@ -41,7 +40,7 @@ def with_city_zone(snapshots: DataFrame, cities: DataFrame) -> Split:
     Snapshots of cities missing from ``cities`` are set aside with reason
     'unknown_city'.  The city table is a broadcast dimension.
     """
-    dim = bounded_broadcast(cities.select("city", "zone", "utc_offset_s"))
+    dim = cities.select("city", "zone", "utc_offset_s")
     rows = snapshots.join(dim, "city", "inner")
     rejects = snapshots.join(dim.select("city"), "city", "left_anti").withColumn(
         "reason", F.lit("unknown_city")
@@ -151,7 +150,7 @@ def quarantine_rejects(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     snapshots give a row for 'no_type' or, failing that, 'bad_coordinate'.
     Together with ``alert_candidates`` every alert is accounted for.
     """
-    dim = bounded_broadcast(cities.select("city").withColumn("_known", F.lit(True)))
+    dim = cities.select("city").withColumn("_known", F.lit(True))
     snaps = snapshots.select("city", "dt", "hr", "time_stamp", "alerts").join(dim, "city", "left")
     reason = (
         F.when(F.col("time_stamp").isNull(), F.lit("no_time_stamp"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions import DAY_PARTS, PARTS_OF_DAY, date_of, hour_of, time_of_day_hours, upper_param
 from roadpulse.functions.clock import day_part_hours, hour_of_label
 from roadpulse.operators.common import pick_per_key
-from roadpulse.session import bounded_broadcast
 
 POINT_KEY = ("city", "type", "weekday", "date", "hour", "lat", "lng")
 POINT_COLUMNS = POINT_KEY + ("subtype",)
@@ -88,7 +87,7 @@ def filter_time_of_day(points: DataFrame, label: str) -> DataFrame:
 
 def with_city_center(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Attach center_lat, center_lng of each row's city (broadcast join)."""
-    dim = bounded_broadcast(cities.select("city", "center_lat", "center_lng"))
+    dim = cities.select("city", "center_lat", "center_lng")
     return df.join(dim, "city", "left")
 
 

@@ -33,7 +33,7 @@ from roadpulse.operators.clean import Split, explode_alerts
 from roadpulse.operators.common import pick_per_key
 from roadpulse.operators.hotspots import heat_density, with_city_center
 from roadpulse.schemas import LIVE_COLUMNS, LIVE_KEY, SNAPSHOT_JSON
-from roadpulse.session import bounded_broadcast, shared_dir
+from roadpulse.session import shared_dir
 
 DEFAULT_TTL_S = 300
 
@@ -87,7 +87,7 @@ def split_messages(messages: DataFrame, cities: DataFrame) -> Split:
     from ``parse_snapshots`` or 'unknown_city' for a topic that is not a
     known city.
     """
-    dim = bounded_broadcast(cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True)))
+    dim = cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True))
     kept = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
     parsed = parse_snapshots(messages.select(*kept)).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
@@ -194,7 +194,7 @@ def _per_city_documents(live: DataFrame, cities: DataFrame, item, wrap) -> DataF
     order = F.struct("type", "subtype", "lat", "lng", "numofthumbsup", "city")
     grouped = live.groupBy("city").agg(F.sort_array(F.collect_list(order)).alias("_rows"))
     items = grouped.select("city", F.transform("_rows", item).alias("_items"))
-    dim = bounded_broadcast(cities.select("city"))
+    dim = cities.select("city")
     joined = dim.join(items, "city", "left")
     empty = F.array().cast(items.schema["_items"].dataType)
     return joined.select("city", to_json_keep_nulls(wrap(F.coalesce("_items", empty))).alias("doc"))
@@ -286,7 +286,7 @@ def live_hotspots(live: DataFrame, city: str, type_: str, zoom: int = 13, radius
 def archive_live_rows(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """Live alert rows from archived snapshots of known cities."""
     usable = snapshots.where(F.col("time_stamp").isNotNull() & F.col("alerts").isNotNull())
-    dim = bounded_broadcast(cities.select("city"))
+    dim = cities.select("city")
     known = usable.select("city", "time_stamp", "alerts").join(dim, "city", "left_semi")
     return live_alert_rows(known)
 
@@ -356,7 +356,7 @@ def alert_episodes(rows: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
             "numofthumbsup"
         )
     )
-    gap = f"{int(ttl_s * 1_000_000)} microseconds"
+    gap = f"{int(ttl_s * 1_000_000) - 1} microseconds"  # reports a whole ttl apart are two episodes
     last = F.max(
         F.struct(
             F.col("event_time").alias("t"),

@@ -23,7 +23,7 @@ from roadpulse.operators import clean as ops
 from roadpulse.operators.summaries import sort_by_time as sort_by_time_op
 from roadpulse.operators.summaries import with_date_and_hour
 from roadpulse.plans import tables
-from roadpulse.session import bounded_broadcast, run_dir
+from roadpulse.session import run_dir
 from roadpulse.sources.archive import archive_overview, read_alerts, write_alerts as write_alerts_op
 
 # Cities read by the example archive scan.
@@ -105,7 +105,7 @@ def local_datetime_dst(spark: SparkSession, root: str) -> DataFrame:
     """Daylight-aware local time and weekday of each poll."""
     snaps = tables.archive(spark, root).select("city", "time_stamp").where(F.col("time_stamp").isNotNull())
     dim = tables.cities(spark, root).select("city", "tz_name")
-    rows = snaps.join(bounded_broadcast(dim), "city", "inner")
+    rows = snaps.join(dim, "city", "inner")
     wall = zone_wall_clock("time_stamp", "tz_name")
     return rows.select(
         "city",

@@ -1,4 +1,4 @@
-"""Session helpers: table paths, bounded broadcasts and shared work folders."""
+"""Session helpers: table paths and shared work folders."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table (rows) that is shipped to every task as a
-# broadcast; beyond it the join falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
@@ -26,32 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(root, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The row count is one cheap aggregate over a dimension table.  A table
-    above ``max_rows`` is returned unmarked, so the optimizer plans a
-    shuffled join instead of copying a large table to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A large table has many more file splits than cores and is returned
-    as it is; a table stored as a few large row groups would otherwise be
-    exploded and parsed by a handful of tasks, so it is redistributed
-    round-robin (no key, so no skew) before the per-row work.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, also used for DataFrame checkpoints.
 

@@ -31,7 +31,7 @@ def read_city_files(spark: SparkSession, path: str) -> DataFrame:
 
 def city_of_file(file_name) -> F.Column:
     """The base name of a path without its '.txt' suffix."""
-    return F.regexp_extract(F.col(file_name), r"([^/\\]+)\.txt$", 1)
+    return F.regexp_replace(F.regexp_extract(F.col(file_name), r"([^/\\]+)$", 1), r"\.txt$", "")
 
 
 def ingest_city_files(lines: DataFrame) -> Split:

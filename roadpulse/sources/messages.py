@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import MESSAGE
-from roadpulse.session import BROADCAST_MAX_ROWS, streamable
+from roadpulse.session import streamable
 
 
-def city_topics(cities: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[str]:
-    """The topic names of the known cities (a small, bounded dimension)."""
-    names = [r["city"] for r in cities.select("city").distinct().limit(max_rows + 1).collect()]
-    if len(names) > max_rows:
-        raise ValueError(f"more than {max_rows} city topics")
-    return sorted(names)
+def city_topics(cities: DataFrame) -> list[str]:
+    """The topic names of the known cities, as a broker subscription needs them."""
+    return sorted(r["city"] for r in cities.select("city").distinct().collect())
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,7 @@ def expire_live(rows: DataFrame, ttl_s: float = 300, lateness: str = "7 hours")
     of the last report (greatest on ties, nulls lowest).  Reports later
     than the watermark are dropped by it.
     """
-    gap = f"{int(ttl_s * 1_000_000)} microseconds"
+    gap = f"{int(ttl_s * 1_000_000) - 1} microseconds"  # reports a whole ttl apart are two episodes
     last = F.max(
         F.struct(
             F.col("event_time").alias("t"),
@@ -52,6 +52,6 @@ def expire_live(rows: DataFrame, ttl_s: float = 300, lateness: str = "7 hours")
         *LIVE_KEY,
         F.col("episode.start").alias("started_at"),
         F.col("_last.t").alias("last_seen"),
-        F.col("episode.end").alias("expires_at"),
+        (F.col("_last.t") + F.make_dt_interval(secs=F.lit(float(ttl_s)))).alias("expires_at"),
         F.col("_last.n").alias("numofthumbsup"),
     )

@@ -3,10 +3,9 @@
 The live view is kept stateless: every micro-batch is reduced to its
 latest row per alert key and written to its own folder of a change log
 (``batch=<id>/attempt=<uuid>``).  A retried batch whose earlier attempt
-committed is skipped; an attempt that crashed leaves only Spark's hidden
-``_temporary`` files, which readers ignore, so nothing is ever deleted or
-counted twice.  Expiry
-is applied when the log is read (``live_view``), which stays right when
+committed is skipped.  Readers take one committed attempt of each batch, so
+an attempt that crashed is never counted, wherever it stopped.  Expiry is
+applied when the log is read (``live_view``), which stays right when
 the stream goes idle.  The latest event time wins, not the latest
 arrival, so late and repeated messages change nothing.
 
@@ -31,7 +30,6 @@ from roadpulse.operators.live import (
     split_messages,
 )
 from roadpulse.schemas import LIVE_ROW
-from roadpulse.session import path_exists
 
 MICRO_BATCH = "2 seconds"
 
@@ -59,24 +57,30 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether an attempt under ``folder`` finished (has a _SUCCESS marker)."""
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """One finished attempt (with a _SUCCESS marker) of each micro-batch under ``folder``."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return False
-    for status in fs.listStatus(root):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            return True
-    return False
+    markers = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/attempt=*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = sorted((m.getPath().getParent() for m in fs.globStatus(markers) or []), key=lambda path: path.toString())
+    return list({path.getParent().getName(): path.toString() for path in reversed(attempts)}.values())
 
 
-def _write_batch(df: DataFrame, folder: str) -> None:
-    """Write one micro-batch's rows once: skip it if an attempt committed."""
-    if _committed(df.sparkSession, folder):
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows once: skip it if an attempt committed.
+
+    The marker is added where the cluster's settings leave it out, so that
+    an attempt counts from this moment and not before.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={batch_id}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.globStatus(jvm.org.apache.hadoop.fs.Path(target, "attempt=*/_SUCCESS")):
         return
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    attempt = f"{folder}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS"), True).close()
 
 
 def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool):
@@ -88,8 +92,8 @@ def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool):
             rows = live_alert_rows(snaps)
             if reduce_latest:
                 rows = latest_per_key(rows)
-            _write_batch(rows, f"{out_dir}/rows/batch={batch_id}")
-            _write_batch(split.rejects, f"{out_dir}/rejects/batch={batch_id}")
+            _write_batch(rows, f"{out_dir}/rows", batch_id)
+            _write_batch(split.rejects, f"{out_dir}/rejects", batch_id)
         finally:
             batch.unpersist()
 
@@ -130,10 +134,11 @@ def upsert_live(
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All micro-batch folders under ``folder`` (empty if none yet)."""
-    if not path_exists(spark, folder):
+    """Rows of one committed attempt of each micro-batch under ``folder`` (empty if none yet)."""
+    attempts = _committed_attempts(spark, folder)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*attempts)
 
 
 def read_live_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -152,7 +157,8 @@ def live_view(spark: SparkSession, log_dir: str, as_of=None, ttl: float = DEFAUL
     return live_as_of(read_live_log(spark, log_dir), as_of=as_of, ttl=ttl)
 
 
-def _compactions(spark: SparkSession, log_dir: str) -> list[int]:
+def _compactions(spark: SparkSession, log_dir: str) -> list[tuple[int, str]]:
+    """Committed compactions as (last folded batch, folder name)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(f"{log_dir}/compacted")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -162,7 +168,7 @@ def _compactions(spark: SparkSession, log_dir: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len("upto=") :]))
+            found.append((int(name[len("upto=") :].split("-")[0]), name))
     return sorted(found)
 
 
@@ -170,8 +176,8 @@ def _newest_compaction(spark: SparkSession, log_dir: str):
     found = _compactions(spark, log_dir)
     if not found:
         return None
-    upto = found[-1]
-    return upto, spark.read.schema(LIVE_ROW).parquet(f"{log_dir}/compacted/upto={upto}")
+    upto, name = found[-1]
+    return upto, spark.read.schema(LIVE_ROW).parquet(f"{log_dir}/compacted/{name}")
 
 
 def compact_live_log(
@@ -206,12 +212,14 @@ def compact_live_log(
     keep = latest_per_key(current).where(
         F.col("event_time") > F.timestamp_micros(F.lit(newest)) - F.make_dt_interval(secs=F.lit(float(ttl)))
     )
-    target = f"{log_dir}/compacted/upto={upto}"
-    if not path_exists(spark, target):
-        keep.write.mode("errorifexists").parquet(target)
+    if base is None or base[0] < upto:
+        keep.write.mode("errorifexists").parquet(f"{log_dir}/compacted/upto={upto}-{uuid.uuid4().hex[:12]}")
+    committed = _newest_compaction(spark, log_dir)
+    if committed is None or committed[0] < upto:
+        raise RuntimeError("the compaction has no commit marker; nothing was removed")
     if remove_folded:
         _remove_batches(spark, f"{log_dir}/rows", upto)
-    return spark.read.schema(LIVE_ROW).parquet(target)
+    return committed[1]
 
 
 def _remove_batches(spark: SparkSession, folder: str, upto: int) -> None:
