@@ -31,7 +31,7 @@ from roadpulse.functions.labels import (
     to_json_keep_nulls,
     upper_param,
 )
-from roadpulse.functions.parsing import decimal_or_null, integer_or_null, is_json_object
+from roadpulse.functions.parsing import decimal_or_null, integer_or_null, is_json_object, numbers_as_text
 
 __all__ = [
     "DAY_PARTS",
@@ -53,6 +53,7 @@ __all__ = [
     "impact_scale",
     "integer_or_null",
     "is_json_object",
+    "numbers_as_text",
     "label_hour",
     "local_epoch",
     "marker_class",

@@ -14,6 +14,16 @@ DECIMAL_CHARS = "0123456789.+-eE \t\r\n"
 # Characters an integer may consist of (with surrounding white space).
 INTEGER_CHARS = "0123456789+- \t\r\n"
 
+# A JSON string, and an object or array with up to 50 levels inside it.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NESTED = r"[\[{](?:[^\[\]{}\"]++|" + JSON_STRING + r")*+[\]}]"
+for _ in range(50):
+    JSON_NESTED = r"[\[{](?:[^\[\]{}\"]++|" + JSON_STRING + "|" + JSON_NESTED + r")*+[\]}]"
+# One name and value of an object, when its members are read from left to right.
+JSON_MEMBER = JSON_STRING + r"\s*+:\s*+(?:" + JSON_STRING + "|" + JSON_NESTED + r"|[^\[\]{}\",\s]++)"
+# The next number outside strings, after all that stands before it.
+_NEXT_NUMBER = r"\G((?:[^\"0-9-]++|" + JSON_STRING + r")*+)(-?[0-9][0-9.eE+-]*+)"
+
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -45,17 +55,30 @@ def integer_or_null(text) -> Column:
     return F.when(_only(t, INTEGER_CHARS), t.try_cast("int"))
 
 
+def numbers_as_text(json_text) -> Column:
+    """JSON text with every number put in quotes, so that parsing keeps its spelling."""
+    return F.regexp_replace(_col(json_text), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
+
+
+def is_single(json_text) -> Column:
+    """True when nothing follows the first JSON value: as the content of an array the text is one element."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(json_text), F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text) -> Column:
     """True when ``text`` holds exactly one JSON object.
 
     ``json_object_keys`` is null for invalid JSON and for valid JSON that
-    is not an object; the brace checks reject trailing text after the
-    object and a leading byte-order mark.
+    is not an object, and ``is_single`` refuses text after it.  The strict
+    parse rules out names and texts in single quotes.
     """
     t = F.trim(_col(text), F.lit(" \t\r\n"))
-    return (
-        t.isNotNull()
-        & t.startswith("{")
+    strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+    return F.coalesce(
+        t.startswith("{")
         & t.endswith("}")
         & F.json_object_keys(t).isNotNull()
+        & is_single(t)
+        & F.from_json(t, "_none string, _corrupt string", strict)["_corrupt"].isNull(),
+        F.lit(False),
     )

@@ -24,11 +24,14 @@ from roadpulse.functions import (
     feature_struct,
     impact_scale,
     integer_or_null,
+    is_json_object,
     marker_class,
     marker_title,
+    numbers_as_text,
     to_json_keep_nulls,
     upper_param,
 )
+from roadpulse.functions.parsing import is_single
 from roadpulse.operators.clean import Split, explode_alerts
 from roadpulse.operators.common import pick_per_key
 from roadpulse.operators.hotspots import heat_density, with_city_center
@@ -44,7 +47,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
-_SNAPSHOT_WITH_CORRUPT = T.StructType(SNAPSHOT_JSON.fields + [T.StructField("_corrupt", T.StringType())])
+_HEAD = "time_stamp double, city string, _corrupt string"
+_ALERTS = T.StructType([SNAPSHOT_JSON["alerts"]])
 
 
 def parse_snapshots(messages: DataFrame) -> DataFrame:
@@ -54,19 +58,27 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
     or not a number), else 'no_alerts' (missing or not an array), else
     null.  Rows with a reason carry null time_stamp, city and alerts.
 
-    The value is parsed once.  Only values the parser flags (invalid
-    JSON, or a field of the wrong type) are checked a second time for
-    being a JSON object at all, so the common case costs one parse.
+    Numbers among the alerts keep their spelling.  Elements of alerts that
+    are not objects are left out; arrays that hold any are decoded element
+    by element.
     """
     text = F.trim(F.col("value"), F.lit(" \t\r\n"))
-    braces = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
-    parsed = messages.withColumn("_j", F.from_json("value", _SNAPSHOT_WITH_CORRUPT, _STRICT_JSON))
+    spelled = numbers_as_text("value")
+    parsed = messages.withColumn("_j", F.from_json("value", _HEAD, _STRICT_JSON))
+    elements = F.from_json(spelled, "alerts array<string>")["alerts"]
+    objects = F.filter(elements, lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
+    alert = SNAPSHOT_JSON["alerts"].dataType.elementType
+    one_by_one = F.transform(objects, lambda x: F.from_json(x, alert))
+    alerts = F.from_json(spelled, _ALERTS, _STRICT_JSON)["alerts"]
+    whole = F.when(~F.exists(alerts, lambda x: x.isNull()), alerts)
+    parsed = parsed.withColumn("_alerts", F.coalesce(whole, one_by_one))
     flagged = F.col("_j._corrupt").isNotNull() | F.col("_j").isNull()
-    bad = ~braces | (flagged & F.json_object_keys(text).isNull())
+    braces = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+    bad = ~braces | ~is_single(text) | (flagged & ~is_json_object(text))
     reason = (
         F.when(bad, F.lit("bad_json"))
         .when(F.col("_j.time_stamp").isNull(), F.lit("no_time_stamp"))
-        .when(F.col("_j.alerts").isNull(), F.lit("no_alerts"))
+        .when(F.col("_alerts").isNull(), F.lit("no_alerts"))
     )
     parsed = parsed.withColumn("reason", reason)
     good = F.col("reason").isNull()
@@ -75,7 +87,7 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
         *keep,
         F.when(good, F.col("_j.time_stamp")).alias("time_stamp"),
         F.when(good, F.col("_j.city")).alias("city"),
-        F.when(good, F.col("_j.alerts")).alias("alerts"),
+        F.when(good, F.col("_alerts")).alias("alerts"),
         "reason",
     )
 

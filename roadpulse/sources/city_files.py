@@ -2,8 +2,7 @@
 
 Each ``<city>.txt`` line is one polled snapshot.  Ingestion trims the
 line, stamps it with the city of its file name and passes every other
-field through untouched (the object is re-serialised from a
-``map<string, variant>``, so unknown fields and nested values survive).
+field through as it is written.
 Publishing routes each snapshot to its city's topic without a key.
 """
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import is_json_object
+from roadpulse.functions.parsing import JSON_MEMBER, JSON_NESTED
 from roadpulse.operators.clean import Split
 
 # White space trimmed from both ends of a line: spaces, tabs, CR, LF.
@@ -40,19 +40,20 @@ def ingest_city_files(lines: DataFrame) -> Split:
     A line is trimmed; if it is then not one JSON object (blank, cut off,
     or starting with a byte-order mark) it is rejected with reason
     'bad_json'.  Otherwise ``value`` is the object with its ``city`` field
-    set to the file's city, replacing any city already there.
+    set to the file's city, replacing any city already there.  All other
+    fields keep their text, repeated names and number spellings included.
+    An object with more than 50 levels inside each other is rejected too.
     """
     keep = [c for c in lines.columns if c not in ("line",)]
     trimmed = lines.withColumn("_t", F.trim("line", F.lit(_EDGE_SPACE))).withColumn(
         "city", city_of_file("file_name")
     )
-    trimmed = trimmed.withColumn("_ok", is_json_object("_t"))
-    fields = F.from_json(F.col("_t"), "map<string,variant>")
-    stamped = F.map_concat(
-        F.map_filter(fields, lambda k, _: k != F.lit("city")),
-        F.create_map(F.lit("city"), F.col("city").cast("variant")),
-    )
-    rows = trimmed.where(F.col("_ok")).select(*keep, "city", F.to_json(stamped).alias("value"))
+    trimmed = trimmed.withColumn("_ok", is_json_object("_t") & F.col("_t").rlike(f"^{JSON_NESTED}$"))
+    members = F.regexp_extract_all(F.substring("_t", F.lit(2), F.length("_t") - 2), F.lit(JSON_MEMBER), F.lit(0))
+    others = F.filter(members, lambda member: ~member.rlike(r'^"city"\s*:'))
+    city = F.regexp_extract(F.to_json(F.struct("city")), r"^\{(.*)\}$", 1)
+    stamped = F.concat(F.lit("{"), F.array_join(F.array_append(others, city), ","), F.lit("}"))
+    rows = trimmed.where(F.col("_ok")).select(*keep, "city", stamped.alias("value"))
     rejects = trimmed.where(~F.col("_ok")).select(*keep, "city", F.lit("bad_json").alias("reason"))
     return Split(rows, rejects)
 
