@@ -10,6 +10,7 @@ and two bits of the control byte say how many.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from uuid import uuid4
@@ -21,12 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadpulse.llm.storage import open_folder, stored
+from roadpulse.llm.storage import open_folder, small_batches, stored
 from roadpulse.session import run_dir
 
 MARK = b"RPTOKEN1"
-FILE_TOKENS = 2_000_000
-CACHED_WORDS = 450_000
+FILE_TOKENS = 1_000_000
+CACHED_WORDS = 300_000
 PARTITION_BYTES = 32 << 20
 NO_ID = np.iinfo(np.int64).min
 
@@ -87,42 +88,37 @@ def from_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class WordTokenizer:
     """A library tokenizer that is asked once for each distinct word.
 
-    Only for tokenizers that ignore case and drop white space between words,
-    so that the words of a text don't influence each other.
+    Only for tokenizers that ignore case, drop white space between words and
+    part letters from the punctuation after them, so that the pieces of a
+    text don't influence each other.
     """
 
+    # Western letters (in UTF-8) that no other character above ASCII follows, or all up to the next space.
+    PIECE = re.compile(rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff])|\S+")
+
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Letters and the punctuation after them are separate tokens, so known stems serve again."""
-        cut = {}
-        for word in words:
-            stem = word.rstrip(b".,;:!?")
-            if len(stem) < len(word) and stem.decode()[-1:].isalpha():
-                cut[word] = (stem, word[len(stem) :])
-        asked = {part for parts in cut.values() for part in parts}.union(words.difference(cut)).difference(self.known)
+    def _learn(self, pieces: set[bytes]) -> None:
         plain = self.library.model.tokenize  # all that the library does with a single word of a to z
         others = []
-        for word in asked:
-            if word.isalpha():
-                self.known[word] = array("I", [token.id for token in plain(word.decode())]).tobytes()
+        for piece in pieces:
+            if piece.isalpha():  # in ASCII
+                self.known[piece] = array("I", [token.id for token in plain(piece.decode())]).tobytes()
             else:
-                others.append(word)
-        for word, found in zip(others, self.library.encode_batch_fast([x.decode() for x in others], add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        for word, (stem, end) in cut.items():
-            self.known[word] = self.known[stem] + self.known[end]
+                others.append(piece)
+        for piece, found in zip(others, self.library.encode_batch_fast([x.decode() for x in others], add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
 
     def encode_batch(self, texts: list[str], end: int) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = [text.encode().lower().split() for text in texts]
-        self._learn(set().union(*words).difference(self.known))
+        pieces = [self.PIECE.findall(text.encode().lower()) for text in texts]
+        self._learn(set().union(*pieces).difference(self.known))
         last = end.to_bytes(4, "little")
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, x), last]), dtype="<u4") for x in words]
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, x), last]), dtype="<u4") for x in pieces]
 
 
 def write_tokens(docs: DataFrame, definition: str, end_id: int, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,7 +163,8 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, folder: str | No
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PARTITION_BYTES
     ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id", "text")
-    return stored(ordered.mapInArrow(write, files).withColumn("folder", F.lit(folder)), "token-index")
+    with small_batches(spark):
+        return stored(ordered.mapInArrow(write, files).withColumn("folder", F.lit(folder)), "token-index")
 
 
 def read_tokens(files: DataFrame) -> DataFrame:
