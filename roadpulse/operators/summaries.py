@@ -192,15 +192,17 @@ def daily_type_trend(type_counts: DataFrame, days: int = 7) -> DataFrame:
 
     The average is over calendar days (a day without alerts counts as 0):
     the sum of counts on the last ``days`` dates up to and including the
-    row's date, divided by ``days``.  The window runs over one row per
-    day of a (city, type), never over raw alerts.
+    row's date, divided by ``days``, or by the days since the city's first
+    count while these are fewer.  The windows run over one row per day of a
+    (city, type), never over raw alerts.
     """
     day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("city", "type").orderBy(day).rangeBetween(-(days - 1), 0)
+    covered = day - F.min(day).over(Window.partitionBy("city")) + 1
     return type_counts.select(
         "date",
         "city",
         "type",
         "count",
-        (F.sum("count").over(w) / F.lit(float(days))).alias(f"avg_{days}d"),
+        (F.sum("count").over(w) / F.least(covered, F.lit(days))).alias(f"avg_{days}d"),
     )

@@ -521,7 +521,8 @@ DAILY_TYPE_TREND = _with_clean("""
 SELECT date, city, type, count,
        sum(count) OVER (
            PARTITION BY city, type ORDER BY date
-           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+           / least(7.0, CAST(date AS DATE) - min(CAST(date AS DATE)) OVER (PARTITION BY city) + 1) AS avg_7d
 FROM type_counts
 """)
 
