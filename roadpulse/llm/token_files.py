@@ -95,6 +95,9 @@ class WordTokenizer:
 
     # Western letters (in UTF-8) that no other character above ASCII follows, or all up to the next space.
     PIECE = re.compile(rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff])|\S+")
+    WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch
+    # Byte-level tokenizers write each byte as a character; these two bytes of western letters aren't their own.
+    BYTES = {0xA0: 0x142, 0xAD: 0x143, **{i: 0x122 + i - 0x80 for i in range(0x80, 0xA0)}}
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
@@ -102,11 +105,12 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, pieces: set[bytes]) -> None:
-        plain = self.library.model.tokenize  # all that the library does with a single word of a to z
+        plain = self.library.model.tokenize  # all that the library does with a single word in lower case, given as byte characters
         others = []
         for piece in pieces:
-            if piece.isalpha():  # in ASCII
-                self.known[piece] = array("I", [token.id for token in plain(piece.decode())]).tobytes()
+            if self.WORD(piece):
+                word = piece.decode() if piece.isascii() else piece.decode().lower().encode().decode("latin-1").translate(self.BYTES)
+                self.known[piece] = array("I", [token.id for token in plain(word)]).tobytes()
             else:
                 others.append(piece)
         for piece, found in zip(others, self.library.encode_batch_fast([x.decode() for x in others], add_special_tokens=False)):
