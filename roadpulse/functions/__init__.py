@@ -23,7 +23,6 @@ from roadpulse.functions.clock import (
 )
 from roadpulse.functions.labels import (
     feature_struct,
-    geojson_feature,
     impact_scale,
     marker_class,
     marker_title,
@@ -46,7 +45,6 @@ __all__ = [
     "day_part_hours",
     "decimal_or_null",
     "feature_struct",
-    "geojson_feature",
     "hour_label",
     "hour_of",
     "hour_of_label",

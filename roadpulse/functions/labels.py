@@ -79,10 +79,5 @@ def feature_struct(thumbs, type_, subtype, lat, lng) -> Column:
     )
 
 
-def geojson_feature(thumbs, type_, subtype, lat, lng) -> Column:
-    """A GeoJSON Point feature as JSON text; null fields are written as null."""
-    return F.to_json(feature_struct(thumbs, type_, subtype, lat, lng), _KEEP_NULLS)
-
-
 def to_json_keep_nulls(col) -> Column:
     return F.to_json(_col(col), _KEEP_NULLS)

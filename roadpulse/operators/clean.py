@@ -157,24 +157,24 @@ def quarantine_rejects(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
         .when(F.col("alerts").isNull(), F.lit("no_alerts"))
         .when(F.col("_known").isNull(), F.lit("unknown_city"))
     )
-    snaps = snaps.withColumn("reason", reason)
-    snapshot_rejects = snaps.where(F.col("reason").isNotNull()).select(
-        "city", "dt", "hr", "time_stamp", F.lit(None).cast("int").alias("pos"), "reason"
+    # One list per snapshot, so that the archive is read once: its alerts, or a single empty entry for the snapshot itself.
+    entry = "struct<type: string, latitude: string, longitude: string>"
+    alerts = F.arrays_zip("alerts.type", "alerts.latitude", "alerts.longitude").cast(f"array<{entry}>")
+    itself = F.array(F.lit(None).cast(entry))
+    entries = snaps.withColumn("_reason", reason).select(
+        "city", "dt", "hr", "time_stamp", "_reason", F.posexplode(F.when(F.col("_reason").isNull(), alerts).otherwise(itself)).alias("_pos", "a")
     )
-    alerts = explode_alerts(snaps.where(F.col("reason").isNull()), keep=("dt", "hr"))
-    alert_reason = (
-        F.when(F.col("type").isNull(), F.lit("no_type"))
-        .when(
-            decimal_or_null("latitude").isNull() | decimal_or_null("longitude").isNull(),
-            F.lit("bad_coordinate"),
-        )
+    alert_reason = F.when(F.col("a.type").isNull(), F.lit("no_type")).when(
+        decimal_or_null("a.latitude").isNull() | decimal_or_null("a.longitude").isNull(), F.lit("bad_coordinate")
     )
-    alert_rejects = (
-        alerts.withColumn("reason", alert_reason)
-        .where(F.col("reason").isNotNull())
-        .select("city", "dt", "hr", "time_stamp", "pos", "reason")
-    )
-    return snapshot_rejects.unionByName(alert_rejects)
+    return entries.select(
+        "city",
+        "dt",
+        "hr",
+        "time_stamp",
+        F.when(F.col("_reason").isNull(), F.col("_pos")).alias("pos"),
+        F.coalesce("_reason", alert_reason).alias("reason"),
+    ).where(F.col("reason").isNotNull())
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:

@@ -36,7 +36,3 @@ def pick_per_key(
     return picked.select(
         *keys, *[F.col(f"_pick._v{i}").alias(name) for i, name in enumerate(order)]
     )
-
-
-def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])

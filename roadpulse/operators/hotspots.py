@@ -79,12 +79,6 @@ def filter_hour(points: DataFrame, label: str) -> DataFrame:
     return points.where(F.col("hour") == F.lit(hour_of_label(label)))
 
 
-def filter_time_of_day(points: DataFrame, label: str) -> DataFrame:
-    """Points of a day part or of one clock hour."""
-    lo, hi = time_of_day_hours(label)
-    return points.where(F.col("hour").between(lo, hi))
-
-
 def with_city_center(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Attach center_lat, center_lng of each row's city (broadcast join)."""
     dim = cities.select("city", "center_lat", "center_lng")

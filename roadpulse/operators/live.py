@@ -36,7 +36,6 @@ from roadpulse.operators.clean import Split, explode_alerts
 from roadpulse.operators.common import pick_per_key
 from roadpulse.operators.hotspots import heat_density, with_city_center
 from roadpulse.schemas import LIVE_COLUMNS, LIVE_KEY, SNAPSHOT_JSON
-from roadpulse.session import shared_dir
 
 DEFAULT_TTL_S = 300
 
@@ -171,22 +170,14 @@ def live_as_of(rows: DataFrame, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataF
     """The unexpired live alerts at ``as_of`` (default: the latest event_time).
 
     A key's latest row at or before ``as_of`` is live if it is less than
-    ``ttl`` seconds old.  For a given ``as_of``, rows outside
-    (as_of - ttl, as_of] cannot be live, so they are filtered out before
-    the per-key aggregation.  Without one, the rows are reduced to their
-    latest row per key in a single pass, that much smaller table is
-    checkpointed to the shared checkpoint folder, and both the newest
-    event time and the live rows are read from it; the input is never
-    decoded twice.
+    ``ttl`` seconds old.  Rows outside (as_of - ttl, as_of] cannot be live, so
+    they are filtered out before the per-key aggregation.  Without
+    ``as_of``, the newest event time is found first, which shuffles one
+    number per task.
     """
     if as_of is None:
-        shared_dir(rows.sparkSession)
-        latest = latest_per_key(rows).checkpoint()
-        newest = latest_event_micros(latest)
-        if newest is None:
-            return latest
-        start = F.timestamp_micros(F.lit(newest)) - F.make_dt_interval(secs=F.lit(float(ttl)))
-        return latest.where(F.col("event_time") > start)
+        newest = latest_event_micros(rows)
+        as_of = F.timestamp_micros(F.lit(newest).cast("long"))
     end = _instant(as_of)
     start = end - F.make_dt_interval(secs=F.lit(float(ttl)))
     window = rows.where((F.col("event_time") <= end) & (F.col("event_time") > start))

@@ -150,41 +150,48 @@ def dimension_values(clean: DataFrame) -> DataFrame:
 def sort_by_time(clean: DataFrame) -> DataFrame:
     """Clean alerts with ``seq``, the position in their city by local time.
 
-    Ties are broken by type, lat and lng.  Rows sharing a city and a poll
-    second come from one snapshot, so these blocks are small; see
-    ``number_rows``.
+    Ties are broken by type, lat and lng.  Rows are counted by day and by
+    poll second; see ``number_rows``.
     """
-    return number_rows(clean, within=("city",), block=("time_stamp",), rest=("type", "lat", "lng"))
+    dated = clean.withColumn("_day", F.floor(F.col("time_stamp") / 86400))
+    return number_rows(dated, within=("city",), levels=("_day", "time_stamp"), rest=("type", "lat", "lng")).drop("_day")
 
 
 def sort_by_key(df: DataFrame, keys) -> DataFrame:
     """Rows with ``seq``, the 1-based position in ascending key order.
 
-    The last key column is numbered inside blocks of the leading ones.
+    The last key column is numbered inside groups of the leading ones, which
+    are counted level by level, so the first should have few values.
     """
     keys = tuple(keys)
-    return number_rows(df, within=(), block=keys[:-1], rest=keys[-1:])
+    return number_rows(df, within=(), levels=keys[:-1], rest=keys[-1:])
 
 
-def number_rows(df: DataFrame, within: tuple, block: tuple, rest: tuple) -> DataFrame:
-    """Number rows 1..n by (block, rest), a unique order, restarting per ``within``.
+def number_rows(df: DataFrame, within: tuple, levels: tuple, rest: tuple) -> DataFrame:
+    """Number rows 1..n by (levels, rest), a unique order, restarting per ``within``.
 
-    Rows are counted per block (a partial aggregation); a running sum over
-    the block counts gives each block's offset, and ``row_number`` inside a
-    block adds the position.  Only block counts are ever ordered as a
-    whole, and a block is the unit one task numbers, so blocks are chosen
-    small (one snapshot, one group of subtypes); the result is
-    deterministic, so a recomputed task numbers its rows the same way.
+    Rows are counted per group of all levels, with partial aggregation.  From
+    the first level down, a running sum over the values of one level inside
+    the one above gives each group's offset, and ``row_number`` inside a group
+    adds the position.  So one task orders the values of one level at most,
+    such as the days of a city or the poll seconds of a day, never all groups
+    or rows.  The result is deterministic: a recomputed task numbers its rows
+    the same way.
     """
-    groups = (*within, *block)
+    groups = [*within, *levels]
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*within).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*groups).orderBy(*rest)
-    local = df.withColumn("_local", F.row_number().over(inside))
-    numbered = local.join(offsets, list(groups), "inner")
+    offsets = None
+    for depth, level in enumerate(levels):
+        path = [*within, *levels[:depth]]
+        before = Window.partitionBy(*path).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        totals = sizes.groupBy(*path, level).agg(F.sum("_n").alias("_n"))
+        own = totals.select(*path, level, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+        if offsets is not None:
+            own = own.join(offsets, path).withColumn("_before", F.col("_before") + F.col("_offset"))
+        offsets = own.select(*path, level, F.col("_before").alias("_offset"))
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*groups).orderBy(*rest)))
     seq = (F.col("_local") + F.col("_offset")).cast("long")
-    return numbered.select(*df.columns, seq.alias("seq"))
+    return local.join(offsets, groups, "inner").select(*df.columns, seq.alias("seq"))
 
 
 def daily_type_trend(type_counts: DataFrame, days: int = 7) -> DataFrame:

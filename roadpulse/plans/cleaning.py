@@ -60,10 +60,12 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.reject_summary(quarantine_rejects(spark, root))
 
 
-def with_city_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshots of known cities with their zone and standard offset."""
+def with_city_zone(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
+    """Snapshots of known cities with their zone and standard offset; the others are stored as rejects."""
     snaps = tables.archive(spark, root).select("city", "dt", "hr", "time_stamp")
-    return ops.with_city_zone(snaps, tables.cities(spark, root)).rows.select(
+    split = ops.with_city_zone(snaps, tables.cities(spark, root))
+    tables.store_rejects(split.rejects, "city-zone", rejects_dir)
+    return split.rows.select(
         "city", "dt", "hr", "time_stamp", "zone", "utc_offset_s"
     )
 

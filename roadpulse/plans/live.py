@@ -21,14 +21,20 @@ def live_projection(spark: SparkSession, root: str) -> DataFrame:
     return ops.live_projection(tables.messages(spark, root), tables.cities(spark, root))
 
 
-def parse_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Each message decoded, with a reason where it cannot be used."""
-    return ops.parse_snapshots(tables.messages(spark, root).select("topic", "partition", "offset", "value"))
+def parse_snapshots(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
+    """Each message decoded, with a reason where it cannot be used; those messages are stored as rejects."""
+    parsed = ops.parse_snapshots(tables.messages(spark, root).select("topic", "partition", "offset", "value"))
+    tables.store_rejects(parsed.where("reason is not null").select("topic", "partition", "offset", "reason"), "message", rejects_dir)
+    return parsed
 
 
-def live_as_of(spark: SparkSession, root: str, as_of=None, ttl: float = ops.DEFAULT_TTL_S) -> DataFrame:
-    """Unexpired live alerts at ``as_of`` (default: the newest event time)."""
-    return ops.live_as_of(live_projection(spark, root), as_of=as_of, ttl=ttl)
+def live_as_of(spark: SparkSession, root: str, as_of=None, ttl: float = ops.DEFAULT_TTL_S, city: str | None = None) -> DataFrame:
+    """Unexpired live alerts at ``as_of`` (default: the newest event time), of all cities or one."""
+    return _of_city(ops.live_as_of(live_projection(spark, root), as_of=as_of, ttl=ttl), city)
+
+
+def _of_city(rows: DataFrame, city: str | None) -> DataFrame:
+    return rows if city is None else ops.filter_live_city(rows, city)
 
 
 def filter_live_city(spark: SparkSession, root: str, city: str = "los_angeles") -> DataFrame:
@@ -36,14 +42,14 @@ def filter_live_city(spark: SparkSession, root: str, city: str = "los_angeles")
     return ops.filter_live_city(live_as_of(spark, root), city)
 
 
-def live_json(spark: SparkSession, root: str) -> DataFrame:
+def live_json(spark: SparkSession, root: str, city: str | None = None, as_of=None) -> DataFrame:
     """One {"alerts": [...]} document per known city."""
-    return ops.live_json(live_as_of(spark, root), tables.cities(spark, root))
+    return ops.live_json(live_as_of(spark, root, as_of, city=city), _of_city(tables.cities(spark, root), city))
 
 
-def live_geojson(spark: SparkSession, root: str) -> DataFrame:
+def live_geojson(spark: SparkSession, root: str, city: str | None = None, as_of=None) -> DataFrame:
     """One GeoJSON FeatureCollection per known city."""
-    return ops.live_geojson(live_as_of(spark, root), tables.cities(spark, root))
+    return ops.live_geojson(live_as_of(spark, root, as_of, city=city), _of_city(tables.cities(spark, root), city))
 
 
 def geojson_feature(spark: SparkSession, root: str) -> DataFrame:
@@ -51,14 +57,14 @@ def geojson_feature(spark: SparkSession, root: str) -> DataFrame:
     return ops.geojson_features(live_as_of(spark, root))
 
 
-def live_markers(spark: SparkSession, root: str) -> DataFrame:
+def live_markers(spark: SparkSession, root: str, city: str | None = None, as_of=None) -> DataFrame:
     """Live alerts with marker category, title and city centre."""
-    return ops.live_markers(live_as_of(spark, root), tables.cities(spark, root))
+    return ops.live_markers(live_as_of(spark, root, as_of, city=city), _of_city(tables.cities(spark, root), city))
 
 
-def live_impact(spark: SparkSession, root: str) -> DataFrame:
+def live_impact(spark: SparkSession, root: str, city: str | None = None, as_of=None) -> DataFrame:
     """Live alerts with impact scale, title and city centre."""
-    return ops.live_impact(live_as_of(spark, root), tables.cities(spark, root))
+    return ops.live_impact(live_as_of(spark, root, as_of, city=city), _of_city(tables.cities(spark, root), city))
 
 
 def live_type_counts(spark: SparkSession, root: str) -> DataFrame:

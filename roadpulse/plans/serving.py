@@ -125,7 +125,7 @@ def merge_clean(snapshots: DataFrame, cities: DataFrame, path: str) -> DataFrame
     """
     spark = snapshots.sparkSession
     fresh = alert_candidates(snapshots, cities).select(*CLEAN_KEY, "time_stamp", "subtype", "numofthumbsup")
-    touched = fresh.select("city").distinct()
+    touched = snapshots.select("city").join(cities.select("city"), "city", "left_semi").distinct()
     if not path_exists(spark, path):
         write_alerts(clean_alerts(snapshots, cities), path)
         return touched

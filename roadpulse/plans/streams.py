@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.live import DEFAULT_TTL_S, latest_per_key, live_alert_rows, split_messages
-from roadpulse.operators.summaries import number_rows
 from roadpulse.plans import tables
 from roadpulse.session import run_dir
 from roadpulse.sources.city_files import ingest_city_files as ingest_op
-from roadpulse.sources.city_files import snapshot_messages
+from roadpulse.sources.city_files import publish_snapshots as publish_op
 from roadpulse.sources.messages import city_topics, message_stream
 from roadpulse.streaming import archive as arch
 from roadpulse.streaming import live as stream_live
@@ -106,39 +105,36 @@ def archive_hourly(spark: SparkSession, root: str) -> DataFrame:
     return arch.read_archive_json(spark, f"{work}/archive").select("city", "partition", "offset", "dt", "hr", "value")
 
 
-def ingest_city_files(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted city-file lines stamped with their file's city."""
-    return ingest_op(tables.city_lines(spark, root)).rows
+def ingest_city_files(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
+    """Accepted city-file lines stamped with their file's city; the others are stored as rejects."""
+    split = ingest_op(tables.city_lines(spark, root))
+    tables.store_rejects(split.rejects, "city-line", rejects_dir)
+    return split.rows
 
 
 def publish_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Ingested snapshots written as keyless messages, one topic per city."""
-    work = run_dir(spark, "publish")
-    messages = snapshot_messages(ingest_op(tables.city_lines(spark, root)).rows)
-    messages.write.mode("errorifexists").parquet(f"{work}/messages")
-    return spark.read.schema("topic string, value string").parquet(f"{work}/messages")
+    path = f"{run_dir(spark, 'publish')}/messages"
+    publish_op(ingest_op(tables.city_lines(spark, root)).rows, path)
+    return spark.read.schema("topic string, value string").parquet(path)
 
 
-def replay_city_files(spark: SparkSession, root: str) -> DataFrame:
+def replay_city_files(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
     """City files to topics to the hourly archive, in one run.
 
     Lines without a numeric time_stamp are rejected as well, since they
-    cannot be placed by poll hour.  Published messages get partition 0 and
-    offsets in file and line order within each topic.
+    cannot be placed by poll hour; all rejects are stored with a reason.
+    Published messages get partition 0 and unique offsets.
     """
     work = run_dir(spark, "replay")
-    accepted = ingest_op(tables.city_lines(spark, root)).rows
-    polled = accepted.where(F.from_json("value", "time_stamp double")["time_stamp"].isNotNull())
-    ordered = number_rows(
-        polled.select(F.col("city").alias("topic"), "file_name", "line_no", "value"),
-        within=("topic",),
-        block=("file_name",),
-        rest=("line_no",),
-    )
-    messages = ordered.select(
-        "topic",
+    split = ingest_op(tables.city_lines(spark, root))
+    polled = F.from_json("value", "time_stamp double")["time_stamp"].isNotNull()
+    untimed = split.rows.where(~polled).drop("value").withColumn("reason", F.lit("no_time_stamp"))
+    tables.store_rejects(split.rejects.unionByName(untimed), "replay", rejects_dir)
+    messages = split.rows.where(polled).select(
+        F.col("city").alias("topic"),
         F.lit(0).alias("partition"),
-        (F.col("seq") - 1).alias("offset"),
+        F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "value",
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +24,6 @@ def read_snapshots(spark: SparkSession, path: str, cities: Iterable[str] | None
     return df
 
 
-def union_cities(*frames: DataFrame) -> DataFrame:
-    """Concatenate per-city snapshot sets (UNION ALL by column name)."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def archive_overview(snapshots: DataFrame) -> DataFrame:
     """One row per archived snapshot with the length of its alert list."""
     return snapshots.select("city", "dt", "hr", "time_stamp", F.size("alerts").alias("n_alerts")).withColumn(

@@ -58,17 +58,19 @@ def ingest_city_files(lines: DataFrame) -> Split:
     return Split(rows, rejects)
 
 
-def snapshot_messages(ingested: DataFrame) -> DataFrame:
+def snapshot_messages(ingested: DataFrame, whole_topics: bool = False) -> DataFrame:
     """Messages for the broker: topic = city, value = the snapshot text, no key.
 
     When the rows carry file_name and line_no, they are range-partitioned
     and sorted on (topic, file_name, line_no), so every writing task holds
-    a contiguous, ordered slice of a city's lines.
+    a contiguous, ordered slice of a city's lines.  ``whole_topics`` gives
+    each city to one task, for sinks that keep the order of arrival.
     """
     order = [c for c in ("file_name", "line_no") if c in ingested.columns]
     rows = ingested.select(F.col("city").alias("topic"), *order, "value")
     if order:
-        rows = rows.repartitionByRange("topic", *order).sortWithinPartitions("topic", *order)
+        rows = rows.repartition("topic") if whole_topics else rows.repartitionByRange("topic", *order)
+        rows = rows.sortWithinPartitions("topic", *order)
     return rows.select("topic", "value")
 
 
@@ -76,11 +78,11 @@ def publish_snapshots(ingested: DataFrame, sink: str, fmt: str = "parquet", opti
     """Write each snapshot to its city's topic.
 
     ``fmt='kafka'`` sends to a broker (``options`` carry the servers);
-    the message has no key, so the broker spreads nothing by key and each
-    city's topic keeps its own order.  Any other format writes files of
+    the message has no key, and one task sends each city's lines, so that its
+    topic has them in file and line order.  Any other format writes files of
     (topic, value), which replay as a message source.
     """
-    messages = snapshot_messages(ingested)
+    messages = snapshot_messages(ingested, whole_topics=fmt == "kafka")
     writer = messages.write.options(**(options or {}))
     if fmt == "kafka":
         writer.format("kafka").save()

@@ -26,10 +26,6 @@ def create_table(df: DataFrame, path: str, partition_by: str) -> None:
         df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def _staging_path(path: str) -> str:
     """A new folder beside the table for one merge."""
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -105,8 +101,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
         .parquet(path)
     )
     _remove_own(spark, staging)
-
-
-def key_is_unique(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no key occurs twice (a check for tests and loads)."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count() == 0

@@ -22,16 +22,16 @@ CITIES = [
 
 # Golden alerts: (snapshot, city, time_stamp, latitude, longitude, type, subType, thumbs).
 GOLDEN = [
-    (1, "atlanta", 1453728945, "33.764181", "-84.371954", "POLICE", "POLICE_VISIBLE", "1"),
-    (1, "atlanta", 1453728945, "33.75", "-84.39", "ACCIDENT", "", "0"),
-    (2, "atlanta", 1453729065, "33.764181", "-84.371954", "POLICE", "POLICE_VISIBLE", "3"),
-    (2, "atlanta", 1453729065, "33.764181", "-84.371955", "POLICE", "", "0"),
+    (1, "atlanta", 1453728825, "33.741208", "-84.402613", "POLICE", "POLICE_VISIBLE", "1"),
+    (1, "atlanta", 1453728825, "33.75", "-84.39", "ACCIDENT", "", "0"),
+    (2, "atlanta", 1453729065, "33.741208", "-84.402613", "POLICE", "POLICE_VISIBLE", "3"),
+    (2, "atlanta", 1453729065, "33.741208", "-84.402614", "POLICE", "", "0"),
     (2, "atlanta", 1453729065, "33.75", "-84.39", "JAM", "JAM_HEAVY_TRAFFIC", "2"),
     (3, "atlanta", 1453784399, "33.76", "-84.40", "ACCIDENT", "ACCIDENT_MAJOR", "5"),
     (4, "atlanta", 1453784400, "33.75", "-84.39", "ACCIDENT", "ACCIDENT_MAJOR", "4"),
     (4, "atlanta", 1453784400, "33.77", "-84.38", "HAZARD", "HAZARD_CONSTRUCTION", "0"),
-    (5, "seattle", 1453728945, "47.60", "-122.33", "ACCIDENT", "", "0"),
-    (6, "denver", 1453728945, "39.74", "-104.99", "ACCIDENT", "", "1"),
+    (5, "seattle", 1453728825, "47.60", "-122.33", "ACCIDENT", "", "0"),
+    (6, "denver", 1453728825, "39.74", "-104.99", "ACCIDENT", "", "1"),
 ]
 
 

@@ -21,10 +21,10 @@ def test_clean_alerts_keeps_first_report_in_standard_local_time(golden):
     snaps, cities = golden
     rows = {(r.city, r.lat, r.lng, r.type): r for r in ops.clean_alerts(snaps, cities).collect()}
     assert len(rows) == 8
-    first = rows[("atlanta", 33.764181, -84.371954, "POLICE")]
+    first = rows[("atlanta", 33.741208, -84.402613, "POLICE")]
     assert (first.time_stamp, first.datetime, first.weekday, first.numofthumbsup) == (
-        1453710945,
-        "2016-01-25 08:35",
+        1453710825,
+        "2016-01-25 08:33",
         "Monday",
         1,
     )
@@ -72,8 +72,8 @@ def test_hotspot_points_merge_at_32_bit_precision(golden):
     merged = [p for p in points if p.type == "POLICE"]
     assert len(merged) == 1
     assert (float(merged[0].lat), float(merged[0].lng), merged[0].subtype) == (
-        pytest.approx(33.76417922973633, abs=1e-12),
-        pytest.approx(-84.37195587158203, abs=1e-12),
+        pytest.approx(33.741207122802734, abs=1e-12),
+        pytest.approx(-84.4026107788086, abs=1e-12),
         "",
     )
 
