@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.storage import stored
@@ -27,15 +27,17 @@ BATCH_TOKENS = 400_000
 
 @dataclass
 class Model:
-    """What every task needs: word numbers and a few figures for each.
+    """Counts and weights of all words and pairs.
 
-    ``pairs`` is the stored table of pair counts.  Words beyond the most
-    frequent 65,534 share one symbol in pairs, and are told apart by their
-    own counts in ``words``.
+    The most frequent 65,534 words have numbers that every task knows, with a
+    few figures for each.  ``pairs`` is the stored table of the counts of
+    their pairs.  All other words, and all pairs that have one, are in the
+    stored table ``terms``, whose size nothing limits: what each adds to
+    the scores of a text that has it.
     """
 
-    words: DataFrame
-    pairs: DataFrame
+    pairs: DataFrame | None
+    terms: DataFrame | None
     vocabulary: list[bytes]
     counts: np.ndarray
     tokens: int
@@ -46,7 +48,7 @@ class Model:
     backoff: np.ndarray | None = None
 
     def lower(self) -> np.ndarray:
-        """Each symbol's probability without context: counts plus one, with one place for all unseen words."""
+        """Each symbol's probability without context: counts plus one, with the last place for all words without a number."""
         share = np.zeros(SYMBOLS)
         share[: len(self.vocabulary)] = (self.counts[: len(self.vocabulary)] + 1) / (self.tokens + self.distinct + 1)
         share[OTHER] = 1 - share.sum()
@@ -64,7 +66,7 @@ def _bucket(before: np.ndarray, word: np.ndarray, counts: np.ndarray, tokens: in
 
 
 def _symbol_batches(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
-    """Pairs of symbols of some documents: first, second, the document's place, and the documents' keys."""
+    """Pairs of numbered words of some documents: first, second, the document's place, and the documents' keys."""
     keys, symbols = [], []
     for batch in batches:
         for key, text in zip(batch["key"].to_pylist(), batch["text"]):
@@ -81,11 +83,21 @@ def _symbol_batches(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]
 
 
 def _pairs(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (
-        np.concatenate([x[:-1] for x in symbols]),
-        np.concatenate([x[1:] for x in symbols]),
-        np.repeat(np.arange(len(symbols)), [len(x) - 1 for x in symbols]),
-    )
+    before, word = np.concatenate([x[:-1] for x in symbols]), np.concatenate([x[1:] for x in symbols])
+    numbered = (before != OTHER) & (word != OTHER)
+    return before[numbered], word[numbered], np.repeat(np.arange(len(symbols)), [len(x) - 1 for x in symbols])[numbered]
+
+
+def _rare_terms(text: str | None, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
+    """A text's symbols with both ends, places of pairs that have a word without a number, such words, and such pairs.
+
+    A pair is written with a space between its words, which no word holds.
+    """
+    words = [END, *_words(text), END]
+    symbols = np.fromiter(map(numbers.get, words, repeat(OTHER)), dtype=np.int64, count=len(words))
+    rare = symbols == OTHER
+    places = np.flatnonzero(rare[:-1] | rare[1:])
+    return symbols, places, [words[i] for i in np.flatnonzero(rare).tolist()], [words[i] + b" " + words[i + 1] for i in places.tolist()]
 
 
 def _packed(values: np.ndarray) -> dict:
@@ -98,6 +110,8 @@ def _unpacked(packed: dict) -> np.ndarray:
 
 
 PACKED = "struct<n: int, control: binary, data: binary>"
+SUMS = "struct<n_tokens: long, n_known: long, base: double, score: double>"
+SUMS_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 PACKED_ARROW = pa.struct([("n", pa.int32()), ("control", pa.binary()), ("data", pa.binary())])
 
 
@@ -114,7 +128,8 @@ def learn(docs: DataFrame, text_col: str = "text") -> Model:
 
     Null texts count as empty.  Counts are added up in each task before they
     are shuffled.  The driver receives the frequent words and a few figures
-    for each, which the number of symbols bounds.
+    for each, which the number of symbols bounds; rarer words and their pairs
+    stay in tables.
     """
     spark = docs.sparkSession
     texts = docs.select(F.lit(0).cast("long").alias("key"), F.col(text_col).alias("text"))
@@ -136,8 +151,7 @@ def learn(docs: DataFrame, text_col: str = "text") -> Model:
     ends = words.where(F.col("word") == F.lit(END)).first()
     counts = np.zeros(SYMBOLS, dtype=np.int64)
     counts[: len(frequent) + 1] = [ends["n"] if ends else 0, *(row["n"] for row in frequent)]
-    counts[OTHER] = tokens - counts.sum()
-    model = Model(words, words, [END, *(bytes(row["word"]) for row in frequent)], counts, tokens, distinct, 1 + tokens // BUCKET_TOKENS)
+    model = Model(None, None, [END, *(bytes(row["word"]) for row in frequent)], counts, tokens, distinct, 1 + tokens // BUCKET_TOKENS)
     lower = model.lower()
     buckets, shared = model.buckets, spark.sparkContext.broadcast(model.vocabulary)
 
@@ -167,21 +181,105 @@ def learn(docs: DataFrame, text_col: str = "text") -> Model:
     for row in model.pairs.select("figures").toLocalIterator():
         own = np.frombuffer(row["figures"], "<f8").reshape(LARGEST_DISCOUNTED + 3, -1)
         figures[:, own[0].astype(np.int64)] += own[1:]
-    _weigh(model, figures)
+
+    rare = _rare_pairs(texts, model, shared)
+    times = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, LARGEST_DISCOUNTED + 2)]
+    numbers, others = {word: i for i, word in enumerate(model.vocabulary)}, np.zeros(LARGEST_DISCOUNTED + 1)
+    for before, *own in rare.groupBy(F.when(F.col("numbered"), F.col("before")).alias("before")).agg(*times, F.sum("lower")).toLocalIterator():
+        if before is None:
+            others += own[:-1]
+        else:
+            figures[:, numbers[bytes(before)]] += own
+    _weigh(model, figures, others)
+    model.terms = _terms(words, rare, model)
     return model
 
 
-def _weigh(model: Model, figures: np.ndarray) -> None:
+def _rare_pairs(texts: DataFrame, model: Model, shared: Broadcast) -> DataFrame:
+    """Counts of all pairs that have a word without a number.
+
+    ``numbered`` tells whether the first word has one, and ``lower`` is the
+    second word's probability without context.  Rows are dealt out by the
+    second word, and by the first too if the second is frequent.
+    """
+    counts = model.counts
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {word: i for i, word in enumerate(shared.value)}
+        found: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            before, word = zip(*(pair.split(b" ") for pair in found)) if found else ((), ())
+            of_word = [int(counts[numbers[x]]) if x in numbers else None for x in word]
+            columns = [(before, pa.binary()), (word, pa.binary()), (list(found.values()), pa.int64()), ([x in numbers for x in before], pa.bool_()), (of_word, pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], ["before", "word", "n", "numbered", "of_word"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(_rare_terms(text.as_py(), numbers)[3])
+                if len(found) > 100_000:
+                    yield rows()
+                    found.clear()
+        yield rows()
+
+    parts = texts.mapInArrow(count_pairs, "before binary, word binary, n long, numbered boolean, of_word long")
+    dealt = parts.withColumn("salt", F.when(F.col("of_word").isNotNull(), F.xxhash64("before"))).repartition("word", "salt")
+    pairs = dealt.groupBy("word", "salt", "before").agg(F.sum("n").alias("n"), F.first("numbered").alias("numbered"), F.first("of_word").alias("of_word"))
+    # Every occurrence of a word stands in one pair as its second word.
+    of_word = F.coalesce("of_word", F.sum("n").over(Window.partitionBy("word", "salt")))
+    return stored(pairs.select("before", "word", "n", "numbered", ((of_word + 1) / F.lit(float(model.tokens + model.distinct + 1))).alias("lower")), "rare-pairs")
+
+
+def _terms(words: DataFrame, rare: DataFrame, model: Model) -> DataFrame:
+    """What words without a number, and pairs that have one, add to a text's scores.
+
+    A text's score starts as if no such pair had been seen: each first word's
+    backoff weight times the second word's probability.  A seen pair's row
+    holds the step from there to its discounted relative count.
+    """
+    unseen = 1 / float(model.tokens + model.distinct + 1)
+    size = len(model.vocabulary)
+    weights = pa.table({"before": pa.array(model.vocabulary, pa.binary()), "own_given": model.given[:size], "own_backoff": model.backoff[:size]})
+    kept = F.col("n") * F.element_at(F.array(*map(F.lit, model.discounts.tolist())), F.least("n", F.lit(len(model.discounts))).cast("int"))
+    # A frequent first word's weights are known, so its pairs need not meet in one task.
+    own = Window.partitionBy("before", "salt")
+    sums = rare.withColumn("salt", F.when(F.col("numbered"), F.xxhash64("word"))).withColumn("kept", kept).select(
+        "before", "word", "numbered", "lower", "kept",
+        F.sum("n").over(own).alias("count"),
+        F.sum("kept").over(own).alias("all_kept"),
+        F.sum("lower").over(own).alias("seen"),
+        (F.min("word").over(own) == F.col("word")).alias("leads"),
+    )
+    given = F.when(F.col("all_kept") < F.col("count"), F.col("count")).otherwise(F.col("count") + 1)
+    backoff = (1 - F.col("all_kept") / given) / F.greatest(1 - F.col("seen"), F.lit(unseen))
+    weighed = sums.join(F.broadcast(words.sparkSession.createDataFrame(weights)), "before", "left").select(
+        "before", "word", "kept", "lower",
+        (F.col("leads") & ~F.col("numbered")).alias("leads"),
+        F.coalesce("own_given", given).alias("given"),
+        F.log10(F.coalesce("own_backoff", backoff)).alias("backoff"),
+    )
+    step = F.log10(F.col("kept") / F.col("given")) - F.col("backoff") - F.log10("lower")
+    pairs = stored(weighed.select("before", "word", step.alias("score"), F.when(F.col("leads"), F.col("backoff")).alias("backoff")), "pair-steps")
+    none = F.lit(0.0)
+    return (
+        words.select("word", F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("score"), F.lit(1).alias("known"))
+        .unionByName(pairs.where("backoff is not null").select(F.col("before").alias("word"), none.alias("base"), F.col("backoff").alias("score"), F.lit(0).alias("known")))
+        .unionByName(pairs.select(F.concat("before", F.lit(b" "), "word").alias("word"), none.alias("base"), "score", F.lit(0).alias("known")))
+    )
+
+
+def _weigh(model: Model, figures: np.ndarray, others: np.ndarray) -> None:
     """Good-Turing discounts, and for each first word the weight of what it leaves to unseen pairs.
 
     ``figures`` has for each first word the number of its pairs seen once,
     twice and so on, and the probability without context of all words seen
-    after it.  Where the corpus is too small for a Good-Turing ratio between
+    after it; ``others`` has the numbers of pairs whose first word has no
+    number.  Where the corpus is too small for a Good-Turing ratio between
     0 and 1, half an occurrence is taken off.  A first word whose pairs are
     all too frequent to be discounted gives up one occurrence.
     """
     k = LARGEST_DISCOUNTED
-    seen = figures[: k + 1].sum(axis=1)
+    seen = figures[: k + 1].sum(axis=1) + others
     times = np.arange(1, k + 1)
     with np.errstate(all="ignore"):
         common = (k + 1) * seen[k] / seen[0]
@@ -204,9 +302,9 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
     A pair's probability is its discounted relative count; an unseen pair
     falls back to its second word's probability, times the first word's
-    backoff weight.  Pairs go to the bucket of the stored table that has
+    backoff weight.  Pairs of numbered words go to the bucket of the stored table that has
     their counts, packed by the thousand, and come back as one sum for each
-    text and bucket.
+    text and bucket.  Other words and pairs are joined with the stored terms.
 
     Returns one row per input row: the id column, ``n_tokens`` (words and the
     end), ``n_known`` (tokens that the model has seen), ``base_score`` (every
@@ -216,41 +314,48 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
     counts, tokens, buckets, discounts = model.counts, model.tokens, model.buckets, model.discounts
     lower, given, backoff = np.log10(np.maximum(model.lower(), 1e-300)), np.log10(model.given), np.log10(np.maximum(model.backoff, 1e-300))
-    total = float(model.tokens + model.distinct + 1)
+    lower[OTHER], backoff[OTHER] = -np.log10(float(model.tokens + model.distinct + 1)), 0.0  # as for a word never seen
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
 
     def single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's frequent words, and a row for each of its other words."""
+        """A row with each text's own sums, and rows for its words without a number and their pairs."""
         numbers = {word: i for i, word in enumerate(shared.value)}
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(terms, pa.binary()), pa.array(times, pa.int64()), pa.array(sums, SUMS_ARROW)], ["key", "term", "n", "own"])
+
+        keys, terms, times, sums = [], [], [], []
         for batch in batches:
-            rows: list[tuple] = []
             for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                words = _words(text.as_py())
-                symbols = np.fromiter(map(numbers.get, words, repeat(OTHER)), dtype=np.int64, count=len(words))
-                other = np.flatnonzero(symbols == OTHER).tolist()
-                base = lower[symbols].sum() - len(other) * lower[OTHER] + lower[0]
-                known = len(words) - len(other) + int(counts[0] > 0)
-                # A text's own row gets a word that no text has, so that these rows spread over the join.
-                rows.append((key, END + key.to_bytes(8, "little", signed=True), 0, 1, len(words) + 1, known, base))
-                rows += [(key, word, n, 0, 0, 0, 0.0) for word, n in Counter(map(words.__getitem__, other)).items()]
-                if len(rows) > 30_000:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names)
-
-    names = ["key", "word", "n", "texts", "n_tokens", "n_known", "base"]
-    single = texts.mapInArrow(single_words, "key long, word binary, n long, texts long, n_tokens long, n_known long, base double")
-    seen = model.words.select("word", F.col("n").alias("count"))
-    count: Column = F.coalesce("count", F.lit(0))
-    other_base = F.col("n") * F.log10((count + 1) / F.lit(total))
-    sums = single.join(seen.hint("merge"), "word", "left").groupBy("key").agg(
-        F.sum("texts").alias("texts"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + other_base).alias("base_score"),
-        F.sum(other_base - F.col("n") * F.lit(float(lower[OTHER]))).alias("score"),
+                symbols, places, words, pairs = _rare_terms(text.as_py(), numbers)
+                own = symbols[1:]
+                score = float((backoff[symbols[places]] + lower[symbols[places + 1]]).sum())
+                found = Counter(words)
+                found.update(pairs)
+                # A text's own row gets a term that no text has, so that these rows spread over the join.
+                terms += [b" " + key.to_bytes(8, "little", signed=True), *found]
+                times += [0, *found.values()]
+                keys += [key] * (1 + len(found))
+                sums += [{"n_tokens": len(own), "n_known": np.count_nonzero(counts[own]), "base": float(lower[own].sum()), "score": score}, *repeat(None, len(found))]
+                if len(keys) > 30_000:
+                    yield rows()
+                    keys, terms, times, sums = [], [], [], []
+        if keys:
+            yield rows()
+
+    single = texts.mapInArrow(single_words, f"key long, term binary, n long, own {SUMS}")
+    seen = model.terms.withColumnRenamed("word", "term")
+
+    def total(own: str, looked_up: str) -> Column:
+        return F.sum(F.coalesce(f"own.{own}", F.lit(0)) + F.coalesce(F.col("n") * F.col(looked_up), F.lit(0)))
+
+    sums = single.join(seen.hint("merge"), "term", "left").groupBy("key").agg(
+        F.count("own").alias("texts"),
+        F.sum("own.n_tokens").alias("n_tokens"),
+        total("n_known", "known").alias("n_known"),
+        total("base", "base").alias("base_score"),
+        total("score", "score").alias("score"),
     )
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,10 +387,10 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     table = model.pairs.select("bucket", "codes", "times")
     paired = sent.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(look_up, "key long, score double")
     paired = paired.groupBy("key").agg(F.sum("score").alias("pair_score"))
-    scores = stored(sums.join(paired, "key"), "scores").select(
+    scores = stored(sums.join(paired, "key", "left"), "scores").select(
         "key",
         *((F.col(name) / F.col("texts")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
         (F.col("base_score") / F.col("texts")).alias("base_score"),
-        ((F.col("score") + F.col("pair_score")) / F.col("texts")).alias("score"),
+        ((F.col("score") + F.coalesce("pair_score", F.lit(0.0))) / F.col("texts")).alias("score"),
     )
     return docs.select(id_col, key.alias("key")).join(scores, "key").drop("key")

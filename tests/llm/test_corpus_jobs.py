@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -151,6 +152,42 @@ def test_word_pair_probabilities_add_up(spark):
     assert katz.score(table, model).where("score < 0").count() == 6
 
 
+def test_rare_words_keep_their_own_pairs(spark):
+    """More words than have numbers, against counts in dictionaries."""
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{x}" for x in rng.permutation(np.r_[np.arange(i, 80_000, 40), rng.integers(0, 80_000, 1500), rng.integers(0, 30, 1500)])) for i in range(40)]
+    texts = [*texts, *texts[:9], "w3 w79999 unseen w79998", "unseen", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = [["\n", *(t or "").split(), "\n"] for t in texts[:49]]
+    words = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    total = sum(words.values()) + len(words) + 1
+    model = katz.learn(table.where("doc_id < 49"))
+    lost, seen = Counter(), Counter()
+    times = Counter(pairs.values())
+    common = 6 * times[6] / times[1]
+    ratios = [((r + 1) * times[r + 1] / (r * times[r]) - common) / (1 - common) if times[r] else 0 for r in range(1, 6)]
+    discounts = [d if 0 < d < 1 else (r - 0.5) / r for r, d in enumerate(ratios, 1)] + [1.0]
+    assert model.discounts == pytest.approx(discounts)
+    for (v, w), n in pairs.items():
+        lost[v] += n * (1 - discounts[min(n, 6) - 1])
+        seen[v] += (words[w] + 1) / total
+
+    def probability(v, w):
+        given = words[v] + (lost[v] <= 0)
+        if n := pairs[v, w]:
+            return n * discounts[min(n, 6) - 1] / given
+        return (1 - (words[v] - lost[v]) / given if words[v] else 1) / (1 - seen[v]) * (words[w] + 1) / total
+
+    found = {r["doc_id"]: r for r in katz.score(table, model).collect()}
+    assert len(words) > katz.SYMBOLS and len(found) == len(texts)
+    for i, text in enumerate(texts):
+        own = ["\n", *(text or "").split(), "\n"]
+        assert found[i]["score"] == pytest.approx(sum(np.log10(probability(*p)) for p in zip(own, own[1:])))
+        assert found[i]["base_score"] == pytest.approx(sum(np.log10((words[w] + 1) / total) for w in own[1:]))
+        assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own) - 1, sum(w in words for w in own[1:]))
+
+
 def test_page_text_layout():
     html = "<title>t</title><p>one<p>two<br>three<ul><li>a<li>b</ul><table><tr><th>Name<th>Size<tr><td>abcdef<td>1</table><i hidden>no</i>"
     assert page_text(html) == "one\n\ntwo\nthree\n\n- a\n- b\n\nName    Size\nabcdef  1"
