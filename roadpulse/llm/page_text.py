@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video select datalist textarea title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html"
     " legend li main menu nav ol p pre section summary table ul caption".split()
@@ -59,6 +60,8 @@ class TreeBuilder(HTMLParser):
                 return self._close(tags, limits)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
@@ -80,6 +83,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

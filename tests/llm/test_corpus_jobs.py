@@ -192,3 +192,8 @@ def test_page_text_layout():
     html = "<title>t</title><p>one<p>two<br>three<ul><li>a<li>b</ul><table><tr><th>Name<th>Size<tr><td>abcdef<td>1</table><i hidden>no</i>"
     assert page_text(html) == "one\n\ntwo\nthree\n\n- a\n- b\n\nName    Size\nabcdef  1"
     assert page_text(None) == page_text("<script>x</script>") == ""
+
+
+def test_page_text_without_head_end_and_body_tags():
+    assert page_text("<html><head>\n<title>t</title><meta charset=utf-8><p>text<p>more") == "text\n\nmore"
+    assert page_text("<head><style>x</style> text <b>more</b>") == "text more"
