@@ -5,21 +5,25 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import groupby, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video select datalist textarea title".split())
+HIDDEN = frozenset("head script style template noscript iframe object canvas audio video datalist title".split())
+# Parts of drawings and formulas that aren't shown themselves.
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata pattern symbol".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html"
-    " legend li main menu nav ol p pre section summary table ul caption".split()
+    " legend li main menu nav ol optgroup option p pre section select summary table textarea ul caption".split()
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
+APART = frozenset("mtd mtr text".split())  # parts of formulas and drawings that are placed apart from each other
 # Elements that a start tag closes by implication, and the ancestors that stop the search for them.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -32,6 +36,8 @@ CLOSES = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 
@@ -46,6 +52,8 @@ class Node:
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page, adding end tags that HTML lets authors leave out."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
@@ -59,6 +67,10 @@ class TreeBuilder(HTMLParser):
                 del self.open[at:]
                 return self._close(tags, limits)
 
+    def _drawing(self) -> bool:
+        """Whether a drawing or formula is open."""
+        return any(node.tag in ("svg", "math") for node in self.open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
@@ -67,12 +79,17 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
         node = Node(tag, dict(attrs))
+        if tag in UNDRAWN and self._drawing():
+            node.attributes["hidden"] = None
         self.open[-1].children.append(node)
         if tag not in EMPTY:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that end with their start tag.
+        if tag not in EMPTY and self._drawing():
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -85,7 +102,13 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
-        self.open[-1].children.append(data)
+        self.open[-1].children.append(unescape(data) if self.open[-1].tag == "textarea" else data)
+
+    def close(self) -> None:
+        if self.cdata_elem == "textarea":  # without an end tag it has the rest of the page
+            rest, self.rawdata = self.rawdata, ""
+            self.handle_data(rest)
+        super().close()
 
 
 class Lines:
@@ -120,40 +143,67 @@ def hidden(node: Node) -> bool:
     return node.tag in HIDDEN or "hidden" in own or bool(own.get("style") and INVISIBLE.search(own["style"])) or (node.tag == "input" and own.get("type") == "hidden")
 
 
+def _marked(mark: str, lines: list[str]) -> list[str]:
+    """Lines with a mark before the first, the others indented below it."""
+    return [(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)]
+
+
 def _list_lines(node: Node) -> list[str]:
-    """List items with a bullet or number, later lines indented below the first."""
+    """List items with a bullet or number, and indented without one what stands between them."""
     start = node.attributes.get("start") or "1"
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
     lines = []
-    for item in node.children:
-        if isinstance(item, str) or hidden(item):
+    for is_item, run in groupby(node.children, lambda child: isinstance(child, Node) and child.tag == "li"):
+        if not is_item:
+            lines += _marked("  ", render(list(run)))
             continue
-        mark = f"{number}. " if node.tag == "ol" else "- "
-        number += 1
-        own = render(item.children)
-        lines += [(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(own)]
+        for item in run:
+            if not hidden(item):
+                lines += _marked(f"{number}. " if node.tag == "ol" else "- ", render(item.children))
+                number += 1
     return lines
 
 
-def _table_rows(node: Node) -> Iterator[Node]:
+def _sort_table(node: Node, rows: list[list[Node]], beside: list[Node | str], row: list[Node] | None = None) -> None:
+    """Sort what is in a table into rows of cells and what stands beside them.
+
+    Cells without a row share one.  Rows and cells are also found inside
+    elements that don't belong into a table, such as forms.
+    """
     for child in node.children:
-        if not isinstance(child, str) and not hidden(child):
-            if child.tag == "tr":
-                yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _table_rows(child)
+        if isinstance(child, str) or child.tag == "table":
+            beside.append(child)
+        elif hidden(child):
+            continue
+        elif child.tag in ("td", "th"):
+            if row is None:
+                row = []
+                rows.append(row)
+            row.append(child)
+        elif child.tag == "tr":
+            row = None
+            rows.append([])
+            _sort_table(child, rows, beside, rows[-1])
+        elif child.tag in ("thead", "tbody", "tfoot"):
+            row = None
+            _sort_table(child, rows, beside)
+        else:
+            rest = Node(child.tag, child.attributes)
+            _sort_table(child, rows, rest.children, row)
+            beside.append(rest)
 
 
 def _table_lines(node: Node) -> list[str]:
-    """Cells in aligned columns; a cell that spans columns leaves the others empty."""
-    lines = [line for child in node.children if isinstance(child, Node) and child.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup") for line in render([child])]
-    rows = []
-    for row in _table_rows(node):
+    """Cells in aligned columns, below what else the table has; a cell that spans columns leaves the others empty."""
+    found: list[list[Node]] = []
+    beside: list[Node | str] = []
+    _sort_table(node, found, beside)
+    lines, rows = render(beside), []
+    for row in found:
         cells: list[list[str]] = []
-        for cell in row.children:
-            if isinstance(cell, Node) and not hidden(cell):
-                span = cell.attributes.get("colspan") or "1"
-                cells += [render(cell.children)] + [[]] * (min(int(span), 1000) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
+        for cell in row:
+            span = cell.attributes.get("colspan") or "1"
+            cells += [render(cell.children)] + [[]] * (min(int(span), 1000) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
         rows.append(cells)
     widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*rows, fillvalue=[])]
     for cells in rows:
@@ -181,6 +231,19 @@ def render(children: list[Node | str]) -> list[str]:
             out.end()
         elif child.tag == "img":
             out.text(child.attributes.get("alt") or "")
+        elif child.tag == "textarea":
+            out.end()
+            lines = "".join(plain_text(child)).expandtabs().strip("\n").split("\n")
+            if any(lines):
+                out.put(lines)
+        elif child.tag == "li":
+            out.end()
+            if lines := _marked("- ", render(child.children)):
+                out.put(lines)
+        elif child.tag == "option" and child.attributes.get("label"):
+            out.end()
+            out.text(child.attributes["label"])
+            out.end()
         elif child.tag in ("ul", "ol", "menu", "table", "pre"):
             out.end(1)
             if child.tag == "pre":
@@ -194,8 +257,11 @@ def render(children: list[Node | str]) -> list[str]:
             gap = (1 if child.tag in SPACED else 0) if child.tag in BLOCKS else None
             if gap is not None:
                 out.end(gap)
+            if child.tag == "optgroup":
+                out.text(child.attributes.get("label") or "")
+                out.end()
             ends.append(gap)
-            waiting.append(iter(child.children))
+            waiting.append(iter([" ", *child.children, " "] if child.tag in APART else child.children))
     out.end()
     return out.lines
 

@@ -194,6 +194,22 @@ def test_page_text_layout():
     assert page_text(None) == page_text("<script>x</script>") == ""
 
 
+def test_page_text_keeps_what_stands_beside_rows_and_items():
+    assert page_text("<table><tbody><form><tr><td>a<td>b</form></table>") == "a  b"
+    assert page_text("<table><tbody><td>a<td>b<tr><td>c</table>") == "a  b\nc"
+    assert page_text("<table>one<tr>two <i>three</i><form><td>a</td></form></tr><div>four<tr><td>b</div></table>") == "onetwo three\nfour\na\nb"
+    assert page_text("<ul>see <b>this</b> first<li>a<li>b</ul>") == "  see this first\n- a\n- b"
+    assert page_text("<ol>x<li>a</li>y<li>b</ol>") == "  x\n1. a\n  y\n2. b"
+
+
+def test_page_text_of_fields_formulas_and_drawings():
+    assert page_text("a<textarea>\n1 &lt; <b>2</b>\n  c</textarea>d") == "a\n1 < <b>2</b>\n  c\nd"
+    assert page_text("<textarea>rest <p>of it") == "rest <p>of it"
+    assert page_text("<select><option>a<option label=b>x<optgroup label=more><option>c</select>d") == "a\nb\nmore\nc\nd"
+    assert page_text("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>") == "so x=1"
+    assert page_text("<svg><title>no</title><defs/><path d='M0'/><text>a</text><text>b</text></svg>c<desc>d</desc>") == "a b cd"
+
+
 def test_page_text_without_head_end_and_body_tags():
     assert page_text("<html><head>\n<title>t</title><meta charset=utf-8><p>text<p>more") == "text\n\nmore"
     assert page_text("<head><style>x</style> text <b>more</b>") == "text more"
