@@ -46,11 +46,22 @@ def write_snapshot(digests: DataFrame, path: str) -> int:
     return buckets
 
 
+def _dealt(incoming: DataFrame, buckets: int) -> tuple[DataFrame, int]:
+    """Incoming digests with their bucket and a salt, and the number of salts.
+
+    The snapshot's size sets the buckets; the salts keep groups of a bucket
+    and a salt at ``DIGESTS_PER_FILTER`` digests on average for any batch.
+    """
+    salts = 1 + incoming.count() // (buckets * DIGESTS_PER_FILTER)
+    salt = F.pmod(F.conv(F.substring("digest", 25, 8), 16, 10).cast("long"), F.lit(salts)).cast("int")
+    return incoming.select(_bucket("digest", buckets).alias("bucket"), salt.alias("salt"), "digest"), salts
+
+
 def known_digests(spark: SparkSession, incoming: DataFrame, path: str, buckets: int) -> DataFrame:
     """Those of the distinct incoming digests that a snapshot holds.
 
-    Each bucket's filter screens the digests of its bucket; only those that
-    pass, all the known ones and about 1 in 256 others, meet the snapshot's
+    Each bucket's filter screens the digests of its bucket, with a copy for
+    each salt if the batch is large; only those that pass, all the known ones and about 1 in 256 others, meet the snapshot's
     exact buckets.
     """
 
@@ -60,9 +71,9 @@ def known_digests(spark: SparkSession, incoming: DataFrame, path: str, buckets:
         own = filters.iloc[0]
         return rows[fuse_filter.may_contain(_keys(rows["digest"]), own.seed, own.segment, own.segments, own.slots)]
 
-    bucketed = incoming.select(_bucket("digest", buckets).alias("bucket"), "digest")
-    filters = spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters")
-    passed = bucketed.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(screen, "bucket int, digest string")
+    dealt, salts = _dealt(incoming, buckets)
+    filters = spark.read.schema(FILTER_SCHEMA).parquet(f"{path}/filters").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    passed = dealt.groupBy("bucket", "salt").cogroup(filters.groupBy("bucket", "salt")).applyInPandas(screen, "bucket int, salt int, digest string")
     exact = spark.read.parquet(f"{path}/digests").select("bucket", "digest")
     return passed.join(exact, ["bucket", "digest"], "left_semi").select("digest")
 

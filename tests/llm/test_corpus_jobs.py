@@ -75,6 +75,16 @@ def test_exact_duplicates_over_snapshot_and_batch(docs):
     assert exact_dedup.duplicate_groups(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_large_batch_meets_a_small_snapshot_in_small_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_FILTER", 100)
+    digests = spark.range(3000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("digest"), F.lit(1).alias("n"))
+    buckets = exact_dedup.write_snapshot(digests.where("id < 50").select("digest", "n"), f"{tmp_path}/snapshot")
+    dealt, _ = exact_dedup._dealt(digests.select("digest"), buckets)
+    assert buckets == 1 and dealt.groupBy("bucket", "salt").count().agg(F.max("count")).first()[0] < 200
+    known = exact_dedup.known_digests(spark, digests.select("digest"), f"{tmp_path}/snapshot", buckets)
+    assert {r["digest"] for r in known.collect()} == {r["digest"] for r in digests.where("id < 50").collect()}
+
+
 def test_near_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = [int(x) for x in rng.integers(0, 2**62, 40)]
