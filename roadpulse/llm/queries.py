@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import ball_tree, byte_bpe, exact_dedup, katz, language, mixing, page_text, simhash, token_files, warc
+from roadpulse.llm import ball_tree, byte_bpe, exact_dedup, katz, language, mixing, page_text, phrases, resampling, sentence_pieces, simhash, token_files, warc
+from roadpulse.llm.storage import small_batches, stored
 from roadpulse.session import read_table
 
 HELD_OUT_ONE_IN = 5
@@ -130,3 +131,28 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     model = katz.learn(docs.where(~held_out))
     scores = katz.score(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and checksums of every document's SentencePiece ids and of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, root, "documents")
+    ids = docs.select("doc_id", sentence_pieces.encode(spark, "text", model).alias("ids"))
+    digests = ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode(spark, "ids", model), 256).alias("decoded_sha256"),
+    )
+    with small_batches(spark):
+        return stored(digests, "piece-tokens")
+
+
+def target_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), percent=10, longest=1, seed=2024)
