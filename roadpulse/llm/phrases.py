@@ -5,15 +5,17 @@ with its piece of text.  Only these longest windows are counted, shorter ones
 padded with nulls, and a ROLLUP over the windows' columns sums them up to the
 counts of all shorter phrases.
 
-A first pass keeps the windows few.  It counts words and word pairs in a
-table of fixed size, several sharing an entry, so that an entry below the
-minimum rules out all that share it.  Windows end before such a pair, which no
-frequent phrase can hold.  The table saves work and never changes a result.
+Two passes before it keep the windows few.  They count words and pairs, then
+runs of three words, in tables of fixed size, several sharing an entry, so
+that an entry below the minimum rules out all that share it.  Windows end
+before such a run, which no frequent phrase can hold.  The tables save work
+and never change a result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -29,9 +31,9 @@ PIECE_END = b"\xff"  # a byte that no UTF-8 text has
 TEXT_BYTES = bytes(
     x + 32 if 65 <= x <= 90 else 32 if x == 9 else 255 if x in b".,;:!?" or 10 <= x <= 13 else x for x in range(256)
 )
-TOGETHER = 8 << 20  # bytes of text that a task counts at once
-CACHED_WORDS = 500_000
-TABLE_BITS = 27  # 16 MB, which reach the driver and every executor
+TOGETHER = 2 << 20  # bytes of text that a task counts at once
+CACHED_WORDS = 200_000
+TABLE_BITS = 27  # 16 MB for each of two tables, which reach the driver and every executor
 BLOCK_BITS = 1 << 15  # bits that Spark puts into one bitmap
 
 
@@ -56,7 +58,7 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarra
             words.__init__()
         # Of white space only spaces are left, so that split() keeps all other characters of a word.
         found = PIECE_END.join(held.pop(lang)).replace(PIECE_END, b" \xff ").split()
-        return lang, np.fromiter(map(words.__getitem__, [*found, PIECE_END]), dtype=np.int64, count=len(found) + 1), words
+        return lang, np.fromiter(map(words.__getitem__, [*found, PIECE_END]), dtype=np.int32, count=len(found) + 1), words
 
     sizes: dict[str, int] = {}
     for batch in batches:
@@ -71,22 +73,40 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarra
         yield numbers(lang)
 
 
-def entries(lang: str, found: np.ndarray, words: Words, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Entries in the table of ``2**bits`` of each word, and of each word with the one after it."""
-    checks = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))[found]
-    mixed = (checks + np.uint64(crc32(lang.encode()) << 32 | 1)) * np.uint64(0x9E3779B97F4A7C15)
-    pairs = (mixed[:-1] ^ mixed[:-1] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + mixed[1:]
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64), (pairs * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.int64)
+def runs(lang: str, found: np.ndarray, words: Words, longest: int, tables: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """For runs of 1 to ``longest`` words from each place: which can be frequent, and the table entries of these.
 
-
-def frequent_entries(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """One bit for each table entry, set where its words and pairs reach ``min_count`` together."""
+    A run needs both runs inside it that are a word shorter, and its own entry
+    where there is a table for its length.  Lengths beyond the tables' next
+    one come without entries.
+    """
+    salt = np.uint64(crc32(lang.encode()) << 32 | 1)
+    checks = (np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words)) + salt) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = run = checks[found]
+    alive = found > 0
+    for size in range(1, longest + 1):
+        entry = None
+        if size > 1:
+            alive = alive[:-1] & alive[1:]
+        if size <= max(2, len(tables) + 1):
+            if size > 1:
+                run = (run[:-1] ^ run[:-1] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + mixed[size - 1 :]
+            entry = (run[alive] * np.uint64(0x94D049BB133111EB) >> np.uint64(64 - bits)).astype(np.int64)
+            if size <= len(tables):
+                kept = tables[size - 1][entry >> 3] >> (entry & 7).astype(np.uint8) & 1 == 1
+                alive[alive] = kept
+                entry = entry[kept]
+        yield alive, entry
+
+
+def frequent_entries(texts: DataFrame, min_count: int, sizes: tuple[int, ...], tables: list[np.ndarray], bits: int) -> np.ndarray:
+    """A table for runs of the given ``sizes``: one bit for each entry, set where its runs reach ``min_count`` together."""
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found, words in numbered(batches):
-            single, double = entries(lang, found, words, bits)
-            inside = found > 0
-            entry, n = np.unique(np.concatenate([single[inside], double[inside[:-1] & inside[1:]]]), return_counts=True)
+            seen = [entry for size, (_, entry) in enumerate(runs(lang, found, words, max(sizes), shared.value, bits), 1) if size in sizes]
+            entry, n = np.unique(np.concatenate(seen), return_counts=True)
             for start in range(0, len(entry), 1 << 16):
                 yield pa.RecordBatch.from_arrays([pa.array(entry[start : start + (1 << 16)]), pa.array(n[start : start + (1 << 16)])], ["entry", "n"])
 
@@ -99,39 +119,30 @@ def frequent_entries(texts: DataFrame, min_count: int, bits: int) -> np.ndarray:
     return table.ravel()
 
 
-def window_counts(texts: DataFrame, frequent: np.ndarray, longest: int, bits: int) -> DataFrame:
-    """Counts of the longest windows as ``lang``, ``w1`` ... and ``n``; a task combines equal ones it sees together."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def longest_windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], longest: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Distinct windows of texts with their counts, as ``lang``, ``w1`` ... and ``n``."""
     columns = [f"w{i}" for i in range(1, longest + 1)]
-
-    def is_set(entry: np.ndarray) -> np.ndarray:
-        return shared.value[entry >> 3] >> (entry & 7).astype(np.uint8) & 1 == 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found, words in numbered(batches):
-            single, double = entries(lang, found, words, bits)
-            inside = found > 0
-            joined = np.append(inside[:-1] & inside[1:], False)
-            joined[:-1][joined[:-1]] = is_set(double[joined[:-1]])
-            live = inside.copy()
-            live[inside] = is_set(single[inside])
-            # Lead columns: the words after each word, 0 from where its window ends.
-            padded = np.concatenate([found, np.zeros(longest, dtype=np.int64)])
-            window = [np.where(live, found, 0)[inside]]
-            for ahead in range(1, longest):
-                live = live & np.append(joined[ahead - 1 :], np.zeros(ahead - 1, dtype=bool))
-                window.append(np.where(live, padded[ahead : ahead + len(found)], 0)[inside])
-            group = window[0]
-            for column in window[1:]:
-                _, group = np.unique(group * len(words) + column, return_inverse=True)
-            _, first, n = np.unique(group, return_index=True, return_counts=True)
-            names = pa.array([None, *list(words)[1:]], type=pa.binary()).cast(pa.string())
-            for start in range(0, len(first), 1 << 14):
-                some = first[start : start + (1 << 14)]
-                rows = [names.take(pa.array(column[some])) for column in window]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), *rows, pa.array(n[start : start + (1 << 14)])], ["lang", *columns, "n"])
-
-    return texts.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    for lang, found, words in numbered(batches):
+        inside, window, group = found > 0, [], np.int64(0)
+        # Lead columns: each word and the words after it, 0 from where its window ends.
+        for ahead, (alive, _) in enumerate(runs(lang, found, words, longest, tables, bits)):
+            column = np.zeros(len(found), dtype=found.dtype)
+            column[: len(alive)] = np.where(alive, found[ahead:], 0)
+            window.append(column[inside])
+            _, group = np.unique(group * np.int64(len(words)) + window[-1], return_inverse=True)
+        _, first, n = np.unique(group, return_index=True, return_counts=True)
+        names = pa.array([None, *islice(words, 1, None)], type=pa.binary()).cast(pa.string())
+        for start in range(0, len(first), 1 << 14):
+            some = first[start : start + (1 << 14)]
+            rows = [names.take(pa.array(column[some])) for column in window]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), *rows, pa.array(n[start : start + (1 << 14)])], ["lang", *columns, "n"])
+
+
+def window_counts(texts: DataFrame, tables: list[np.ndarray], longest: int, bits: int) -> DataFrame:
+    """Counts of the longest windows; a task combines equal ones that it sees together."""
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
+    columns = "".join(f"w{i} string, " for i in range(1, longest + 1))
+    return texts.mapInArrow(lambda batches: longest_windows(batches, shared.value, longest, bits), f"lang string, {columns}n long")
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int, bits: int = TABLE_BITS) -> DataFrame:
@@ -142,7 +153,9 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int, bits: int = TAB
     texts = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANG)).alias("lang"), "text")
     columns = [f"w{i}" for i in range(1, longest + 1)]
     with small_batches(docs.sparkSession):
-        windows = window_counts(texts, frequent_entries(texts, min_count, bits), longest, bits)
+        short = frequent_entries(texts, min_count, (1, 2), [], bits)
+        triples = frequent_entries(texts, min_count, (3,), [short, short], bits)
+        windows = window_counts(texts, [short, short, triples], longest, bits)
         sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("_rolled"))
         # A sum over windows with w1 ... wk alike counts the phrase of these k words, unless padding is among them.
         kept = longest - F.log2(F.col("_rolled") + 1).cast("int")
