@@ -14,13 +14,9 @@ DECIMAL_CHARS = "0123456789.+-eE \t\r\n"
 # Characters an integer may consist of (with surrounding white space).
 INTEGER_CHARS = "0123456789+- \t\r\n"
 
-# A JSON string, and an object or array with up to 50 levels inside it.
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-JSON_NESTED = r"[\[{](?:[^\[\]{}\"]++|" + JSON_STRING + r")*+[\]}]"
-for _ in range(50):
-    JSON_NESTED = r"[\[{](?:[^\[\]{}\"]++|" + JSON_STRING + "|" + JSON_NESTED + r")*+[\]}]"
-# One name and value of an object, when its members are read from left to right.
-JSON_MEMBER = JSON_STRING + r"\s*+:\s*+(?:" + JSON_STRING + "|" + JSON_NESTED + r"|[^\[\]{}\",\s]++)"
+# Text up to the next comma outside strings.
+_UP_TO_COMMA = r"(?:[^\",]++|" + JSON_STRING + ")*+(?:,|$)"
 # The next number outside strings, after all that stands before it.
 _NEXT_NUMBER = r"\G((?:[^\"0-9-]++|" + JSON_STRING + r")*+)(-?[0-9][0-9.eE+-]*+)"
 
@@ -60,6 +56,33 @@ def numbers_as_text(json_text) -> Column:
     return F.regexp_replace(_col(json_text), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
 
 
+def object_members(json_text) -> Column:
+    """The members of a JSON object as written, names included, for objects of any depth.
+
+    The text between the outer braces is cut at its commas outside strings.
+    A piece begins a member if all brackets before it are closed.
+    """
+    text = _col(json_text)
+    body = F.substring(text, F.lit(2), F.length(text) - 2)
+
+    def step(at: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, JSON_STRING, "")
+        opened = F.length(F.translate(bare, "}]", "")) - F.length(F.translate(bare, "{[", ""))
+        begins = (at["depth"] == 0) & (piece != "")
+        return F.struct(
+            (at["place"] + F.length(piece)).alias("place"),
+            (at["depth"] + opened).alias("depth"),
+            F.when(begins, F.array_append(at["starts"], at["place"])).otherwise(at["starts"]).alias("starts"),
+        )
+
+    none = F.struct(F.lit(1).alias("place"), F.lit(0).alias("depth"), F.array().cast("array<int>").alias("starts"))
+    pieces = F.regexp_extract_all(body, F.lit(_UP_TO_COMMA), F.lit(0))
+    starts = F.aggregate(pieces, none, step, lambda at: F.array_append(at["starts"], at["place"] + 1))
+    ends = F.slice(starts, F.lit(2), F.size(starts))
+    spans = F.filter(F.arrays_zip(starts.alias("from"), ends.alias("to")), lambda x: x["to"].isNotNull())
+    return F.transform(spans, lambda x: F.trim(F.substring(body, x["from"], x["to"] - x["from"] - 1), F.lit(" \t\r\n")))
+
+
 def is_single(json_text) -> Column:
     """True when nothing follows the first JSON value: as the content of an array the text is one element."""
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(json_text), F.lit("]"))) == 1, F.lit(False))

@@ -36,6 +36,7 @@ from roadpulse.operators.clean import Split, explode_alerts
 from roadpulse.operators.common import pick_per_key
 from roadpulse.operators.hotspots import heat_density, with_city_center
 from roadpulse.schemas import LIVE_COLUMNS, LIVE_KEY, SNAPSHOT_JSON
+from roadpulse.session import shared_dir
 
 DEFAULT_TTL_S = 300
 
@@ -46,61 +47,76 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
-_HEAD = "time_stamp double, city string, _corrupt string"
-_ALERTS = T.StructType([SNAPSHOT_JSON["alerts"]])
+_ALERT = SNAPSHOT_JSON["alerts"].dataType.elementType
+_SNAPSHOT = T.StructType([*SNAPSHOT_JSON.fields, T.StructField("_corrupt", T.StringType())])
 
 
-def parse_snapshots(messages: DataFrame) -> DataFrame:
-    """Decode each message's JSON value into a snapshot, with a reason.
+def _alert_objects(json_text) -> F.Column:
+    """The elements of ``alerts`` that are objects, one by one, with the fields the jobs use."""
+    values = F.from_json(json_text, "alerts array<variant>")["alerts"]
+    objects = F.filter(values, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
+    return F.transform(objects, lambda x: F.from_json(F.to_json(x), _ALERT))
 
-    reason: 'bad_json' (not one JSON object), else 'no_time_stamp' (missing
-    or not a number), else 'no_alerts' (missing or not an array), else
-    null.  Rows with a reason carry null time_stamp, city and alerts.
 
-    Numbers among the alerts keep their spelling.  Elements of alerts that
-    are not objects are left out; arrays that hold any are decoded element
-    by element.
+def _decoded(messages: DataFrame, spelled: bool) -> DataFrame:
+    """Messages with ``value`` replaced by the snapshot's fields and a reason; see ``parse_snapshots``.
+
+    The decoding is the only column of a one-element list that is exploded.
+    Otherwise Spark would copy its expressions into every later filter and
+    column, and decode each message once for each copy.
     """
     text = F.trim(F.col("value"), F.lit(" \t\r\n"))
-    spelled = numbers_as_text("value")
-    parsed = messages.withColumn("_j", F.from_json("value", _HEAD, _STRICT_JSON))
-    elements = F.from_json(spelled, "alerts array<string>")["alerts"]
-    objects = F.filter(elements, lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
-    alert = SNAPSHOT_JSON["alerts"].dataType.elementType
-    one_by_one = F.transform(objects, lambda x: F.from_json(x, alert))
-    alerts = F.from_json(spelled, _ALERTS, _STRICT_JSON)["alerts"]
+    keep = [c for c in messages.columns if c != "value"]
+    plain = F.from_json("value", _SNAPSHOT, _STRICT_JSON).alias("_j")
+    content = numbers_as_text("value") if spelled else F.col("value")
+    parsed = messages.select(*keep, "value", F.explode(F.array(plain)).alias("_j"))
+    alerts = F.from_json(content, T.StructType([SNAPSHOT_JSON["alerts"]]), _STRICT_JSON)["alerts"] if spelled else F.col("_j.alerts")
     whole = F.when(~F.exists(alerts, lambda x: x.isNull()), alerts)
-    parsed = parsed.withColumn("_alerts", F.coalesce(whole, one_by_one))
     flagged = F.col("_j._corrupt").isNotNull() | F.col("_j").isNull()
     braces = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
     bad = ~braces | ~is_single(text) | (flagged & ~is_json_object(text))
+    found = F.struct(F.coalesce(whole, _alert_objects(content)).alias("alerts"), bad.alias("bad"))
+    checked = parsed.select(*keep, "_j", F.explode(F.array(found)).alias("_found"))
     reason = (
-        F.when(bad, F.lit("bad_json"))
+        F.when(F.col("_found.bad"), F.lit("bad_json"))
         .when(F.col("_j.time_stamp").isNull(), F.lit("no_time_stamp"))
-        .when(F.col("_alerts").isNull(), F.lit("no_alerts"))
+        .when(F.col("_found.alerts").isNull(), F.lit("no_alerts"))
     )
-    parsed = parsed.withColumn("reason", reason)
-    good = F.col("reason").isNull()
-    keep = [c for c in messages.columns if c != "value"]
-    return parsed.select(
+    good = reason.isNull()
+    return checked.select(
         *keep,
         F.when(good, F.col("_j.time_stamp")).alias("time_stamp"),
         F.when(good, F.col("_j.city")).alias("city"),
-        F.when(good, F.col("_alerts")).alias("alerts"),
-        "reason",
+        F.when(good, F.col("_found.alerts")).alias("alerts"),
+        reason.alias("reason"),
     )
 
 
+def parse_snapshots(messages: DataFrame) -> DataFrame:
+    """Decode each message's JSON value into a snapshot, with a reason.
+
+    reason: 'bad_json' (not one JSON object), else 'no_time_stamp' (missing
+    or not a number), else 'no_alerts' (missing or not an array), else
+    null.  Rows with a reason carry null time_stamp, city and alerts.
+
+    Numbers among the alerts keep their spelling.  Elements of alerts that
+    are not objects are left out, texts that look like objects included;
+    arrays that hold any are decoded element by element.
+    """
+    return _decoded(messages, spelled=True)
+
+
 def split_messages(messages: DataFrame, cities: DataFrame) -> Split:
     """Decoded snapshots of known city topics, and rejected messages.
 
     Rejects carry topic, partition, offset and a reason: a decoding reason
     from ``parse_snapshots`` or 'unknown_city' for a topic that is not a
-    known city.
+    known city.  Numbers among the alerts may be spelled differently than in
+    the message, with the same value, which saves a third of the decoding.
     """
     dim = cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True))
     kept = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
-    parsed = parse_snapshots(messages.select(*kept)).join(dim, "topic", "left")
+    parsed = _decoded(messages.select(*kept), spelled=False).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
     parsed = parsed.withColumn("reason", reason).drop("_known")
     rows = parsed.where(F.col("reason").isNull()).drop("reason")
@@ -171,17 +187,21 @@ def live_as_of(rows: DataFrame, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataF
 
     A key's latest row at or before ``as_of`` is live if it is less than
     ``ttl`` seconds old.  Rows outside (as_of - ttl, as_of] cannot be live, so
-    they are filtered out before the per-key aggregation.  Without
-    ``as_of``, the newest event time is found first, which shuffles one
-    number per task.
+    they are filtered out before the per-key aggregation.
+
+    Without ``as_of``, no row is newer than the moment asked for, so the
+    latest row per key is taken from all rows.  That small table is
+    checkpointed, and both the newest time and the live rows come from it, so
+    ``rows`` are computed once.
     """
+    lifetime = F.make_dt_interval(secs=F.lit(float(ttl)))
     if as_of is None:
-        newest = latest_event_micros(rows)
-        as_of = F.timestamp_micros(F.lit(newest).cast("long"))
+        shared_dir(rows.sparkSession)
+        latest = latest_per_key(rows).checkpoint()
+        newest = F.timestamp_micros(F.lit(latest_event_micros(latest)).cast("long"))
+        return latest.where(F.col("event_time") > newest - lifetime)
     end = _instant(as_of)
-    start = end - F.make_dt_interval(secs=F.lit(float(ttl)))
-    window = rows.where((F.col("event_time") <= end) & (F.col("event_time") > start))
-    return latest_per_key(window)
+    return latest_per_key(rows.where((F.col("event_time") <= end) & (F.col("event_time") > end - lifetime)))
 
 
 def filter_live_city(live: DataFrame, city: str) -> DataFrame:

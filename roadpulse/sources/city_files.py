@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import is_json_object
-from roadpulse.functions.parsing import JSON_MEMBER, JSON_NESTED
+from roadpulse.functions.parsing import object_members
 from roadpulse.operators.clean import Split
 
 # White space trimmed from both ends of a line: spaces, tabs, CR, LF.
@@ -42,15 +42,13 @@ def ingest_city_files(lines: DataFrame) -> Split:
     'bad_json'.  Otherwise ``value`` is the object with its ``city`` field
     set to the file's city, replacing any city already there.  All other
     fields keep their text, repeated names and number spellings included.
-    An object with more than 50 levels inside each other is rejected too.
     """
     keep = [c for c in lines.columns if c not in ("line",)]
     trimmed = lines.withColumn("_t", F.trim("line", F.lit(_EDGE_SPACE))).withColumn(
         "city", city_of_file("file_name")
     )
-    trimmed = trimmed.withColumn("_ok", is_json_object("_t") & F.col("_t").rlike(f"^{JSON_NESTED}$"))
-    members = F.regexp_extract_all(F.substring("_t", F.lit(2), F.length("_t") - 2), F.lit(JSON_MEMBER), F.lit(0))
-    others = F.filter(members, lambda member: ~member.rlike(r'^"city"\s*:'))
+    trimmed = trimmed.withColumn("_ok", is_json_object("_t"))
+    others = F.filter(object_members("_t"), lambda member: ~member.rlike(r'^"city"\s*:'))
     city = F.regexp_extract(F.to_json(F.struct("city")), r"^\{(.*)\}$", 1)
     stamped = F.concat(F.lit("{"), F.array_join(F.array_append(others, city), ","), F.lit("}"))
     rows = trimmed.where(F.col("_ok")).select(*keep, "city", stamped.alias("value"))
