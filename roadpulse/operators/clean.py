@@ -48,12 +48,12 @@ def with_city_zone(snapshots: DataFrame, cities: DataFrame) -> Split:
     return Split(rows, rejects)
 
 
-def explode_alerts(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def explode_alerts(snapshots: DataFrame, keep: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per alert, carrying the snapshot's city and poll time.
 
     ``pos`` is the 0-based position in the list.  Empty or null lists give
     no row; copies of a snapshot give copies of its alerts.  ``keep`` names
-    further snapshot columns to carry along.
+    further snapshot columns to carry along, ``extra`` further alert fields.
     """
     exploded = snapshots.select(
         "city", "time_stamp", *keep, F.posexplode("alerts").alias("pos", "a")
@@ -68,6 +68,7 @@ def explode_alerts(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.col("a.latitude").alias("latitude"),
         F.col("a.longitude").alias("longitude"),
         F.col("a.numOfThumbsUp").alias("numOfThumbsUp"),
+        *[F.col(f"a.{name}").alias(name) for name in extra],
     )
 
 

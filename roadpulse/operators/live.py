@@ -106,33 +106,34 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
     return _decoded(messages, spelled=True)
 
 
-def split_messages(messages: DataFrame, cities: DataFrame) -> Split:
+def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...] = ()) -> Split:
     """Decoded snapshots of known city topics, and rejected messages.
 
     Rejects carry topic, partition, offset and a reason: a decoding reason
     from ``parse_snapshots`` or 'unknown_city' for a topic that is not a
     known city.  Numbers among the alerts may be spelled differently than in
     the message, with the same value, which saves a third of the decoding.
+    ``keep`` names further columns of ``messages`` that both parts carry along.
     """
     dim = cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True))
-    kept = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
+    kept = [c for c in ("topic", "partition", "offset", "timestamp", "value", *keep) if c in messages.columns]
     parsed = _decoded(messages.select(*kept), spelled=False).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
     parsed = parsed.withColumn("reason", reason).drop("_known")
     rows = parsed.where(F.col("reason").isNull()).drop("reason")
-    rejects = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    rejects = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", *keep, "reason")
     return Split(rows, rejects)
 
 
-def live_alert_rows(snapshots: DataFrame) -> DataFrame:
+def live_alert_rows(snapshots: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Flatten decoded snapshots to live alert rows (no de-duplication).
 
     ``snapshots`` has city, time_stamp (epoch seconds) and alerts.  Alerts
     without a type or a numeric point are dropped; subtype null becomes '';
     coordinates are rounded to 32-bit floats; event_time is the poll
-    instant with microseconds kept.
+    instant with microseconds kept.  ``extra`` names further alert fields to keep.
     """
-    alerts = explode_alerts(snapshots)
+    alerts = explode_alerts(snapshots, extra=extra)
     lat = decimal_or_null("latitude")
     lng = decimal_or_null("longitude")
     rows = alerts.select(
@@ -143,10 +144,11 @@ def live_alert_rows(snapshots: DataFrame) -> DataFrame:
         lng.cast("float").alias("lng"),
         integer_or_null("numOfThumbsUp").alias("numofthumbsup"),
         F.timestamp_seconds("time_stamp").alias("event_time"),
+        *extra,
         lat.isNotNull().alias("_lat_ok"),
         lng.isNotNull().alias("_lng_ok"),
     )
-    return rows.where(F.col("type").isNotNull() & F.col("_lat_ok") & F.col("_lng_ok")).select(*LIVE_COLUMNS)
+    return rows.where(F.col("type").isNotNull() & F.col("_lat_ok") & F.col("_lng_ok")).select(*LIVE_COLUMNS, *extra)
 
 
 def live_projection(messages: DataFrame, cities: DataFrame) -> DataFrame:
@@ -306,12 +308,12 @@ def live_hotspots(live: DataFrame, city: str, type_: str, zoom: int = 13, radius
     return heat_density(points, zoom, radius_px)
 
 
-def archive_live_rows(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
+def archive_live_rows(snapshots: DataFrame, cities: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Live alert rows from archived snapshots of known cities."""
     usable = snapshots.where(F.col("time_stamp").isNotNull() & F.col("alerts").isNotNull())
     dim = cities.select("city")
     known = usable.select("city", "time_stamp", "alerts").join(dim, "city", "left_semi")
-    return live_alert_rows(known)
+    return live_alert_rows(known, extra)
 
 
 def _epoch_seconds(value) -> float:
@@ -400,3 +402,51 @@ def alert_episodes(rows: DataFrame, ttl_s: float = DEFAULT_TTL_S) -> DataFrame:
         ),
         F.col("_last.n").alias("numofthumbsup"),
     )
+
+
+def missed_expiries(archived: DataFrame, streamed: DataFrame, ttl_s: float = DEFAULT_TTL_S, lateness_s: float = 7 * 3600) -> DataFrame:
+    """Expiry events that the live stream could not report, from the archive.
+
+    Both inputs hold live alert rows.  Episodes are formed over the whole
+    archive, so one that crosses midnight stays whole.  An episode counts if it
+    expired more than ``lateness_s`` before the archive's newest report, and if
+    the stream has no row of its city on the UTC date of its last report.
+    The episodes are checkpointed: the newest report is read from them as well.
+    """
+    shared_dir(archived.sparkSession)
+    found = alert_episodes(archived, ttl_s).drop("reports", "duration_s").checkpoint()
+    newest = latest_event_micros(found.select(F.col("last_seen").alias("event_time")))
+    expiry = F.col("last_seen") + F.make_dt_interval(secs=F.lit(float(ttl_s)))
+    due = found.withColumn("expires_at", expiry).where(
+        F.unix_micros("expires_at") < F.lit(newest).cast("long") - int(lateness_s * 1_000_000)
+    )
+    day = F.floor(F.unix_micros("last_seen") / F.lit(86_400_000_000))
+    covered = streamed.select("city", F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).alias("_day")).distinct()
+    missed = due.withColumn("_day", day).join(covered, ["city", "_day"], "left_anti")
+    return missed.select(*LIVE_KEY, "started_at", "last_seen", "expires_at", "numofthumbsup")
+
+
+def city_feeds(rows: DataFrame, cities: DataFrame, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataFrame:
+    """Each city's live alerts, at a moment of its own: one row per city with ``as_of`` and ``alerts``.
+
+    ``as_of`` is never before a city's newest report and defaults to it, so a
+    city whose feed has stopped shows its last known state.  A city
+    without reports has a null ``as_of`` and no alerts.  The list per city
+    is the live set of one city, which ``ttl`` keeps small.
+    """
+    known = rows.join(cities.select("city"), "city", "left_semi")
+    newest = known.groupBy("city").agg(F.max("event_time").alias("as_of"))
+    if as_of is not None:
+        newest = newest.withColumn("as_of", F.greatest("as_of", _instant(as_of)))
+    alive = F.col("event_time") > F.col("as_of") - F.make_dt_interval(secs=F.lit(float(ttl)))
+    live = latest_per_key(known.join(newest, "city").where(alive).select(*LIVE_COLUMNS))
+    entry = F.struct("type", "subtype", F.col("lat").cast("double").alias("lat"), F.col("lng").cast("double").alias("lng"), "numofthumbsup")
+    lists = live.groupBy("city").agg(F.sort_array(F.collect_list(entry)).alias("alerts"))
+    feeds = cities.select("city").join(newest, "city", "left").join(lists, "city", "left")
+    return feeds.select("city", "as_of", F.coalesce("alerts", F.array().cast(lists.schema["alerts"].dataType)).alias("alerts"))
+
+
+def feed_rows(feeds: DataFrame) -> DataFrame:
+    """The live alert rows that ``city_feeds`` lists, for the document functions."""
+    rows = feeds.select("city", F.inline("alerts"))
+    return rows.withColumn("lat", F.col("lat").cast("float")).withColumn("lng", F.col("lng").cast("float"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import date_of, hour_of, subtype_or_type, upper_param
+from roadpulse.session import shared_dir
 
 
 def _as_date(value) -> _dt.date:
@@ -213,3 +214,42 @@ def daily_type_trend(type_counts: DataFrame, days: int = 7) -> DataFrame:
         "count",
         (F.sum("count").over(w) / F.least(covered, F.lit(days))).alias(f"avg_{days}d"),
     )
+
+
+def typical_week(clean: DataFrame) -> DataFrame:
+    """Average number of clean alerts per city, type, weekday and hour.
+
+    ``days`` counts the dates of that weekday on which the city has any clean
+    alert, so a day with reports but none of the type counts as zero, and a day
+    without reports doesn't count.  Both sides of the join are summaries.
+    """
+    dated = rollup_projection(clean).groupBy("city", "type", "weekday", "date", "hour").agg(F.count(F.lit(1)).alias("n"))
+    days = dated.groupBy("city", "weekday").agg(F.countDistinct("date").alias("days"))
+    alerts = dated.groupBy("city", "type", "weekday", "hour").agg(F.sum("n").alias("alerts"))
+    week = alerts.join(days, ["city", "weekday"])
+    return week.select("city", "type", "weekday", "hour", "alerts", "days", (F.col("alerts") / F.col("days")).alias("mean_alerts"))
+
+
+def audit_counts(served: DataFrame, actual: DataFrame) -> DataFrame:
+    """Compare stored daily counts with recomputed ones, both with type, date, city and count.
+
+    One row per (type, date, city) of either side.  ``status`` is 'outside' for
+    dates beyond those recomputed, 'missing' or 'surplus' where only the
+    recomputed or only the stored row exists, 'same', or 'stale' for different
+    counts, a null count included.  The recomputed counts are checkpointed,
+    since their range of dates and the comparison both need them.
+    """
+    shared_dir(actual.sparkSession)
+    key = ["type", "date", "city"]
+    actual = actual.select(*key, F.col("count").alias("actual_count")).checkpoint()
+    first, last = actual.agg(F.min("date"), F.max("date")).first()
+    stored = served.select(*key, F.col("count").alias("served_count"), F.lit(True).alias("_served"))
+    covered = F.coalesce(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")), F.lit(False))
+    status = (
+        F.when(~covered, "outside")
+        .when(F.col("_served").isNull(), "missing")
+        .when(F.col("actual_count").isNull(), "surplus")
+        .when(F.col("served_count") == F.col("actual_count"), "same")
+        .otherwise("stale")
+    )
+    return stored.join(actual, key, "full_outer").select(*key, "served_count", "actual_count", status.alias("status"))

@@ -109,3 +109,9 @@ def alert_episodes(spark: SparkSession, root: str, ttl_s: float = ops.DEFAULT_TT
     """Report episodes (lifetimes) of every live key over the hourly archive."""
     rows = ops.archive_live_rows(tables.archive(spark, root), tables.cities(spark, root))
     return ops.alert_episodes(rows, ttl_s)
+
+
+def archive_expiries(spark: SparkSession, root: str, ttl_s: float = ops.DEFAULT_TTL_S) -> DataFrame:
+    """Expiry events of city days that the stored messages don't cover, from the hourly archive."""
+    archived = ops.archive_live_rows(tables.archive(spark, root), tables.cities(spark, root))
+    return ops.missed_expiries(archived, live_projection(spark, root), ttl_s)

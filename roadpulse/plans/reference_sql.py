@@ -611,6 +611,65 @@ FROM snapshot_archive WHERE city IN ('atlanta', 'los_angeles')
 """
 
 
+TYPICAL_WEEK = _with_clean("""
+, days AS (SELECT city, weekday, count(DISTINCT date) AS days FROM rollup GROUP BY ALL)
+SELECT r.city, r.type, r.weekday, r.hour, count(*) AS alerts, any_value(d.days) AS days, count(*) / any_value(d.days) AS mean_alerts
+FROM rollup r JOIN days d USING (city, weekday) GROUP BY r.city, r.type, r.weekday, r.hour
+""")
+
+AUDIT_SERVED_COUNTS = _with_clean("""
+, covered AS (SELECT min(date) AS first, max(date) AS last FROM type_counts),
+both_sides AS (
+    SELECT type, date, city, s.count AS served_count, a.count AS actual_count, s.type IS NOT NULL AS served, a.type IS NOT NULL AS actual
+    FROM served_city_counts s FULL JOIN type_counts a USING (type, date, city)
+)
+SELECT type, date, city, served_count, actual_count,
+       CASE WHEN NOT coalesce(date BETWEEN first AND last, false) THEN 'outside' WHEN NOT served THEN 'missing' WHEN NOT actual THEN 'surplus'
+            WHEN served_count = actual_count THEN 'same' ELSE 'stale' END AS status
+FROM both_sides, covered
+""")
+
+DAILY_CITY_REPORT = _with_clean("""
+, tops AS (SELECT date, city, type, subtype AS top_subtype FROM subtype_counts
+           QUALIFY row_number() OVER (PARTITION BY date, city, type ORDER BY count DESC, subtype) = 1),
+hours AS (SELECT date, city, type, hour, count(*) AS n FROM points GROUP BY ALL),
+busy AS (SELECT date, city, type, hour AS busiest_hour, CAST(sum(n) OVER (PARTITION BY date, city, type) AS BIGINT) AS points FROM hours
+         QUALIFY row_number() OVER (PARTITION BY date, city, type ORDER BY n DESC, hour) = 1)
+SELECT date, city, type, count, CAST(row_number() OVER (PARTITION BY date, type ORDER BY count DESC, city) AS INTEGER) AS rank,
+       top_subtype, points, busiest_hour
+FROM type_counts LEFT JOIN tops USING (date, city, type) LEFT JOIN busy USING (date, city, type)
+""")
+
+# First report of each incident with an id, and its map cell.
+_INCIDENTS = LIVE_FROM_ARCHIVE[: LIVE_FROM_ARCHIVE.index("latest AS (")].replace("AS type, coalesce", "AS type, e.a.uuid AS uuid, coalesce").replace(
+    "SELECT city, type, subtype, CAST", "SELECT city, type, uuid, subtype, CAST"
+) + """firsts AS (
+    SELECT city, type, uuid, event_time, lat, lng,
+           floor((CAST(lng AS DOUBLE) + 180.0) / 360.0 * 2097152.0 / 25) AS cx,
+           floor((1.0 - ln(tan(radians(CAST(lat AS DOUBLE))) + 1.0 / cos(radians(CAST(lat AS DOUBLE)))) / pi()) / 2.0 * 2097152.0 / 25) AS cy
+    FROM live_rows WHERE uuid IS NOT NULL AND lat BETWEEN -85 AND 85
+    QUALIFY row_number() OVER (PARTITION BY city, type, uuid ORDER BY event_time, lat, lng) = 1
+)"""
+
+ACCIDENT_JAMS = _INCIDENTS + """
+SELECT a.city, a.uuid, a.event_time, a.lat, a.lng, count(j.uuid) AS jams, min(j.event_time) AS first_jam
+FROM firsts a LEFT JOIN firsts j
+  ON j.type = 'JAM' AND j.city = a.city AND abs(j.cx - a.cx) <= 1 AND abs(j.cy - a.cy) <= 1
+ AND epoch_us(j.event_time) - epoch_us(a.event_time) BETWEEN 1 AND 3600000000
+WHERE a.type = 'ACCIDENT' GROUP BY a.city, a.uuid, a.event_time, a.lat, a.lng
+"""
+
+# Episodes of the archive that closed over 7 hours before its end, on city days without a live row from the messages.
+ARCHIVE_EXPIRIES = f"""
+WITH streamed AS (SELECT DISTINCT city, CAST(event_time AS DATE) AS day FROM ({LIVE_PROJECTION})),
+episodes AS ({ALERT_EPISODES})
+SELECT city, type, subtype, lat, lng, started_at, last_seen, last_seen + INTERVAL 300 SECOND AS expires_at, numofthumbsup
+FROM episodes e
+WHERE last_seen + INTERVAL 300 SECOND < (SELECT max(last_seen) FROM episodes) - INTERVAL 7 HOUR
+  AND NOT EXISTS (SELECT 1 FROM streamed s WHERE s.city = e.city AND s.day = CAST(e.last_seen AS DATE))
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL states exactly."""
     return {
@@ -680,4 +739,9 @@ def reference_queries() -> dict[str, str]:
         "read_snapshots": READ_SNAPSHOTS,
         "local_datetime_dst": LOCAL_DATETIME_DST,
         "recurring_hotspots": RECURRING_HOTSPOTS,
+        "typical_week": TYPICAL_WEEK,
+        "audit_served_counts": AUDIT_SERVED_COUNTS,
+        "daily_city_report": DAILY_CITY_REPORT,
+        "accident_jams": ACCIDENT_JAMS,
+        "archive_expiries": ARCHIVE_EXPIRIES,
     }

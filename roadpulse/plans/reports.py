@@ -17,6 +17,7 @@ from roadpulse.functions import hour_label as hour_label_col
 from roadpulse.functions import label_hour
 from roadpulse.operators import hotspots as hot
 from roadpulse.operators import summaries as summ
+from roadpulse.operators.incidents import followers, incidents
 from roadpulse.plans import tables
 
 
@@ -163,3 +164,19 @@ def daily_type_trend(spark: SparkSession, root: str, days: int = 7, clean_path:
 def recurring_hotspots(spark: SparkSession, root: str, top: int = 10, clean_path: str | None = None) -> DataFrame:
     """The points of each city and type that recur in the most hour slots."""
     return hot.recurring_hotspots(hotspot_points(spark, root, clean_path), top)
+
+
+def typical_week(spark: SparkSession, root: str, clean_path: str | None = None) -> DataFrame:
+    """Average alerts per city, type, weekday and local hour."""
+    return summ.typical_week(tables.clean(spark, root, clean_path))
+
+
+def audit_served_counts(spark: SparkSession, root: str, clean_path: str | None = None) -> DataFrame:
+    """Stored daily counts against counts recomputed from the archive, with a status for each."""
+    return summ.audit_counts(tables.served_counts(spark, root), daily_type_counts(spark, root, clean_path))
+
+
+def accident_jams(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic jams that begin around each accident within an hour of it."""
+    found = incidents(tables.archive(spark, root, extra=("uuid",)), tables.cities(spark, root))
+    return followers(found, "ACCIDENT", "JAM").withColumnsRenamed({"effects": "jams", "first_effect": "first_jam"})

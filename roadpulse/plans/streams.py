@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.live import DEFAULT_TTL_S, latest_per_key, live_alert_rows, split_messages
+from roadpulse.operators import live as live_ops
 from roadpulse.plans import tables
-from roadpulse.session import run_dir
+from roadpulse.session import run_dir, shared_dir
 from roadpulse.sources.city_files import ingest_city_files as ingest_op
 from roadpulse.sources.city_files import publish_snapshots as publish_op
 from roadpulse.sources.messages import city_topics, message_stream
@@ -46,10 +47,10 @@ def stream_alerts(spark: SparkSession, root: str, trigger: str = stream_live.MIC
     return stream_live.read_stream_rows(spark, f"{work}/out")
 
 
-def _live_log(spark: SparkSession, root: str, trigger: str) -> str:
+def _live_log(spark: SparkSession, root: str, trigger: str, compact_every: int | None = None) -> str:
     work = run_dir(spark, "live")
     query = stream_live.upsert_live(
-        _stream(spark, root), tables.cities(spark, root), f"{work}/log", f"{work}/checkpoint", trigger
+        _stream(spark, root), tables.cities(spark, root), f"{work}/log", f"{work}/checkpoint", trigger, compact_every
     )
     stream_live.run_until_drained(query)
     return f"{work}/log"
@@ -143,3 +144,29 @@ def replay_city_files(spark: SparkSession, root: str, rejects_dir: str | None =
     query = arch.archive_hourly(stream, f"{work}/archive", f"{work}/checkpoint")
     query.awaitTermination()
     return arch.read_archive_json(spark, f"{work}/archive").select("city", "dt", "hr", "value")
+
+
+def serve_live(
+    spark: SparkSession, log_dir: str, cities: DataFrame, as_of=None, ttl: float = DEFAULT_TTL_S, out_dir: str | None = None
+) -> DataFrame:
+    """Answer what is live in ``cities`` from a stored live log, without decoding messages.
+
+    With ``out_dir``, each city's JSON feed and GeoJSON map document are written there as text, one
+    folder per city under ``feed`` and ``map``.
+    """
+    feeds = live_ops.city_feeds(stream_live.read_live_log(spark, log_dir), cities, as_of, ttl)
+    if out_dir is not None:
+        shared_dir(spark)
+        feeds = feeds.checkpoint()  # a few rows per city, read three times
+        rows = live_ops.feed_rows(feeds)
+        for name, documents in (("feed", live_ops.live_json), ("map", live_ops.live_geojson)):
+            documents(rows, cities).write.mode("errorifexists").partitionBy("city").text(f"{out_dir}/{name}")
+    return feeds
+
+
+def serve_live_city(spark: SparkSession, root: str, city: str | None = None, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataFrame:
+    """Fill the live log from the stream, then serve every city (or one) from it at its own newest moment or a later one."""
+    log = _live_log(spark, root, stream_live.MICRO_BATCH, compact_every=100)
+    cities = tables.cities(spark, root)
+    wanted = cities if city is None else cities.where(F.col("city") == city)
+    return serve_live(spark, log, wanted, as_of, ttl, out_dir=run_dir(spark, "served"))

@@ -26,8 +26,8 @@ def messages_path(root: str) -> str:
     return table_path(root, "alert_messages")
 
 
-def archive(spark: SparkSession, root: str, cities=None) -> DataFrame:
-    return read_snapshots(spark, archive_path(root), cities)
+def archive(spark: SparkSession, root: str, cities=None, extra=()) -> DataFrame:
+    return read_snapshots(spark, archive_path(root), cities, extra)
 
 
 def cities(spark: SparkSession, root: str) -> DataFrame:

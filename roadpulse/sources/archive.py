@@ -6,19 +6,22 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.schemas import ARCHIVE, CLEAN, CLEAN_COLUMNS
 
 
-def read_snapshots(spark: SparkSession, path: str, cities: Iterable[str] | None = None) -> DataFrame:
+def read_snapshots(spark: SparkSession, path: str, cities: Iterable[str] | None = None, extra: Iterable[str] = ()) -> DataFrame:
     """Scan archived snapshots with one explicit schema.
 
     ``cities`` (exact, case-sensitive names) restricts the scan; on an
     archive laid out in city folders the filter prunes folders, and on a
     flat table it is pushed into the Parquet reader.  Only the alert fields
-    of the schema are decoded.
+    of the schema are decoded; ``extra`` names further text fields of the alerts.
     """
-    df = spark.read.schema(ARCHIVE).parquet(path)
+    alert = T.StructType([*ARCHIVE["alerts"].dataType.elementType.fields, *(T.StructField(name, T.StringType()) for name in extra)])
+    schema = T.StructType([*(field for field in ARCHIVE if field.name != "alerts"), T.StructField("alerts", T.ArrayType(alert))])
+    df = spark.read.schema(schema).parquet(path)
     if cities is not None:
         df = df.where(F.col("city").isin(list(cities)))
     return df

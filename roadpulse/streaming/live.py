@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.live import (
     DEFAULT_TTL_S,
+    latest_event_micros,
     latest_per_key,
     live_alert_rows,
     live_as_of,
@@ -57,13 +58,23 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
-    """One finished attempt (with a _SUCCESS marker) of each micro-batch under ``folder``."""
+def _attempts(spark: SparkSession, folder: str, batch: str) -> dict[int, str]:
+    """One finished attempt (with a _SUCCESS marker) of each micro-batch that ``batch`` (a number or ``*``) names."""
     jvm = spark.sparkContext._jvm
-    markers = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/attempt=*/_SUCCESS")
+    markers = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch={batch}/attempt=*/_SUCCESS")
     fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     attempts = sorted((m.getPath().getParent() for m in fs.globStatus(markers) or []), key=lambda path: path.toString())
-    return list({path.getParent().getName(): path.toString() for path in reversed(attempts)}.values())
+    return dict(sorted((int(path.getParent().getName()[len("batch=") :]), path.toString()) for path in reversed(attempts)))
+
+
+def _attempts_after(spark: SparkSession, folder: str, batch: int | None) -> dict[int, str]:
+    """Finished attempts of the micro-batches after ``batch``, found one by one, so that older ones aren't listed."""
+    if batch is None:
+        return _attempts(spark, folder, "*")
+    found: dict[int, str] = {}
+    while later := _attempts(spark, folder, str(batch + len(found) + 1)):
+        found |= later
+    return found
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -83,7 +94,7 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS"), True).close()
 
 
-def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool):
+def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool, compact_every: int | None = None, ttl: float = DEFAULT_TTL_S):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -96,6 +107,8 @@ def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool):
             _write_batch(split.rejects, f"{out_dir}/rejects", batch_id)
         finally:
             batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_live_log(batch.sparkSession, out_dir, ttl)
 
     return handle
 
@@ -125,36 +138,53 @@ def upsert_live(
     log_dir: str,
     checkpoint: str,
     trigger: str | None = MICRO_BATCH,
+    compact_every: int | None = None,
+    ttl: float = DEFAULT_TTL_S,
 ) -> StreamingQuery:
-    """Maintain the live change log: latest row per key of each micro-batch."""
-    writer = stream.writeStream.foreachBatch(_alert_batches(log_dir, cities, True)).option(
+    """Maintain the live change log: latest row per key of each micro-batch.
+
+    With ``compact_every``, the job folds its own log after every so many
+    micro-batches, so readers open one compacted folder and fewer than that
+    many later ones, however long the job has run.  Alerts that expired before
+    a compaction are then gone from the log.
+    """
+    writer = stream.writeStream.foreachBatch(_alert_batches(log_dir, cities, True, compact_every, ttl)).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, trigger).start()
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of one committed attempt of each micro-batch under ``folder`` (empty if none yet)."""
-    attempts = _committed_attempts(spark, folder)
+def _read_attempts(spark: SparkSession, folder: str, attempts: dict[int, str], schema) -> DataFrame:
     if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*attempts)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*attempts.values())
+
+
+def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Rows of one committed attempt of each micro-batch under ``folder`` (empty if none yet)."""
+    return _read_attempts(spark, folder, _attempts(spark, folder, "*"), schema)
+
+
+def _open_log(spark: SparkSession, log_dir: str) -> tuple[int | None, dict[int, str], DataFrame]:
+    """The last folded batch, the attempts after it, and all rows of the log."""
+    base = _newest_compaction(spark, log_dir)
+    folded = base[0] if base else None
+    later = _attempts_after(spark, f"{log_dir}/rows", folded)
+    rows = _read_attempts(spark, f"{log_dir}/rows", later, _LOGGED).drop("batch", "attempt")
+    return folded, later, base[1].unionByName(rows) if base else rows
 
 
 def read_live_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Rows of the live change log, starting from the newest compaction."""
-    rows = read_batches(spark, f"{log_dir}/rows", _LOGGED)
-    base = _newest_compaction(spark, log_dir)
-    if base is None:
-        return rows.drop("batch", "attempt")
-    upto, compacted = base
-    later = rows.where(F.col("batch") > F.lit(upto)).drop("batch", "attempt")
-    return compacted.unionByName(later)
+    return _open_log(spark, log_dir)[2]
 
 
 def live_view(spark: SparkSession, log_dir: str, as_of=None, ttl: float = DEFAULT_TTL_S) -> DataFrame:
     """The live set at ``as_of`` from the change log (expiry on read)."""
-    return live_as_of(read_live_log(spark, log_dir), as_of=as_of, ttl=ttl)
+    rows = read_live_log(spark, log_dir)
+    if as_of is None:
+        as_of = F.timestamp_micros(F.lit(latest_event_micros(rows)).cast("long"))
+    return live_as_of(rows, as_of=as_of, ttl=ttl)
 
 
 def _compactions(spark: SparkSession, log_dir: str) -> list[tuple[int, str]]:
@@ -186,33 +216,23 @@ def compact_live_log(
     """Fold the change log into one compacted generation.
 
     Up to the last written batch B, only the latest row per key is kept,
-    and rows at least ``ttl`` older than the newest event time M are
-    dropped: at any later moment (as_of >= M) they are expired, and a late
-    row can only be older still.  Readers then start from the compaction
-    and read only batches after B, so the folded batch folders are no
-    longer read.  ``remove_folded`` deletes them; pass it only for a log
+    and rows at least ``ttl`` older than the newest report of their city are
+    dropped: at any later moment they are expired, and a late row can only be
+    older still.  So a city whose feed has stopped keeps its last state.
+    Readers then start from the compaction and read only batches after B.
+    ``remove_folded`` deletes the folded batches; pass it only for a log
     the caller wrote itself in the same run, otherwise leave them to the
     table's retention.
     """
-    rows = read_batches(spark, f"{log_dir}/rows", _LOGGED)
-    top = rows.agg(F.max("batch").alias("b"), F.max(F.unix_micros("event_time")).alias("m")).first()
-    if top["b"] is None:
-        base = _newest_compaction(spark, log_dir)
-        return base[1] if base is not None else spark.createDataFrame([], LIVE_ROW)
-    upto, newest = int(top["b"]), top["m"]
-    base = _newest_compaction(spark, log_dir)
-    if base is not None:
-        base_rows = base[1]
-        folded = rows.where((F.col("batch") > F.lit(base[0])) & (F.col("batch") <= F.lit(upto))).drop(
-            "batch", "attempt"
-        )
-        current = base_rows.unionByName(folded)
-    else:
-        current = rows.where(F.col("batch") <= F.lit(upto)).drop("batch", "attempt")
-    keep = latest_per_key(current).where(
-        F.col("event_time") > F.timestamp_micros(F.lit(newest)) - F.make_dt_interval(secs=F.lit(float(ttl)))
-    )
-    if base is None or base[0] < upto:
+    folded, later, rows = _open_log(spark, log_dir)
+    if not later and folded is None:
+        return spark.createDataFrame([], LIVE_ROW)
+    upto = max(later, default=folded)
+    if later:
+        latest = latest_per_key(rows)
+        newest = latest.groupBy("city").agg(F.max("event_time").alias("_newest"))
+        recent = F.col("event_time") > F.col("_newest") - F.make_dt_interval(secs=F.lit(float(ttl)))
+        keep = latest.join(newest, "city").where(recent).select(*latest.columns)
         keep.write.mode("errorifexists").parquet(f"{log_dir}/compacted/upto={upto}-{uuid.uuid4().hex[:12]}")
     committed = _newest_compaction(spark, log_dir)
     if committed is None or committed[0] < upto:

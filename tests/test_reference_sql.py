@@ -14,13 +14,13 @@ import math
 import duckdb
 import pytest
 
-from roadpulse.plans import cleaning, live, reports, serving, streams
+from roadpulse.plans import cleaning, live, nightly, reports, serving, streams
 from roadpulse.plans.reference_sql import reference_queries
 
 from datadirs import data_dir
 
 TABLES = ("snapshot_archive", "metro_areas", "alert_messages", "snapshot_lines", "served_city_counts")
-MODULES = (cleaning, reports, live, serving, streams)
+MODULES = (cleaning, reports, live, serving, streams, nightly)
 JOB_NAMES = {"read_alerts": "read_alerts_job"}
 # Streaming jobs take longer; they are compared on the smallest tables only.
 SLOW = {"expire_live", "stream_alerts", "stream_live_view", "upsert_live", "archive_hourly", "read_snapshot_stream"}
