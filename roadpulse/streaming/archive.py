@@ -18,6 +18,7 @@ from roadpulse.schemas import SNAPSHOT_JSON
 from roadpulse.sources.messages import snapshot_stream
 
 ARCHIVED = "city string, partition int, offset bigint, value string, dt string, hr int"
+FILE_MESSAGES = 10_000
 SUBSCRIBED = "city string, partition int, offset bigint, arrival timestamp, value string"
 
 
@@ -47,9 +48,15 @@ def archive_hourly(stream: DataFrame, path: str, checkpoint: str, trigger: str |
     By default one catch-up run copies everything new and stops
     (``availableNow``); a processing-time ``trigger`` keeps it running.
     Every message is copied, valid or not.
+
+    Messages are first gathered by folder and block of offsets, so that the
+    number of files follows the number of messages and not that of the tasks
+    that read them.  A busy hour of a large city is still written by many tasks.
     """
+    block = F.floor(F.col("offset") / FILE_MESSAGES)
     writer = (
         archive_rows(stream)
+        .repartition("city", "dt", "hr", block)
         .writeStream.format("json")
         .partitionBy("city", "dt", "hr")
         .option("path", path)

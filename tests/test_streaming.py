@@ -238,3 +238,13 @@ def test_attempt_without_marker_is_not_counted(spark, scratch):
     os.makedirs(f"{scratch}/compacted/upto=0-half")  # a compaction that died before its marker
     assert live.compact_live_log(spark, scratch, remove_folded=True).count() == 1
     assert live.read_live_log(spark, scratch).count() == 1
+
+
+def test_archive_files_follow_the_messages_not_the_tasks(spark, scratch, monkeypatch):
+    """Made-up polls of one hour, delivered in eight files: one archive file for each ten offsets."""
+    polls = [("nyc", 1453728825 + i, []) for i in range(40)]
+    builders.messages(spark, polls).repartition(8).write.parquet(f"{scratch}/landing")
+    monkeypatch.setattr(arch, "FILE_MESSAGES", 10)
+    arch.archive_hourly(message_stream(spark, f"{scratch}/landing"), f"{scratch}/archive", f"{scratch}/ckpt").awaitTermination()
+    files = arch.read_archive_json(spark, f"{scratch}/archive").selectExpr("_metadata.file_path", "offset div 10 AS block").distinct().collect()
+    assert len({r.block for r in files}) == 4 and len({r.file_path for r in files}) <= 4
