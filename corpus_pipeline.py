@@ -62,6 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with small_batches(spark):
+        with small_batches(spark, rows=200):
             docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
