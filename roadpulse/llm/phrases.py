@@ -32,7 +32,8 @@ TEXT_BYTES = bytes(
     x + 32 if 65 <= x <= 90 else 32 if x == 9 else 255 if x in b".,;:!?" or 10 <= x <= 13 else x for x in range(256)
 )
 TOGETHER = 2 << 20  # bytes of text that a task counts at once
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
+HELD_WINDOWS = 1_000_000
 TABLE_BITS = 27  # 16 MB for each of two tables, which reach the driver and every executor
 BLOCK_BITS = 1 << 15  # bits that Spark puts into one bitmap
 
@@ -43,19 +44,22 @@ class Words(dict):
     def __init__(self):
         self[PIECE_END] = 0
 
+    def trim(self) -> None:
+        """Start anew once there are too many words."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self[PIECE_END] = 0
+
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
         return number
 
 
 def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, Words]]:
-    """Word numbers of whole texts, about ``TOGETHER`` bytes of one language at a time."""
+    """Word numbers of whole texts, about ``TOGETHER`` bytes of one language at a time; the caller trims the words."""
     words, held = Words(), {}
 
     def numbers(lang: str) -> tuple[str, np.ndarray, Words]:
-        if len(words) > CACHED_WORDS:
-            words.clear()
-            words.__init__()
         # Of white space only spaces are left, so that split() keeps all other characters of a word.
         found = PIECE_END.join(held.pop(lang)).replace(PIECE_END, b" \xff ").split()
         return lang, np.fromiter(map(words.__getitem__, [*found, PIECE_END]), dtype=np.int32, count=len(found) + 1), words
@@ -106,6 +110,7 @@ def frequent_entries(texts: DataFrame, min_count: int, sizes: tuple[int, ...], t
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found, words in numbered(batches):
             seen = [entry for size, (_, entry) in enumerate(runs(lang, found, words, max(sizes), shared.value, bits), 1) if size in sizes]
+            words.trim()
             entry, n = np.unique(np.concatenate(seen), return_counts=True)
             for start in range(0, len(entry), 1 << 16):
                 yield pa.RecordBatch.from_arrays([pa.array(entry[start : start + (1 << 16)]), pa.array(n[start : start + (1 << 16)])], ["entry", "n"])
@@ -119,23 +124,48 @@ def frequent_entries(texts: DataFrame, min_count: int, sizes: tuple[int, ...], t
     return table.ravel()
 
 
+def combined(windows: np.ndarray, n: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Equal windows (columns of word numbers below ``words``) as one, with the sum of their counts."""
+    group = np.int64(0)
+    for column in windows:
+        _, group = np.unique(group * np.int64(words) + column, return_inverse=True)
+    _, first = np.unique(group, return_index=True)
+    return windows[:, first], np.bincount(group, weights=n).astype(np.int64)
+
+
 def longest_windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], longest: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of texts with their counts, as ``lang``, ``w1`` ... and ``n``."""
+    """Distinct windows of texts with their counts, as ``lang``, ``w1`` ... and ``n``.
+
+    Windows are held as numbers until there are ``HELD_WINDOWS`` or too many
+    words, so that a task sends a frequent one once or a few times.
+    """
     columns = [f"w{i}" for i in range(1, longest + 1)]
+    held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def rows(words: Words) -> Iterator[pa.RecordBatch]:
+        names = pa.array([None, *islice(words, 1, None)], type=pa.binary()).cast(pa.string())
+        for lang in list(held):
+            parts = held.pop(lang)
+            windows, n = combined(np.concatenate([x for x, _ in parts], axis=1), np.concatenate([x for _, x in parts]), len(words))
+            for start in range(0, len(n), 1 << 14):
+                some = slice(start, start + (1 << 14))
+                texts = [names.take(pa.array(column[some])) for column in windows]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n[some]), pa.string()), *texts, pa.array(n[some])], ["lang", *columns, "n"])
+
+    words = Words()
     for lang, found, words in numbered(batches):
-        inside, window, group = found > 0, [], np.int64(0)
+        inside = found > 0
         # Lead columns: each word and the words after it, 0 from where its window ends.
+        windows = np.zeros((longest, np.count_nonzero(inside)), dtype=found.dtype)
         for ahead, (alive, _) in enumerate(runs(lang, found, words, longest, tables, bits)):
             column = np.zeros(len(found), dtype=found.dtype)
             column[: len(alive)] = np.where(alive, found[ahead:], 0)
-            window.append(column[inside])
-            _, group = np.unique(group * np.int64(len(words)) + window[-1], return_inverse=True)
-        _, first, n = np.unique(group, return_index=True, return_counts=True)
-        names = pa.array([None, *islice(words, 1, None)], type=pa.binary()).cast(pa.string())
-        for start in range(0, len(first), 1 << 14):
-            some = first[start : start + (1 << 14)]
-            rows = [names.take(pa.array(column[some])) for column in window]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), *rows, pa.array(n[start : start + (1 << 14)])], ["lang", *columns, "n"])
+            windows[ahead] = column[inside]
+        held.setdefault(lang, []).append(combined(windows, np.ones(windows.shape[1]), len(words)))
+        if len(words) > CACHED_WORDS or sum(len(n) for parts in held.values() for _, n in parts) > HELD_WINDOWS:
+            yield from rows(words)
+            words.trim()
+    yield from rows(words)
 
 
 def window_counts(texts: DataFrame, tables: list[np.ndarray], longest: int, bits: int) -> DataFrame:
