@@ -7,7 +7,7 @@ import sys
 from collections.abc import Iterator
 from html import unescape
 from html.parser import HTMLParser
-from itertools import groupby, zip_longest
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,10 +20,17 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html"
-    " legend li main menu nav ol optgroup option p pre section select summary table textarea ul caption".split()
+    " legend li main menu nav ol optgroup option p pre section select summary table textarea ul caption tr".split()
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
-APART = frozenset("mtd mtr text".split())  # parts of formulas and drawings that are placed apart from each other
+APART = frozenset("mtd mtr td text th".split())  # elements in a line that are placed apart from each other
+UNWRITTEN = frozenset("checkbox color file hidden image password radio range".split())  # types of input that show no text of their own
+# Layout stays within these limits, so that the text of a page is never much longer than the page.  No text is cut.
+MAX_OPEN = 512  # elements inside each other; deeper ones stand beside each other
+MAX_NESTED = 16  # lists and tables inside each other; deeper ones are plain lines
+MAX_CELL = 80  # characters that a cell adds to the width of its column
+MAX_INDENT = 240  # characters before an aligned cell
+MAX_COLUMNS = 100  # columns that cells can span
 # Elements that a start tag closes by implication, and the ancestors that stop the search for them.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -78,6 +85,8 @@ class TreeBuilder(HTMLParser):
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "div", "table", "button"})
+        if len(self.open) >= MAX_OPEN:
+            self.open.pop()
         node = Node(tag, dict(attrs))
         if tag in UNDRAWN and self._drawing():
             node.attributes["hidden"] = None
@@ -148,27 +157,28 @@ def _marked(mark: str, lines: list[str]) -> list[str]:
     return [(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)]
 
 
-def _list_lines(node: Node) -> list[str]:
+def _list_lines(node: Node, depth: int) -> list[str]:
     """List items with a bullet or number, and indented without one what stands between them."""
     start = node.attributes.get("start") or "1"
     number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
     lines = []
     for is_item, run in groupby(node.children, lambda child: isinstance(child, Node) and child.tag == "li"):
         if not is_item:
-            lines += _marked("  ", render(list(run)))
+            lines += _marked("  ", render(list(run), depth))
             continue
         for item in run:
             if not hidden(item):
-                lines += _marked(f"{number}. " if node.tag == "ol" else "- ", render(item.children))
+                lines += _marked(f"{number}. " if node.tag == "ol" else "- ", render(item.children, depth))
                 number += 1
     return lines
 
 
-def _sort_table(node: Node, rows: list[list[Node]], beside: list[Node | str], row: list[Node] | None = None) -> None:
+def _sort_table(node: Node, rows: list[list[Node] | None], beside: list[Node | str], row: list[Node] | None = None) -> None:
     """Sort what is in a table into rows of cells and what stands beside them.
 
     Cells without a row share one.  Rows and cells are also found inside
-    elements that don't belong into a table, such as forms.
+    elements that don't belong into a table, such as forms.  None stands
+    between rows where a head, body or foot begins or ends.
     """
     for child in node.children:
         if isinstance(child, str) or child.tag == "table":
@@ -186,34 +196,88 @@ def _sort_table(node: Node, rows: list[list[Node]], beside: list[Node | str], ro
             _sort_table(child, rows, beside, rows[-1])
         elif child.tag in ("thead", "tbody", "tfoot"):
             row = None
+            rows.append(None)
             _sort_table(child, rows, beside)
+            rows.append(None)
         else:
             rest = Node(child.tag, child.attributes)
             _sort_table(child, rows, rest.children, row)
             beside.append(rest)
 
 
-def _table_lines(node: Node) -> list[str]:
-    """Cells in aligned columns, below what else the table has; a cell that spans columns leaves the others empty."""
-    found: list[list[Node]] = []
+def _span(cell: Node, name: str, most: int) -> int:
+    """Columns or rows that a cell spans; 0 rows are all that follow."""
+    value = (cell.attributes.get(name) or "1").strip()
+    count = int(value) if re.fullmatch(r"[0-9]{1,5}", value) else 1
+    return min(count or (most if name == "rowspan" else 1), most)
+
+
+def _placed(rows: list[list[Node] | None], depth: int) -> Iterator[list[tuple[int, list[str]]]]:
+    """Column and lines of each cell that has text, row by row.
+
+    A cell that spans rows keeps its columns in the rows below it free, up to
+    the end of the table's head, body or foot.
+    """
+    taken: dict[int, int] = {}  # column: number of the first row in which it is free again
+    for number, row in enumerate(rows):
+        if row is None:
+            taken.clear()
+            continue
+        column, cells = 0, []
+        for cell in row:
+            while taken.get(column, 0) > number:
+                column += 1
+            if lines := render(cell.children, depth):
+                cells.append((column, lines))
+            width, height = _span(cell, "colspan", MAX_COLUMNS), _span(cell, "rowspan", 65534)
+            if height > 1:
+                taken.update((at, number + height) for at in range(column, min(column + width, MAX_COLUMNS)))
+            column += width
+        yield cells
+
+
+def _table_lines(node: Node, depth: int) -> list[str]:
+    """Cells in aligned columns, below what else the table has.
+
+    A cell that is longer than its column's width moves the rest of its line.
+    """
+    found: list[list[Node] | None] = []
     beside: list[Node | str] = []
     _sort_table(node, found, beside)
-    lines, rows = render(beside), []
-    for row in found:
-        cells: list[list[str]] = []
-        for cell in row:
-            span = cell.attributes.get("colspan") or "1"
-            cells += [render(cell.children)] + [[]] * (min(int(span), 1000) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
-        rows.append(cells)
-    widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*rows, fillvalue=[])]
+    lines, rows = render(beside, depth), list(_placed(found, depth))
+    widths: dict[int, int] = {}
+    for column, cell in (placed for cells in rows for placed in cells):
+        widths[column] = max(widths.get(column, 0), min(max(map(len, cell)), MAX_CELL))
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = min(at, MAX_INDENT)
+        at += widths[column] + 2
     for cells in rows:
-        for parts in zip_longest(*cells, fillvalue=""):
-            lines.append("  ".join(part.ljust(width) for part, width in zip(parts, widths)).rstrip())
+        number = 0
+        while cells:
+            parts, length = [], 0
+            for column, cell in cells:
+                if cell[number]:
+                    gap = max(starts[column] - length, 2 if length else 0)
+                    parts += [" " * gap, cell[number]]
+                    length += gap + len(cell[number])
+            lines.append("".join(parts))
+            number += 1
+            cells = [placed for placed in cells if len(placed[1]) > number]
     return lines
 
 
-def render(children: list[Node | str]) -> list[str]:
-    """Lines of text of a row of nodes, without an empty line at either end."""
+def _field_text(field: Node) -> str:
+    """What an input field or a button made of one shows: its value, or else the hint in it."""
+    own = field.attributes
+    kind = (own.get("type") or "text").lower()
+    if kind in UNWRITTEN:
+        return own.get("alt") or "" if kind == "image" else ""
+    return own.get("value") or own.get("placeholder") or ""
+
+
+def render(children: list[Node | str], depth: int = 0) -> list[str]:
+    """Lines of text of a row of nodes inside ``depth`` lists and tables, without an empty line at either end."""
     out = Lines()
     waiting: list = [iter(children)]
     ends: list[int | None] = []
@@ -231,25 +295,27 @@ def render(children: list[Node | str]) -> list[str]:
             out.end()
         elif child.tag == "img":
             out.text(child.attributes.get("alt") or "")
+        elif child.tag == "input":
+            out.text(f" {_field_text(child)} ")
         elif child.tag == "textarea":
             out.end()
             lines = "".join(plain_text(child)).expandtabs().strip("\n").split("\n")
             if any(lines):
                 out.put(lines)
-        elif child.tag == "li":
+        elif child.tag == "li" and depth < MAX_NESTED:
             out.end()
-            if lines := _marked("- ", render(child.children)):
+            if lines := _marked("- ", render(child.children, depth + 1)):
                 out.put(lines)
         elif child.tag == "option" and child.attributes.get("label"):
             out.end()
             out.text(child.attributes["label"])
             out.end()
-        elif child.tag in ("ul", "ol", "menu", "table", "pre"):
+        elif child.tag == "pre" or (child.tag in ("ul", "ol", "menu", "table") and depth < MAX_NESTED):
             out.end(1)
             if child.tag == "pre":
                 lines = "".join(plain_text(child)).expandtabs().strip("\n").split("\n")
             else:
-                lines = _table_lines(child) if child.tag == "table" else _list_lines(child)
+                lines = (_table_lines if child.tag == "table" else _list_lines)(child, depth + 1)
             if any(lines):
                 out.put(lines)
             out.end(1)
@@ -294,8 +360,11 @@ def visible_text(html: str | Column) -> Column:
 
     Paragraphs, headings, lists and tables stand apart by an empty line, list
     items have bullets or numbers, and table cells are aligned.  Nothing that
-    a browser shows is left out, navigation and footers included; scripts,
-    styles and hidden elements are.  Null and empty pages give empty text.
+    a browser shows is left out, navigation, footers and what stands in form
+    fields included; scripts, styles and hidden elements are.  Null and empty
+    pages give empty text.  Time and length of the text grow in proportion to
+    the page: very wide cells and deeply nested lists lose their alignment,
+    not their text.
     """
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
