@@ -56,8 +56,8 @@ def marker_class(type_, subtype) -> Column:
 
 
 def impact_scale(thumbs) -> Column:
-    """Radius of a live impact circle: thumbs-up count plus 10."""
-    return _col(thumbs) + F.lit(10)
+    """Radius of a live impact circle: thumbs-up count plus 10, null where that is no 32-bit number."""
+    return F.try_add(_col(thumbs), F.lit(10))
 
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}

@@ -124,16 +124,18 @@ KERNEL = tuple(
 )
 
 
-def mercator_cell(lat, lng, zoom: int = 13, radius_px: int = 25) -> tuple:
-    """Columns (cx, cy): the Web Mercator pixel cell of a point.
-
-    The map is ``256 * 2**zoom`` pixels wide and cells are ``radius_px``
-    pixels square.
-    """
+def mercator_pixel(lat, lng, zoom: int = 13) -> tuple:
+    """Columns (x, y): where a point lies on a Web Mercator map that is ``256 * 2**zoom`` pixels wide."""
     width = 256.0 * (2**zoom)
     phi = F.radians(F.col(lat).cast("double"))
     x = (F.col(lng).cast("double") + 180.0) / 360.0 * width
     y = (1.0 - F.log(F.tan(phi) + 1.0 / F.cos(phi)) / math.pi) / 2.0 * width
+    return x, y
+
+
+def mercator_cell(lat, lng, zoom: int = 13, radius_px: int = 25) -> tuple:
+    """Columns (cx, cy): the Web Mercator cell of a point, ``radius_px`` pixels square."""
+    x, y = mercator_pixel(lat, lng, zoom)
     return (
         F.floor(x / radius_px).cast("long").alias("cx"),
         F.floor(y / radius_px).cast("long").alias("cy"),

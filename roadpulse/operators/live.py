@@ -47,18 +47,22 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
-_ALERT = SNAPSHOT_JSON["alerts"].dataType.elementType
-_SNAPSHOT = T.StructType([*SNAPSHOT_JSON.fields, T.StructField("_corrupt", T.StringType())])
 
 
-def _alert_objects(json_text) -> F.Column:
+def _alerts_field(extra: tuple[str, ...]) -> T.StructField:
+    """The field ``alerts`` of a snapshot, with ``extra`` text fields in each alert."""
+    alert = SNAPSHOT_JSON["alerts"].dataType.elementType
+    return T.StructField("alerts", T.ArrayType(T.StructType([*alert.fields, *(T.StructField(name, T.StringType()) for name in extra)])))
+
+
+def _alert_objects(json_text, alert: T.StructType) -> F.Column:
     """The elements of ``alerts`` that are objects, one by one, with the fields the jobs use."""
     values = F.from_json(json_text, "alerts array<variant>")["alerts"]
     objects = F.filter(values, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
-    return F.transform(objects, lambda x: F.from_json(F.to_json(x), _ALERT))
+    return F.transform(objects, lambda x: F.from_json(F.to_json(x), alert))
 
 
-def _decoded(messages: DataFrame, spelled: bool) -> DataFrame:
+def _decoded(messages: DataFrame, spelled: bool, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages with ``value`` replaced by the snapshot's fields and a reason; see ``parse_snapshots``.
 
     The decoding is the only column of a one-element list that is exploded.
@@ -67,15 +71,17 @@ def _decoded(messages: DataFrame, spelled: bool) -> DataFrame:
     """
     text = F.trim(F.col("value"), F.lit(" \t\r\n"))
     keep = [c for c in messages.columns if c != "value"]
-    plain = F.from_json("value", _SNAPSHOT, _STRICT_JSON).alias("_j")
+    field = _alerts_field(extra)
+    snapshot = T.StructType([SNAPSHOT_JSON["time_stamp"], SNAPSHOT_JSON["city"], field, T.StructField("_corrupt", T.StringType())])
+    plain = F.from_json("value", snapshot, _STRICT_JSON).alias("_j")
     content = numbers_as_text("value") if spelled else F.col("value")
     parsed = messages.select(*keep, "value", F.explode(F.array(plain)).alias("_j"))
-    alerts = F.from_json(content, T.StructType([SNAPSHOT_JSON["alerts"]]), _STRICT_JSON)["alerts"] if spelled else F.col("_j.alerts")
+    alerts = F.from_json(content, T.StructType([field]), _STRICT_JSON)["alerts"] if spelled else F.col("_j.alerts")
     whole = F.when(~F.exists(alerts, lambda x: x.isNull()), alerts)
     flagged = F.col("_j._corrupt").isNotNull() | F.col("_j").isNull()
     braces = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
     bad = ~braces | ~is_single(text) | (flagged & ~is_json_object(text))
-    found = F.struct(F.coalesce(whole, _alert_objects(content)).alias("alerts"), bad.alias("bad"))
+    found = F.struct(F.coalesce(whole, _alert_objects(content, field.dataType.elementType)).alias("alerts"), bad.alias("bad"))
     checked = parsed.select(*keep, "_j", F.explode(F.array(found)).alias("_found"))
     reason = (
         F.when(F.col("_found.bad"), F.lit("bad_json"))
@@ -106,18 +112,19 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
     return _decoded(messages, spelled=True)
 
 
-def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...] = ()) -> Split:
+def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> Split:
     """Decoded snapshots of known city topics, and rejected messages.
 
     Rejects carry topic, partition, offset and a reason: a decoding reason
     from ``parse_snapshots`` or 'unknown_city' for a topic that is not a
     known city.  Numbers among the alerts may be spelled differently than in
     the message, with the same value, which saves a third of the decoding.
-    ``keep`` names further columns of ``messages`` that both parts carry along.
+    ``keep`` names further columns of ``messages`` that both parts carry along,
+    and ``extra`` further text fields of the alerts.
     """
     dim = cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True))
     kept = [c for c in ("topic", "partition", "offset", "timestamp", "value", *keep) if c in messages.columns]
-    parsed = _decoded(messages.select(*kept), spelled=False).join(dim, "topic", "left")
+    parsed = _decoded(messages.select(*kept), spelled=False, extra=extra).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
     parsed = parsed.withColumn("reason", reason).drop("_known")
     rows = parsed.where(F.col("reason").isNull()).drop("reason")

@@ -16,15 +16,16 @@ from pyspark.sql import types as T
 
 from roadpulse.operators.clean import CLEAN_KEY, alert_candidates, quarantine_rejects, stamp_local_clock
 from roadpulse.operators.common import pick_per_key
+from roadpulse.operators.gaps import archive_gaps, gap_messages, gap_report
 from roadpulse.operators.hotspots import hotspot_points
 from roadpulse.operators.live import split_messages
 from roadpulse.operators.summaries import daily_subtype_counts, daily_type_counts
 from roadpulse.plans import serving, tables
 from roadpulse.schemas import CLEAN, CLEAN_COLUMNS
-from roadpulse.session import run_dir
+from roadpulse.session import path_exists, run_dir, stored
 from roadpulse.sources.loads import committed_loads, read_loads, write_load
 from roadpulse.sources.messages import message_stream
-from roadpulse.streaming.archive import ARCHIVED, archive_hourly
+from roadpulse.streaming.archive import ARCHIVED, archive_hourly, poll_hour_columns, read_archived_snapshots
 
 REJECTS = T.StructType(
     [
@@ -179,3 +180,32 @@ def daily_city_report(spark: SparkSession, root: str, project: str | None = None
     points = hours.groupBy(*group).agg(F.sum("n").alias("points"), F.min(F.struct(-F.col("n"), "hour"))["hour"].alias("busiest_hour"))
     report = counts.join(subtypes, group, "left").join(points, group, "left")
     return report.select(*group, "count", "rank", "top_subtype", "points", "busiest_hour")
+
+
+def whole_archive(snapshots: DataFrame, restored_dir: str) -> DataFrame:
+    """Archived snapshots together with those restored to ``restored_dir``, as one table."""
+    snapshots = snapshots.select(*_SNAPSHOT)
+    if not path_exists(snapshots.sparkSession, restored_dir):
+        return snapshots
+    return snapshots.unionByName(read_archived_snapshots(snapshots.sparkSession, restored_dir).select(*_SNAPSHOT))
+
+
+def fill_gaps(snapshots: DataFrame, messages: DataFrame, cities: DataFrame, restored_dir: str) -> DataFrame:
+    """Restore snapshots that the archive missed from the broker's messages, and report on every gap.
+
+    They are added to ``restored_dir`` in the hourly archive's layout and as they
+    were sent; archived snapshots stay as they are.  What was restored earlier
+    counts as archived, so a second call restores nothing.
+    """
+    gaps = stored(archive_gaps(whole_archive(snapshots, restored_dir), cities), "gaps")
+    restored = stored(gap_messages(gaps, messages, cities), "gap-messages")
+    hour = poll_hour_columns(F.col("value"), F.timestamp_seconds("at"))
+    copies = restored.select("city", "partition", "offset", "value", *hour)
+    copies.repartition("city", "dt", "hr").write.mode("append").partitionBy("city", "dt", "hr").json(restored_dir)
+    return gap_report(gaps, restored)
+
+
+def repair_archive(spark: SparkSession, root: str, restored_dir: str | None = None) -> DataFrame:
+    """Fill the gaps of each city's archive with snapshots that the broker still holds; one row per gap."""
+    folder = restored_dir or f"{run_dir(spark, 'repair')}/archive"
+    return fill_gaps(tables.archive(spark, root), tables.messages(spark, root), tables.cities(spark, root), folder)

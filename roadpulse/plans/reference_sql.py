@@ -641,8 +641,8 @@ FROM type_counts LEFT JOIN tops USING (date, city, type) LEFT JOIN busy USING (d
 """)
 
 # First report of each incident with an id, and its map cell.
-_INCIDENTS = LIVE_FROM_ARCHIVE[: LIVE_FROM_ARCHIVE.index("latest AS (")].replace("AS type, coalesce", "AS type, e.a.uuid AS uuid, coalesce").replace(
-    "SELECT city, type, subtype, CAST", "SELECT city, type, uuid, subtype, CAST"
+_INCIDENTS = LIVE_FROM_ARCHIVE[: LIVE_FROM_ARCHIVE.index("latest AS (")].replace("AS type, coalesce", "AS type, e.a.uuid AS uuid, e.a.street AS street, coalesce").replace(
+    "SELECT city, type, subtype, CAST", "SELECT city, type, uuid, street, subtype, CAST"
 ) + """firsts AS (
     SELECT city, type, uuid, event_time, lat, lng,
            floor((CAST(lng AS DOUBLE) + 180.0) / 360.0 * 2097152.0 / 25) AS cx,
@@ -659,6 +659,92 @@ FROM firsts a LEFT JOIN firsts j
 WHERE a.type = 'ACCIDENT' GROUP BY a.city, a.uuid, a.event_time, a.lat, a.lng
 """
 
+# Reports at most 300 s and 25 pixels apart, and what chains of them reach.
+MERGED_INCIDENTS = _INCIDENTS.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+pixels AS (
+    SELECT *, (CAST(lng AS DOUBLE) + 180.0) / 360.0 * 2097152.0 AS x,
+           (1.0 - ln(tan(radians(CAST(lat AS DOUBLE))) + 1.0 / cos(radians(CAST(lat AS DOUBLE)))) / pi()) / 2.0 * 2097152.0 AS y
+    FROM firsts
+),
+links AS (
+    SELECT a.city, a.type, a.uuid, b.uuid AS other FROM pixels a JOIN pixels b
+      ON a.city = b.city AND a.type = b.type AND abs(epoch_us(a.event_time) - epoch_us(b.event_time)) <= 300000000
+     AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 625
+),
+reach AS (
+    SELECT * FROM links
+    UNION
+    SELECT r.city, r.type, r.uuid, l.other FROM reach r JOIN links l ON l.city = r.city AND l.type = r.type AND l.uuid = r.other
+),
+groups AS (
+    SELECT r.city, r.type, r.uuid, min(struct_pack(t := f.event_time, u := f.uuid)).u AS head
+    FROM reach r JOIN firsts f ON f.city = r.city AND f.type = r.type AND f.uuid = r.other GROUP BY ALL
+),
+sizes AS (
+    SELECT g.city, g.type, g.head, max(f.event_time) AS last_report, count(*) AS reports
+    FROM groups g JOIN firsts f USING (city, type, uuid) GROUP BY ALL
+)
+SELECT f.city, f.type, f.uuid, f.event_time, f.lat, f.lng, s.last_report, s.reports
+FROM sizes s JOIN firsts f ON f.city = s.city AND f.type = s.type AND f.uuid = s.head
+"""
+
+HOTSPOT_HIT_RATE = _INCIDENTS + """,
+split AS (SELECT max(event_time) - INTERVAL 7 DAY AS moment FROM firsts),
+cells AS (
+    SELECT city, type, cx, cy, count(*) FILTER (event_time <= moment) AS past, count(*) FILTER (event_time > moment) AS recent
+    FROM firsts, split GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city, type ORDER BY past DESC, cx, cy) AS rank FROM cells)
+SELECT city, type, CAST(sum(past) AS BIGINT) AS past, CAST(sum(recent) AS BIGINT) AS recent,
+       CAST(coalesce(sum(recent) FILTER (rank <= 10 AND past > 0), 0) AS BIGINT) AS hits,
+       coalesce(sum(recent) FILTER (rank <= 10 AND past > 0), 0) / sum(recent) AS hit_rate
+FROM ranked GROUP BY city, type HAVING sum(recent) > 0
+"""
+
+WORST_STREETS = _INCIDENTS + """,
+named AS (
+    SELECT city, type, trim(street, E' \\t\\n\\r\\f\\x0B') AS street FROM live_rows
+    WHERE uuid IS NOT NULL AND trim(street, E' \\t\\n\\r\\f\\x0B') <> ''
+    QUALIFY row_number() OVER (PARTITION BY city, type, uuid ORDER BY event_time, live_rows.street) = 1
+),
+counts AS (SELECT city, type, street, count(*) AS alerts FROM named GROUP BY ALL)
+SELECT city, type, CAST(row_number() OVER (PARTITION BY city, type ORDER BY alerts DESC, street) AS INTEGER) AS rank, street, alerts
+FROM counts QUALIFY rank <= 10
+"""
+
+# New alerts in windows of 300 s that ended at least 7 hours before the newest event.
+STREAM_NEW_ALERTS = LIVE_ROWS_CTE.replace(
+    "coalesce(json_extract_string(a, '$.subType')", "json_extract_string(a, '$.uuid') AS uuid, coalesce(json_extract_string(a, '$.subType')"
+).replace("SELECT city, type, subtype, CAST", "SELECT city, type, uuid, subtype, CAST") + """,
+firsts AS (SELECT city, type, min(event_time) AS moment FROM live_rows WHERE uuid IS NOT NULL GROUP BY city, type, uuid)
+SELECT city, type, make_timestamp(epoch_us(moment) // 300000000 * 300000000) AS window_start, count(*) AS new_alerts
+FROM firsts, bounds WHERE (epoch_us(moment) // 300000000 + 1) * 300000000 <= epoch_us(as_of) - 7 * 3600000000
+GROUP BY ALL
+"""
+
+REPAIR_ARCHIVE = LIVE_ROWS_CTE[: LIVE_ROWS_CTE.index("items AS (")] + """
+polls AS (
+    SELECT DISTINCT s.city, s.time_stamp AS gap_start FROM snapshot_archive s JOIN metro_areas USING (city)
+    WHERE s.time_stamp IS NOT NULL AND s.alerts IS NOT NULL
+),
+gaps AS (
+    SELECT city, gap_start, lead(gap_start) OVER (PARTITION BY city ORDER BY gap_start) AS gap_end FROM polls
+    QUALIFY gap_end - gap_start > 300
+),
+restored AS (
+    SELECT DISTINCT g.*, u.time_stamp AS moment, u.value FROM gaps g JOIN usable u ON u.city = g.city AND u.time_stamp > gap_start AND u.time_stamp < gap_end
+),
+times AS (
+    SELECT city, gap_start, gap_end, moment, 1 AS n FROM restored
+    UNION ALL SELECT *, gap_start, 0 FROM gaps
+    UNION ALL SELECT *, gap_end, 0 FROM gaps
+),
+steps AS (SELECT *, lead(moment) OVER (PARTITION BY city, gap_start ORDER BY moment) - moment AS step FROM times)
+SELECT city, make_timestamp(CAST(trunc(gap_start * 1000000) AS BIGINT)) AS gap_start, make_timestamp(CAST(trunc(gap_end * 1000000) AS BIGINT)) AS gap_end,
+       CAST(sum(n) AS BIGINT) AS restored, max(step) AS longest_left
+FROM steps GROUP BY ALL
+"""
+
 # Episodes of the archive that closed over 7 hours before its end, on city days without a live row from the messages.
 ARCHIVE_EXPIRIES = f"""
 WITH streamed AS (SELECT DISTINCT city, CAST(event_time AS DATE) AS day FROM ({LIVE_PROJECTION})),
@@ -743,5 +829,10 @@ def reference_queries() -> dict[str, str]:
         "audit_served_counts": AUDIT_SERVED_COUNTS,
         "daily_city_report": DAILY_CITY_REPORT,
         "accident_jams": ACCIDENT_JAMS,
+        "merged_incidents": MERGED_INCIDENTS,
+        "hotspot_hit_rate": HOTSPOT_HIT_RATE,
+        "worst_streets": WORST_STREETS,
+        "stream_new_alerts": STREAM_NEW_ALERTS,
+        "repair_archive": REPAIR_ARCHIVE,
         "archive_expiries": ARCHIVE_EXPIRIES,
     }

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from roadpulse.functions import hour_label as hour_label_col
 from roadpulse.functions import label_hour
 from roadpulse.operators import hotspots as hot
+from roadpulse.operators import incidents as inc
 from roadpulse.operators import summaries as summ
-from roadpulse.operators.incidents import followers, incidents
 from roadpulse.plans import tables
 
 
@@ -176,7 +176,25 @@ def audit_served_counts(spark: SparkSession, root: str, clean_path: str | None =
     return summ.audit_counts(tables.served_counts(spark, root), daily_type_counts(spark, root, clean_path))
 
 
+def _incidents(spark: SparkSession, root: str) -> DataFrame:
+    return inc.incidents(tables.archive(spark, root, extra=("uuid",)), tables.cities(spark, root))
+
+
 def accident_jams(spark: SparkSession, root: str) -> DataFrame:
     """Traffic jams that begin around each accident within an hour of it."""
-    found = incidents(tables.archive(spark, root, extra=("uuid",)), tables.cities(spark, root))
-    return followers(found, "ACCIDENT", "JAM").withColumnsRenamed({"effects": "jams", "first_effect": "first_jam"})
+    return inc.followers(_incidents(spark, root), "ACCIDENT", "JAM").withColumnsRenamed({"effects": "jams", "first_effect": "first_jam"})
+
+
+def merged_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Road events, each merged from the reports that several drivers made of it."""
+    return inc.merge_reports(_incidents(spark, root))
+
+
+def hotspot_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the latest week's incidents that began in earlier hotspots, per city and type."""
+    return inc.hotspot_hit_rate(_incidents(spark, root))
+
+
+def worst_streets(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The streets of each city with the most alerts of each type."""
+    return inc.worst_streets(tables.archive(spark, root, extra=("uuid", "street")), tables.cities(spark, root), top)

@@ -20,6 +20,7 @@ from roadpulse.sources.city_files import publish_snapshots as publish_op
 from roadpulse.sources.messages import city_topics, message_stream
 from roadpulse.streaming import archive as arch
 from roadpulse.streaming import live as stream_live
+from roadpulse.streaming import new_alerts
 from roadpulse.streaming.expiry import EXPIRY_SCHEMA
 from roadpulse.streaming.expiry import expire_live as expire_op
 
@@ -98,6 +99,15 @@ def expire_live(spark: SparkSession, root: str, ttl_s: float = DEFAULT_TTL_S, la
     return spark.read.schema(EXPIRY_SCHEMA).parquet(f"{work}/expiries")
 
 
+def stream_new_alerts(spark: SparkSession, root: str, window_s: int = 300, lateness_s: int = 7 * 3600) -> DataFrame:
+    """How many new alerts each city and type got in each window of time that is final."""
+    work = run_dir(spark, "new-alerts")
+    split = split_messages(_stream(spark, root), tables.cities(spark, root), extra=("uuid",))
+    rows = live_alert_rows(split.rows.select(F.col("topic").alias("city"), "time_stamp", "alerts"), extra=("uuid",))
+    new_alerts.count_new_alerts(rows, f"{work}/out", f"{work}/checkpoint", window_s, lateness_s).awaitTermination()
+    return new_alerts.read_new_alerts(spark, f"{work}/out")
+
+
 def archive_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Copy every message into city / poll-date / poll-hour folders."""
     work = run_dir(spark, "archive")

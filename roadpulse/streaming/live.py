@@ -48,6 +48,11 @@ def _trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
+def start_stream(writer, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Start a stream that goes on from its checkpoint; without a ``trigger`` it stops when it has caught up."""
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
 def run_until_drained(query: StreamingQuery) -> None:
     """Process everything available, then stop the query."""
     try:
@@ -67,6 +72,11 @@ def _attempts(spark: SparkSession, folder: str, batch: str) -> dict[int, str]:
     return dict(sorted((int(path.getParent().getName()[len("batch=") :]), path.toString()) for path in reversed(attempts)))
 
 
+def committed_batch(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """Folder of the rows that one micro-batch wrote under ``folder``."""
+    return _attempts(spark, folder, str(batch_id)).get(batch_id)
+
+
 def _attempts_after(spark: SparkSession, folder: str, batch: int | None) -> dict[int, str]:
     """Finished attempts of the micro-batches after ``batch``, found one by one, so that older ones aren't listed."""
     if batch is None:
@@ -77,7 +87,7 @@ def _attempts_after(spark: SparkSession, folder: str, batch: int | None) -> dict
     return found
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows once: skip it if an attempt committed.
 
     The marker is added where the cluster's settings leave it out, so that
@@ -103,8 +113,8 @@ def _alert_batches(out_dir: str, cities: DataFrame, reduce_latest: bool, compact
             rows = live_alert_rows(snaps)
             if reduce_latest:
                 rows = latest_per_key(rows)
-            _write_batch(rows, f"{out_dir}/rows", batch_id)
-            _write_batch(split.rejects, f"{out_dir}/rejects", batch_id)
+            write_batch(rows, f"{out_dir}/rows", batch_id)
+            write_batch(split.rejects, f"{out_dir}/rejects", batch_id)
         finally:
             batch.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
