@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED = 200_000  # words and pieces that a task remembers between batches
 TOGETHER = 64  # bytes up to which pieces are merged side by side
+SIDE_BY_SIDE = 1 << 18  # bytes of the pieces that are merged at a time
 NO_PAIR = 1 << 62
 
 
@@ -149,11 +151,11 @@ def merge_together(pieces: list[bytes], leaves: int, joined: PairRanks) -> list[
         ids[lines + gone] = -1
         after[lines + start] = following
         before[lines + following] = start
-        put(tops, gone, np.full(len(live), NO_PAIR))
-        put(tops, start, pairs(lines, start))
         previous = before[lines + start]
-        if len(some := np.flatnonzero(previous >= 0)):
-            put(tops[some], previous[some], pairs(lines[some], previous[some]))
+        some = np.flatnonzero(previous >= 0)
+        changed = np.concatenate([start, previous[some]])
+        ranked = pairs(np.concatenate([lines, lines[some]]), changed)
+        put(np.concatenate([tops, tops, tops[some]]), np.concatenate([gone, changed]), np.concatenate([np.full(len(live), NO_PAIR), ranked]))
     ids = ids.reshape(rows, width)
     kept = ids >= 0
     flat, ends = ids[kept].astype("<i4").tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
@@ -183,19 +185,30 @@ class Encoder:
             else:
                 by_size.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append(piece)
         for leaves, group in by_size.items():
-            for start in range(0, len(group), 1 << 12):
-                part = group[start : start + (1 << 12)]
+            rows = SIDE_BY_SIDE // leaves
+            for start in range(0, len(group), rows):
+                part = group[start : start + rows]
                 self.pieces.update(zip(part, merge_together([x.encode() for x in part], leaves, self.joined)))
 
     def _learn_words(self, words: set[str]) -> None:
-        """Words are kept without the space before them; those in ``open`` end in white space or are empty."""
-        fresh = {word: self.split(" " + word) for word in words.difference(self.words)}
-        self._learn_pieces(set().union(*fresh.values()))
+        """Words are kept without the space before them; those in ``open`` end in white space or are empty.
+
+        The others are split as one text, in which a piece with a space before it starts the next word.
+        """
+        fresh = words.difference(self.words)
+        ajar = [word for word in fresh if not word or word[-1].isspace()]
+        self.open.update(ajar)
+        whole = list(fresh.difference(ajar))
+        pieces = self.split("".join(" " + word for word in whole))
+        apart = [self.split(" " + word) for word in ajar]
+        self._learn_pieces(set(pieces).union(*apart))
         ids = self.pieces.__getitem__
-        for word, pieces in fresh.items():
-            self.words[word] = ids(pieces[0]) if len(pieces) == 1 else b"".join(map(ids, pieces))
-            if not word or word[-1].isspace():
-                self.open.add(word)
+        bounds = [at for at, piece in enumerate(pieces) if piece[0] == " "] + [len(pieces)]
+        found = list(map(ids, pieces))
+        for word, start, end in zip(whole, bounds[:-1], bounds[1:], strict=True):
+            self.words[word] = found[start] if end == start + 1 else b"".join(found[start:end])
+        for word, parts in zip(ajar, apart):
+            self.words[word] = b"".join(map(ids, parts))
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text.
@@ -259,11 +272,19 @@ def decode(spark: SparkSession, ids: str | Column, rank_file: bytes) -> Column:
     shared = spark.sparkContext.broadcast(rank_file)
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: raw for raw, rank in read_ranks(shared.value).items()}.__getitem__
+        token = {rank: raw for raw, rank in read_ranks(shared.value).items()}
+        table = pa.array([token.get(rank) for rank in range(max(token, default=-1) + 1)], type=pa.binary())
         for lists in batches:
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = (b"".join(map(token, ids[i:j].tolist())) for i, j in zip(ends[:-1], ends[1:]))
-            yield pa.array((text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())), type=pa.binary())
+            tokens = table.take(lists.flatten())
+            if tokens.null_count:
+                raise ValueError("a list holds an id that is no token")
+            # The bytes of all tokens stand in a row already, so a text needs only its start and end.
+            _, places, raw = tokens.buffers()
+            starts = np.frombuffer(places, dtype=np.int32) if places else np.zeros(1, dtype=np.int32)
+            counts = lists.value_lengths().fill_null(0).to_numpy()
+            ends = starts[tokens.offset + np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+            texts = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), raw])
+            yield pc.if_else(lists.is_valid(), texts, None) if lists.null_count else texts
 
     of_batches.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(of_batches, "binary")(ids)

@@ -6,20 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from roadpulse.session import run_dir
+from roadpulse.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back.
-
-    The written table cuts the lineage: executors lost later cost no
-    recomputation, and several readers share one computation.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["open_folder", "small_batches", "stored"]
 
 
 @contextmanager

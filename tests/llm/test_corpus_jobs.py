@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -223,3 +224,15 @@ def test_page_text_of_fields_formulas_and_drawings():
 def test_page_text_without_head_end_and_body_tags():
     assert page_text("<html><head>\n<title>t</title><meta charset=utf-8><p>text<p>more") == "text\n\nmore"
     assert page_text("<head><style>x</style> text <b>more</b>") == "text more"
+
+
+def test_byte_bpe_of_odd_white_space_and_unknown_ids(spark, ranks):
+    """Words that start, end or consist of white space, in texts made up of random pieces."""
+    rng = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", " ", "　", "\x1c", "it's", "Überzahl", "a1b2", "...", "x" * 70, "\U0001f600", "don't\n", "'"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
+    assert [x.tolist() for x in byte_bpe.Encoder(byte_bpe.read_ranks(ranks)).encode_batch(texts)] == [library.encode_ordinary(text) for text in texts]
+    lists = spark.createDataFrame([(1, [64, 65]), (2, None), (3, []), (4, [66])], "id long, ids array<int>").coalesce(1)
+    got = {r.id: r.raw for r in lists.select("id", byte_bpe.decode(spark, "ids", ranks).alias("raw")).collect()}
+    assert got == {1: bytes(library.decode_bytes([64, 65])), 2: None, 3: b"", 4: bytes(library.decode_bytes([66]))}
