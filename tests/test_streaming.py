@@ -230,10 +230,10 @@ def test_attempt_without_marker_is_not_counted(spark, scratch):
     rows = spark.createDataFrame([], LIVE_ROW).unionByName(
         live.latest_per_key(spark.sql("select 'nyc' city, 'JAM' type, '' subtype, float(1) lat, float(2) lng, 3 numofthumbsup, timestamp '2025-03-21 00:00:00' event_time"))
     )
-    live._write_batch(rows, f"{scratch}/rows", 0)
+    live.write_batch(rows, f"{scratch}/rows", 0)
     os.remove(glob.glob(f"{scratch}/rows/batch=0/attempt=*/_SUCCESS")[0])
-    live._write_batch(rows, f"{scratch}/rows", 0)
-    live._write_batch(rows, f"{scratch}/rows", 0)
+    live.write_batch(rows, f"{scratch}/rows", 0)
+    live.write_batch(rows, f"{scratch}/rows", 0)
     assert live.read_live_log(spark, scratch).count() == 1
     os.makedirs(f"{scratch}/compacted/upto=0-half")  # a compaction that died before its marker
     assert live.compact_live_log(spark, scratch, remove_folded=True).count() == 1
