@@ -114,6 +114,28 @@ def test_top_k_equals_brute_force(spark):
         assert sorted((r["rank"], -r["score"], r["vec_id"]) for r in found if r["query_id"] == query) == [(n, *x) for n, x in enumerate(best, 1)]
 
 
+def test_vector_index_skips_shards_and_counts_copies_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ball_tree, "SHARD_ROWS", 50)
+    rng = np.random.default_rng(3)
+    rows = [(i, (rng.integers(0, 5, 6) + 100 * (i % 4) * np.eye(6, dtype=int)[i % 4]).tolist(), "x") for i in range(600)]
+    table = spark.createDataFrame([*rows, *rows[:50], (None, [1] * 6, "x"), (7, [0] * 6, "x")], "id long, vector array<long>, score string")
+    folder = ball_tree.write_index(table, str(tmp_path / "index"))
+    shards = spark.read.parquet(f"{folder}/index")
+    assert shards.count() >= 12
+    # Without the shards that the query can't need, the answer stays the same.
+    query = table.where("id = 3")
+    best = sorted((-int(np.dot(v, rows[3][1])), i) for i, v, _ in rows if i != 3)[:4]
+    expected = [(3, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, ball_tree.search_index(folder, query, 4).collect())) == expected
+    for row in shards.collect():
+        if np.dot(row["center"], rows[3][1]) + row["radius"] * np.linalg.norm(rows[3][1]) < -best[-1][0] - 1:
+            (tmp_path / "index" / row["file"]).rename(tmp_path / row["file"])
+    assert len(list((tmp_path / "index").glob("*.tree"))) < shards.count()
+    assert sorted(map(tuple, ball_tree.search_index(folder, query, 4).collect())) == expected
+    assert ball_tree.top_k(table.limit(0), table, 4).count() == 0
+    assert ball_tree.search_index(folder, table.limit(0), 4).count() == 0
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 30
     pages = spark.createDataFrame([(3, "http://a/ b\n", long), (1, None, long), (2, "u", None), (4, "u", "x"), (5, "u", "x")], "page_id long, url string, html string")
