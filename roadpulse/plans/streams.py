@@ -17,7 +17,7 @@ from roadpulse.plans import tables
 from roadpulse.session import run_dir, shared_dir
 from roadpulse.sources.city_files import ingest_city_files as ingest_op
 from roadpulse.sources.city_files import publish_snapshots as publish_op
-from roadpulse.sources.messages import city_topics, message_stream
+from roadpulse.sources.messages import message_stream
 from roadpulse.streaming import archive as arch
 from roadpulse.streaming import live as stream_live
 from roadpulse.streaming import new_alerts
@@ -26,8 +26,8 @@ from roadpulse.streaming.expiry import expire_live as expire_op
 
 
 def _stream(spark: SparkSession, root: str, known_only: bool = False) -> DataFrame:
-    topics = city_topics(tables.cities(spark, root)) if known_only else None
-    return message_stream(spark, tables.messages_path(root), topics)
+    cities = tables.cities(spark, root) if known_only else None
+    return message_stream(spark, tables.messages_path(root), cities)
 
 
 def read_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -21,25 +21,26 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def message_stream(
     spark: SparkSession,
-    source: str,
-    topics: list[str] | None = None,
+    source: str | None,
+    cities: DataFrame | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
     """One stream over all city topics, with one explicit message schema.
 
-    ``fmt='kafka'`` subscribes to ``topics`` on a broker (``options`` hold
-    the bootstrap servers and limits such as ``maxOffsetsPerTrigger``).
-    Otherwise ``source`` is a folder (or a single file) of stored messages
-    replayed as a file stream, and messages of other topics are filtered
-    out.  Either way the rows are (topic, partition, offset, timestamp,
-    value).
+    ``fmt='kafka'`` subscribes to the topics of ``cities`` on a broker
+    (``options`` hold the bootstrap servers and limits such as
+    ``maxOffsetsPerTrigger``).  Otherwise ``source`` is a folder (or a single
+    file) of stored messages replayed as a file stream, and messages of other
+    topics are left out by a semi join, which reads the city table anew for
+    each micro-batch.  Either way the rows are (topic, partition, offset,
+    timestamp, value).
     """
     opts = dict(options or {})
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**opts)
-        if topics is not None:
-            reader = reader.option("subscribe", ",".join(topics))
+        if cities is not None:
+            reader = reader.option("subscribe", ",".join(city_topics(cities)))
         raw = reader.load()
         return raw.select(
             "topic",
@@ -49,8 +50,8 @@ def message_stream(
             F.col("value").cast("string").alias("value"),
         )
     stream = spark.readStream.schema(MESSAGE).options(**opts).format(fmt).load(streamable(source))
-    if topics is not None:
-        stream = stream.where(F.col("topic").isin(topics))
+    if cities is not None:
+        stream = stream.join(cities.select(F.col("city").alias("topic")), "topic", "left_semi")
     return stream
 
 

@@ -124,6 +124,22 @@ def test_archive_copies_each_message_once_after_restart(spark, scratch):
     assert stored.select("city", "partition", "offset").distinct().count() == messages.count()
 
 
+def test_subscription_resumes_and_leaves_out_unknown_cities(spark, scratch):
+    """Stopped after half of the messages, it goes on with the rest and stores none twice."""
+    root = data_dir("sf0.001")
+    messages, paths = _split_messages(spark, root, f"{scratch}/parts")
+    cities = spark.read.schema(CITY).parquet(f"{root}/metro_areas.parquet")
+    topics = sorted(r["topic"] for r in messages.select("topic").distinct().collect())
+    known = cities.where(F.col("city").isin(topics[1:]))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/messages", f"{scratch}/ckpt"
+    for chunk in (paths[:2], paths[2:]):
+        _stage(spark, chunk, landing)
+        arch.subscribe_to_files(message_stream(spark, landing, known), out, ckpt).awaitTermination()
+    kept = {r["city"] for r in known.collect()}
+    expected = messages.where(F.col("topic").isin(*kept)).select("topic", "partition", "offset", "timestamp", "value")
+    assert kept and _rows(arch.read_subscription(spark, out)) == _rows(expected)
+
+
 def _brute_force_expiries(rows: pd.DataFrame, ttl_s: float, lateness_s: float) -> collections.Counter:
     """Episodes per key by sorting all reports, the plain way."""
     watermark = rows["event_time"].max() - pd.Timedelta(seconds=lateness_s)
