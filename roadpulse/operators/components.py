@@ -17,10 +17,11 @@ def _point_to_minimum(edges: DataFrame, pointing: DataFrame) -> DataFrame:
     """Replace every edge (a, b) by (b, smallest neighbour of a or a itself).
 
     The minima are written first, so that the join reads two plain tables
-    and Spark can split the edges of a node that has very many of them.
+    and Spark can split the edges of a node that has very many of them.  They
+    grow with the nodes, so they are never sent through the driver.
     """
     minima = stored(edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "minima")
-    return pointing.join(minima, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+    return pointing.join(minima.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
 
 
 def connected(links: DataFrame) -> DataFrame:

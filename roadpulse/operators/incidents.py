@@ -67,7 +67,8 @@ def merge_reports(found: DataFrame, within_s: int = 300, within_px: float = 25.0
     Reports are first put into blocks of space and time so small that all
     reports in one belong together.  Only reports of neighbouring blocks are
     compared, and the blocks are what is chained, so a crowded place costs one
-    node for each few minutes, however many drivers report it.
+    node for each few minutes, however many drivers report it.  Blocks and
+    links grow with the reports, so joins shuffle them and none is broadcast.
     """
     side, span = 0.7 * within_px, within_s * 1_000_000  # the diagonal of a block is a little shorter than within_px
     x, y = mercator_pixel("lat", "lng")
@@ -85,9 +86,9 @@ def merge_reports(found: DataFrame, within_s: int = 300, within_px: float = 25.0
     gaps = [F.greatest(F.col(f"_other.{n}") * side - F.col(p), F.col(p) - (F.col(f"_other.{n}") + 1) * side, F.lit(0.0)) for n, p in (("x", "_px"), ("y", "_py"))]
     reach = reach.where(gaps[0] * gaps[0] + gaps[1] * gaps[1] <= within_px**2 + 0.001)
     close = (F.pow(F.col("_x") - F.col("_px"), 2) + F.pow(F.col("_y") - F.col("_py"), 2) <= within_px**2) & (F.abs(F.col("_at") - F.col("_pt")) <= span)
-    links = reach.join(points, F.col("_other") == F.col(b)).where(close).select("_from", "_other").distinct()
+    links = reach.join(points.hint("merge"), F.col("_other") == F.col(b)).where(close).select("_from", "_other").distinct()
 
-    merged = placed.join(connected(links), F.col(b) == F.col("node"), "left")
+    merged = placed.join(connected(links).hint("merge"), F.col(b) == F.col("node"), "left")
     first = F.min(F.struct("event_time", "uuid", "lat", "lng")).alias("_first")
     incident = merged.groupBy("city", "type", F.coalesce("component", b).alias("_incident")).agg(
         first, F.max("event_time").alias("last_report"), F.count(F.lit(1)).alias("reports")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from datadirs import data_dir
-from roadpulse.plans import cleaning, live, reports
+from roadpulse.operators.components import _point_to_minimum
+from roadpulse.operators.incidents import incidents, merge_reports
+from roadpulse.plans import cleaning, live, reports, tables
 from roadpulse.sources.archive import read_alerts, write_alerts
 
 
@@ -64,3 +66,13 @@ def test_cleaning_shuffles_alert_rows_once(spark):
     text = plan(cleaning.clean_alerts(spark, data_dir("sf0.001")))
     hashed = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or line.startswith("Arguments: hashpartitioning")]
     assert len(hashed) == 1
+
+
+def test_merging_reports_broadcasts_no_reports(spark):
+    found = incidents(tables.archive(spark, data_dir("sf0.001"), extra=("uuid",)), tables.cities(spark, data_dir("sf0.001"))).checkpoint()
+    assert "BroadcastHashJoin" not in plan(merge_reports(found))
+
+
+def test_component_search_broadcasts_no_nodes(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    assert "BroadcastHashJoin" not in plan(_point_to_minimum(links, links))
