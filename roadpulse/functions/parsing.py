@@ -6,6 +6,8 @@ expressions only, so they stay inside whole-stage code generation, and
 return null instead of failing on dirty input.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ DECIMAL_CHARS = "0123456789.+-eE \t\r\n"
 INTEGER_CHARS = "0123456789+- \t\r\n"
 
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Text up to the next comma outside strings.
-_UP_TO_COMMA = r"(?:[^\",]++|" + JSON_STRING + ")*+(?:,|$)"
+# An object without lists or further objects, such as an alert.
+_FLAT_OBJECT = r"\{(?:[^\"{}\[\]]++|" + JSON_STRING + r")*+\}"
+# Text up to the next comma outside strings and flat objects.
+_UP_TO_COMMA = r"(?:[^\",{]++|" + JSON_STRING + "|" + _FLAT_OBJECT + r"|\{)*+(?:,|$)"
 # The next number outside strings, after all that stands before it.
 _NEXT_NUMBER = r"\G((?:[^\"0-9-]++|" + JSON_STRING + r")*+)(-?[0-9][0-9.eE+-]*+)"
 
@@ -56,14 +60,18 @@ def numbers_as_text(json_text) -> Column:
     return F.regexp_replace(_col(json_text), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def object_members(json_text) -> Column:
     """The members of a JSON object as written, names included, for objects of any depth.
 
-    The text between the outer braces is cut at its commas outside strings.
+    The text between the outer braces is cut at its commas outside strings
+    and flat objects, so that a list of alerts gives one piece for each alert.
     A piece begins a member if all brackets before it are closed.
     """
-    text = _col(json_text)
-    body = F.substring(text, F.lit(2), F.length(text) - 2)
 
     def step(at: Column, piece: Column) -> Column:
         bare = F.regexp_replace(piece, JSON_STRING, "")
@@ -76,11 +84,18 @@ def object_members(json_text) -> Column:
         )
 
     none = F.struct(F.lit(1).alias("place"), F.lit(0).alias("depth"), F.array().cast("array<int>").alias("starts"))
-    pieces = F.regexp_extract_all(body, F.lit(_UP_TO_COMMA), F.lit(0))
-    starts = F.aggregate(pieces, none, step, lambda at: F.array_append(at["starts"], at["place"] + 1))
-    ends = F.slice(starts, F.lit(2), F.size(starts))
-    spans = F.filter(F.arrays_zip(starts.alias("from"), ends.alias("to")), lambda x: x["to"].isNotNull())
-    return F.transform(spans, lambda x: F.trim(F.substring(body, x["from"], x["to"] - x["from"] - 1), F.lit(" \t\r\n")))
+
+    def members(body: Column) -> Column:
+        pieces = F.regexp_extract_all(body, F.lit(_UP_TO_COMMA), F.lit(0))
+        found = F.aggregate(pieces, none, step, lambda at: F.array_append(at["starts"], at["place"] + 1))
+        return _bound(found, lambda starts: cut(body, starts))
+
+    def cut(body: Column, starts: Column) -> Column:
+        ends = F.slice(starts, F.lit(2), F.size(starts))
+        spans = F.filter(F.arrays_zip(starts.alias("from"), ends.alias("to")), lambda x: x["to"].isNotNull())
+        return F.transform(spans, lambda x: F.trim(F.substring(body, x["from"], x["to"] - x["from"] - 1), F.lit(" \t\r\n")))
+
+    return _bound(_col(json_text), lambda text: _bound(F.substring(text, F.lit(2), F.length(text) - 2), members))
 
 
 def is_single(json_text) -> Column:

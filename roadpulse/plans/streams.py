@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.live import DEFAULT_TTL_S, latest_per_key, live_alert_rows, split_messages
 from roadpulse.operators import live as live_ops
 from roadpulse.plans import tables
-from roadpulse.session import run_dir, shared_dir
+from roadpulse.session import run_dir, shared_dir, stored
 from roadpulse.sources.city_files import ingest_city_files as ingest_op
 from roadpulse.sources.city_files import publish_snapshots as publish_op
 from roadpulse.sources.messages import message_stream
@@ -139,10 +139,11 @@ def replay_city_files(spark: SparkSession, root: str, rejects_dir: str | None =
     """
     work = run_dir(spark, "replay")
     split = ingest_op(tables.city_lines(spark, root))
+    accepted = stored(split.rows, "accepted-lines")  # read for rejects and messages, but taken apart once
     polled = F.from_json("value", "time_stamp double")["time_stamp"].isNotNull()
-    untimed = split.rows.where(~polled).drop("value").withColumn("reason", F.lit("no_time_stamp"))
+    untimed = accepted.where(~polled).drop("value").withColumn("reason", F.lit("no_time_stamp"))
     tables.store_rejects(split.rejects.unionByName(untimed), "replay", rejects_dir)
-    messages = split.rows.where(polled).select(
+    messages = accepted.where(polled).select(
         F.col("city").alias("topic"),
         F.lit(0).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),

@@ -52,11 +52,14 @@ def archive_hourly(stream: DataFrame, path: str, checkpoint: str, trigger: str |
     Messages are first gathered by folder and block of offsets, so that the
     number of files follows the number of messages and not that of the tasks
     that read them.  A busy hour of a large city is still written by many tasks.
+    Opening files takes longer than filling them, so the number of writing tasks
+    is Spark's number of shuffle partitions, however few bytes there are.
     """
+    tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.floor(F.col("offset") / FILE_MESSAGES)
     writer = (
         archive_rows(stream)
-        .repartition("city", "dt", "hr", block)
+        .repartition(tasks, "city", "dt", "hr", block)
         .writeStream.format("json")
         .partitionBy("city", "dt", "hr")
         .option("path", path)

@@ -16,6 +16,7 @@ def test_city_lines_keep_their_text(spark):
         r'{"q":"a\"},{\"city\":1","e":[]}': r'{"q":"a\"},{\"city\":1","e":[],"city":"x"}',
         "{}": '{"city":"x"}',
     }
+    lines['{"l":[{"a":"}{,","b":1}, {"a":[{}],"c":{"d":2}}],"m":{"n":"]"},"o":3}'] = '{"l":[{"a":"}{,","b":1}, {"a":[{}],"c":{"d":2}}],"m":{"n":"]"},"o":3,"city":"x"}'
     deep = '{"in":' + '[{"city":' * 100 + "1" + "}]" * 100
     lines[deep + ', "city" : {"a":[1,{"b":2}]},"z":[ ]}'] = deep + ',"z":[ ],"city":"x"}'
     refused = ['{"a":1} {"b":2}', '{"a":1},{"b":2}', "{'a':1}", "[1]", "", '{"a":', None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from datadirs import data_dir
+from roadpulse.functions.parsing import object_members
 from roadpulse.operators.components import _point_to_minimum
 from roadpulse.operators.incidents import incidents, merge_reports
 from roadpulse.plans import cleaning, live, reports, tables
@@ -76,3 +77,8 @@ def test_merging_reports_broadcasts_no_reports(spark):
 def test_component_search_broadcasts_no_nodes(spark):
     links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
     assert "BroadcastHashJoin" not in plan(_point_to_minimum(links, links))
+
+
+def test_members_of_a_line_are_looked_for_once(spark):
+    members = spark.createDataFrame([('{"a":1}',)], "line string").select(object_members("line"))
+    assert members.columns[0].count("regexp_extract_all(") == 1
