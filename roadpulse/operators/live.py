@@ -36,7 +36,7 @@ from roadpulse.operators.clean import Split, explode_alerts
 from roadpulse.operators.common import pick_per_key
 from roadpulse.operators.hotspots import heat_density, with_city_center
 from roadpulse.schemas import LIVE_COLUMNS, LIVE_KEY, SNAPSHOT_JSON
-from roadpulse.session import shared_dir
+from roadpulse.session import shared_dir, stored
 
 DEFAULT_TTL_S = 300
 
@@ -112,7 +112,7 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
     return _decoded(messages, spelled=True)
 
 
-def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> Split:
+def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...] = (), extra: tuple[str, ...] = (), store: bool = False) -> Split:
     """Decoded snapshots of known city topics, and rejected messages.
 
     Rejects carry topic, partition, offset and a reason: a decoding reason
@@ -120,13 +120,16 @@ def split_messages(messages: DataFrame, cities: DataFrame, keep: tuple[str, ...]
     known city.  Numbers among the alerts may be spelled differently than in
     the message, with the same value, which saves a third of the decoding.
     ``keep`` names further columns of ``messages`` that both parts carry along,
-    and ``extra`` further text fields of the alerts.
+    and ``extra`` further text fields of the alerts.  With ``store``, decoded
+    messages are written first, for callers that read the parts several times.
     """
     dim = cities.select(F.col("city").alias("topic")).withColumn("_known", F.lit(True))
     kept = [c for c in ("topic", "partition", "offset", "timestamp", "value", *keep) if c in messages.columns]
     parsed = _decoded(messages.select(*kept), spelled=False, extra=extra).join(dim, "topic", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_city")))
     parsed = parsed.withColumn("reason", reason).drop("_known")
+    if store:
+        parsed = stored(parsed, "decoded-messages")
     rows = parsed.where(F.col("reason").isNull()).drop("reason")
     rejects = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", *keep, "reason")
     return Split(rows, rejects)

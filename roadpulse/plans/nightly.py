@@ -96,7 +96,7 @@ def refresh(messages: DataFrame, cities: DataFrame, project: str) -> None:
     archive_hourly(messages, f"{project}/archive", f"{project}/checkpoints/archive").awaitTermination()
 
     def merge(copies: DataFrame, batch: int) -> None:
-        split = split_messages(copies.withColumnRenamed("city", "topic"), cities, keep=("dt", "hr"))
+        split = split_messages(copies.withColumnRenamed("city", "topic"), cities, keep=("dt", "hr"), store=True)
         nothing = {"time_stamp": F.lit(None).cast("double"), "pos": F.lit(None).cast("int")}
         broken = split.rejects.withColumnRenamed("topic", "city").withColumns(nothing)
         snapshots = split.rows.drop("city").withColumnRenamed("topic", "city").select(*_SNAPSHOT)

@@ -8,6 +8,7 @@ from datadirs import data_dir
 from roadpulse.functions.parsing import object_members
 from roadpulse.operators.components import _point_to_minimum
 from roadpulse.operators.incidents import incidents, merge_reports
+from roadpulse.operators.live import split_messages
 from roadpulse.plans import cleaning, live, reports, tables
 from roadpulse.sources.archive import read_alerts, write_alerts
 
@@ -82,3 +83,9 @@ def test_component_search_broadcasts_no_nodes(spark):
 def test_members_of_a_line_are_looked_for_once(spark):
     members = spark.createDataFrame([('{"a":1}',)], "line string").select(object_members("line"))
     assert members.columns[0].count("regexp_extract_all(") == 1
+
+
+def test_stored_messages_are_not_decoded_again(spark):
+    root = data_dir("sf0.001")
+    split = split_messages(tables.messages(spark, root), tables.cities(spark, root), store=True)
+    assert "from_json" not in plan(split.rows) + plan(split.rejects)
