@@ -74,13 +74,18 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and checksums of every document's byte-level BPE ids and of the text decoded from them."""
-    return encoded(spark, read_table(spark, root, "documents")).drop("ids")
+    with small_batches(spark):
+        return encoded(spark, read_table(spark, root, "documents")).drop("ids")
 
 
 def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Token ids of every document with checksums of the ids and of their decoded bytes."""
+    """Token ids of every document with checksums of the ids and of their decoded bytes.
+
+    The ids are stored before they are decoded, so that a task needs one Python
+    process at a time and not one for each direction.
+    """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = docs.select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
+    ids = stored(docs.select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids")), "byte-bpe-ids")
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

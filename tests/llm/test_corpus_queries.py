@@ -218,3 +218,8 @@ def test_pipeline_stages(spark, folders):
     final = _by_id(corpus_pipeline.run(spark, root))
     assert final and final.keys() <= unique.keys()
     assert all(row["decoded_sha256"] == _sha(DOCS[i]) for i, row in final.items())
+
+
+def test_byte_bpe_needs_one_python_process_at_a_time(spark, folders):
+    steps = queries.byte_bpe_tokens(spark, folders[0])._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("ArrowEvalPython") == 1
