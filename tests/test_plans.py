@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import builders
 from datadirs import data_dir
 from roadpulse.functions.parsing import object_members
 from roadpulse.operators.components import _point_to_minimum
-from roadpulse.operators.incidents import incidents, merge_reports
+from roadpulse.operators.incidents import merge_reports
 from roadpulse.operators.live import split_messages
-from roadpulse.plans import cleaning, live, reports, tables
+from roadpulse.plans import cleaning, live, reports
 from roadpulse.sources.archive import read_alerts, write_alerts
 
 
@@ -71,8 +72,9 @@ def test_cleaning_shuffles_alert_rows_once(spark):
 
 
 def test_merging_reports_broadcasts_no_reports(spark):
-    found = incidents(tables.archive(spark, data_dir("sf0.001"), extra=("uuid",)), tables.cities(spark, data_dir("sf0.001"))).checkpoint()
-    assert "BroadcastHashJoin" not in plan(merge_reports(found))
+    rows = [("atlanta", "JAM", f"u{i}", 1453728825 + 200 * i, 33.75, -84.39) for i in range(4)]  # made up for the test
+    found = spark.createDataFrame(rows, "city string, type string, uuid string, t long, lat float, lng float")
+    assert "BroadcastHashJoin" not in plan(merge_reports(found.withColumn("event_time", F.timestamp_seconds("t")).drop("t")))
 
 
 def test_component_search_broadcasts_no_nodes(spark):
@@ -86,6 +88,7 @@ def test_members_of_a_line_are_looked_for_once(spark):
 
 
 def test_stored_messages_are_not_decoded_again(spark):
-    root = data_dir("sf0.001")
-    split = split_messages(tables.messages(spark, root), tables.cities(spark, root), store=True)
+    message = ("atlanta", 0, 0, '{"time_stamp":1,"alerts":[]}')  # made up for the test
+    messages = spark.createDataFrame([message], "topic string, partition int, offset long, value string")
+    split = split_messages(messages, builders.cities(spark), store=True)
     assert "from_json" not in plan(split.rows) + plan(split.rejects)
