@@ -1,44 +1,55 @@
-"""Katz backoff language model over word pairs, learned and applied as Spark jobs."""
+"""Katz backoff language model over word pairs, learned and applied as Spark jobs.
+
+Tasks exchange packed arrays of pairs, dealt out to buckets by their words.
+The most frequent words have small numbers, which keeps the arrays short; any
+other word goes by a hash of 63 bits.  Both kinds have counts of their own, and
+nothing limits how many words there are.  Among a hundred million different
+words, the chance that any two share a hash is one in two thousand.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import lru_cache
+from hashlib import shake_128
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.storage import stored
-from roadpulse.llm.token_files import pack, unpack
+from roadpulse.llm.storage import small_batches, stored
 
-END = b"\n"  # ends every text and comes before its first word; no word holds white space
+END = 0  # ends every text and comes before its first word
 SYMBOLS = 1 << 16
-OTHER = SYMBOLS - 1
+OTHER = SYMBOLS - 1  # no word has this number
+NUMBERED = 1 << 20
+HASHED = np.int64(-1 << 63)  # set in the ids of words without a number, which are negative
 LARGEST_DISCOUNTED = 5
-BUCKET_TOKENS = 2_500_000
-BATCH_TOKENS = 400_000
+BUCKET_TOKENS = 4_000_000
+LEAST_BUCKETS = 32
+BATCH_BYTES = 6 << 20
+BLOCK_BYTES = 1 << 20
+# A-Z in lower case and all white space as spaces.
+PLAIN = bytes(x + 32 if 65 <= x <= 90 else 32 if 9 <= x <= 13 else x for x in range(256))
+LETTERS = np.frombuffer(shake_128(b"letters").digest(256 * 8), "<u8")
+BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass
 class Model:
     """Counts and weights of all words and pairs.
 
-    The most frequent 65,534 words have numbers that every task knows, with a
-    few figures for each.  ``pairs`` is the stored table of the counts of
-    their pairs.  All other words, and all pairs that have one, are in the
-    stored table ``terms``, whose size nothing limits: what each adds to
-    the scores of a text that has it.
+    ``vocabulary`` has the hashes of the words that have numbers, in the order
+    of these; every task knows their counts.  ``pairs`` is the stored table of
+    all pairs, one row for each bucket, and has the counts of all other words.
     """
 
     pairs: DataFrame | None
-    terms: DataFrame | None
-    vocabulary: list[bytes]
+    vocabulary: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
@@ -48,238 +59,288 @@ class Model:
     backoff: np.ndarray | None = None
 
     def lower(self) -> np.ndarray:
-        """Each symbol's probability without context: counts plus one, with the last place for all words without a number."""
-        share = np.zeros(SYMBOLS)
-        share[: len(self.vocabulary)] = (self.counts[: len(self.vocabulary)] + 1) / (self.tokens + self.distinct + 1)
-        share[OTHER] = 1 - share.sum()
+        """Each number's probability without context: counts plus one, with ``OTHER`` for all words without a number."""
+        share = np.where(self.counts > 0, self.counts + 1, 0) / self.total
+        share[END] = (self.counts[END] + 1) / self.total
+        share[OTHER] = max(1 - share.sum(), 0)
         return share
 
+    @property
+    def total(self) -> float:
+        return float(self.tokens + self.distinct + 1)
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
 
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    powers = np.full(1 << bits, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
-def _bucket(before: np.ndarray, word: np.ndarray, counts: np.ndarray, tokens: int, buckets: int) -> np.ndarray:
-    """Bucket of each pair: by its first word, over several buckets if that word is very frequent."""
-    spread = 1 + 2 * counts[before] * buckets // max(tokens, 1)
-    return (before * 40503 + word * 30011 % spread) % buckets
 
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, with ``END`` before the first text and after each, and each text's number of tokens.
 
-def _symbol_batches(batches: Iterator[pa.RecordBatch], numbers: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]]:
-    """Pairs of numbered words of some documents: first, second, the document's place, and the documents' keys."""
-    keys, symbols = [], []
+    A word's hash is a polynomial of its letters, taken from running sums over a block of text.
+    """
+    raw = b" ".join(texts).translate(PLAIN)
+    found, places, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while start < len(raw):
+        stop = raw.find(b" ", start + BLOCK_BYTES)
+        stop = len(raw) if stop < 0 else stop
+        data = np.frombuffer(b" " + raw[start:stop] + b" ", np.uint8)
+        bits = len(data).bit_length()
+        edges = np.flatnonzero(np.diff(data == 32))
+        first, last = edges[::2], edges[1::2]
+        sums = np.cumsum(LETTERS[data] * _powers(BASE, bits)[: len(data)])
+        found.append((sums[last] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), bits)[first])
+        places.append(start + first)
+        start = stop
+    hashes = np.concatenate(found)
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    sizes = np.diff(np.searchsorted(np.concatenate(places), ends), prepend=0)
+    tokens = np.full(len(hashes) + len(texts) + 1, END, dtype=np.uint64)
+    tokens[np.arange(1, len(hashes) + 1) + np.repeat(np.arange(len(texts)), sizes)] = hashes ^ hashes >> np.uint64(29)
+    return tokens, sizes + 1
+
+
+def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes and sizes of some texts at a time, and the texts' keys."""
+    keys, texts, size = [], [], 0
     for batch in batches:
         for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-            words = _words(text.as_py())
-            own = np.zeros(len(words) + 2, dtype=np.int64)
-            own[1:-1] = np.fromiter(map(numbers.get, words, repeat(OTHER)), dtype=np.int64, count=len(words))
             keys.append(key)
-            symbols.append(own)
-            if len(words) > BATCH_TOKENS or len(keys) % 64 == 0 and sum(map(len, symbols)) > BATCH_TOKENS:
-                yield *_pairs(symbols), keys
-                keys, symbols = [], []
+            texts.append((text.as_py() or "").encode())
+            size += len(texts[-1]) + 1
+            if size > BATCH_BYTES:
+                yield *_word_hashes(texts), np.array(keys, dtype="<i8")
+                keys, texts, size = [], [], 0
     if keys:
-        yield *_pairs(symbols), keys
+        yield *_word_hashes(texts), np.array(keys, dtype="<i8")
 
 
-def _pairs(symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    before, word = np.concatenate([x[:-1] for x in symbols]), np.concatenate([x[1:] for x in symbols])
-    numbered = (before != OTHER) & (word != OTHER)
-    return before[numbered], word[numbered], np.repeat(np.arange(len(symbols)), [len(x) - 1 for x in symbols])[numbered]
+@dataclass
+class Numbers:
+    """Numbers of the frequent words by their hashes, and what deals pairs out to buckets."""
 
+    hashes: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    tokens: int
+    buckets: int
 
-def _rare_terms(text: str | None, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
-    """A text's symbols with both ends, places of pairs that have a word without a number, such words, and such pairs.
+    def ids(self, tokens: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(tokens, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == distinct, self.numbers[place], distinct.view(np.int64) | HASHED)[at]
+
+    def bucket(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A pair's bucket: that of a word without a number, the first of two, or else of its first word.
+
+        Pairs of a very frequent first word are spread over several buckets.
+        """
+        first = np.maximum(before, 0)
+        spread = 1 + 2 * self.counts[first] * self.buckets // max(self.tokens, 1)
+        numbered = first * 40503 + word * 30011 % spread
+        return np.where(before < 0, before, np.where(word < 0, word, numbered)) % self.buckets
+
+
+def _code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a pair of numbered words; frequent words make small steps between sorted codes."""
+    return word // SYMBOLS << 40 | before * SYMBOLS | word % SYMBOLS
 
-    A pair is written with a space between its words, which no word holds.
-    """
-    words = [END, *_words(text), END]
-    symbols = np.fromiter(map(numbers.get, words, repeat(OTHER)), dtype=np.int64, count=len(words))
-    rare = symbols == OTHER
-    places = np.flatnonzero(rare[:-1] | rare[1:])
-    return symbols, places, [words[i] for i in np.flatnonzero(rare).tolist()], [words[i] + b" " + words[i + 1] for i in places.tolist()]
+
+def _words_of(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return code // SYMBOLS & 0xFFFFFF, (code >> 40) * SYMBOLS | code % SYMBOLS
 
 
 def _packed(values: np.ndarray) -> dict:
-    control, data = pack(values)
-    return {"n": len(values), "control": control, "data": data}
+    """Values compressed byte by byte: all lowest bytes first, then the next, as far as the largest needs."""
+    values = values.astype("<i8")
+    width = 8 if values.min(initial=0) < 0 else max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return {"n": len(values), "width": width, "data": pa.compress(planes.tobytes(), codec="zstd", asbytes=True)}
 
 
 def _unpacked(packed: dict) -> np.ndarray:
-    return unpack(np.frombuffer(packed["control"], np.uint8), np.frombuffer(packed["data"], np.uint8), packed["n"]).astype(np.int64)
+    n, width = packed["n"], packed["width"]
+    planes = np.frombuffer(pa.decompress(packed["data"], n * width, codec="zstd", asbytes=True), np.uint8)
+    values = np.zeros((n, 8), dtype=np.uint8)
+    values[:, :width] = planes.reshape(width, n).T
+    return values.view("<i8").ravel()
+
+
+def _all(parts: pd.Series) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpacked, parts)])
+
+
+PACKED = "struct<n: int, width: int, data: binary>"
+PACKED_ARROW = pa.struct([("n", pa.int32()), ("width", pa.int32()), ("data", pa.binary())])
+# Pairs of numbered words by code; for others both words, and the second word's count.
+COUNTED = ["codes", "times", "before", "word", "n", "of_word"]
+NONE = np.zeros(0, np.int64)
+
 
+def _columns(names: list[str]) -> str:
+    return ", ".join(f"{name} {PACKED}" for name in names)
 
-PACKED = "struct<n: int, control: binary, data: binary>"
-SUMS = "struct<n_tokens: long, n_known: long, base: double, score: double>"
-SUMS_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-PACKED_ARROW = pa.struct([("n", pa.int32()), ("control", pa.binary()), ("data", pa.binary())])
 
+def _by_bucket(bucket: np.ndarray, *order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of each bucket's pairs, in the given order."""
+    rows = np.lexsort((*order, bucket))
+    found, starts = np.unique(bucket[rows], return_index=True)
+    if len(found):
+        yield from zip(found.tolist(), np.split(rows, starts[1:]))
 
-def _by_bucket(bucket: np.ndarray, code: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of each bucket's pairs, in the order of their codes."""
-    order = np.lexsort((code, bucket))
-    found, starts = np.unique(bucket[order], return_index=True)
-    for number, rows in zip(found.tolist(), np.split(order, starts[1:])):
-        yield number, rows
 
+def _summed(before: np.ndarray, word: np.ndarray, n: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """Equal pairs as one, ordered by first and second word, with the sum of ``n``."""
+    order = np.lexsort((word, before))
+    before, word = before[order], word[order]
+    starts = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])][: len(before)])
+    n = np.add.reduceat(n[order], starts) if len(starts) else NONE
+    return [before[starts], word[starts], n, *(x[order][starts] for x in more)]
 
-def learn(docs: DataFrame, text_col: str = "text") -> Model:
+
+def learn(docs: DataFrame, text_col: str = "text", numbered: int = NUMBERED) -> Model:
     """Count words and word pairs in all texts and fit discounts and backoff weights.
 
     Null texts count as empty.  Counts are added up in each task before they
-    are shuffled.  The driver receives the frequent words and a few figures
-    for each, which the number of symbols bounds; rarer words and their pairs
-    stay in tables.
+    are shuffled.  The driver receives at most ``numbered`` words, the most
+    frequent ones, and a few figures for each; all else stays in tables.
     """
     spark = docs.sparkSession
     texts = docs.select(F.lit(0).cast("long").alias("key"), F.col(text_col).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(_words(text.as_py()))
-                found[END] += 1
-                if len(found) > 200_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
-                    found.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(found.keys()), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
-
-    words = stored(texts.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(OTHER - 1).collect()
-    ends = words.where(F.col("word") == F.lit(END)).first()
-    counts = np.zeros(SYMBOLS, dtype=np.int64)
-    counts[: len(frequent) + 1] = [ends["n"] if ends else 0, *(row["n"] for row in frequent)]
-    model = Model(None, None, [END, *(bytes(row["word"]) for row in frequent)], counts, tokens, distinct, 1 + tokens // BUCKET_TOKENS)
-    lower = model.lower()
-    buckets, shared = model.buckets, spark.sparkContext.broadcast(model.vocabulary)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value)}
-        for before, word, _, _ in _symbol_batches(batches, numbers):
-            codes, times = np.unique(before * SYMBOLS + word, return_counts=True)
-            rows = []
-            for bucket, own in _by_bucket(_bucket(codes // SYMBOLS, codes % SYMBOLS, counts, tokens, buckets), codes):
-                rows.append({"bucket": bucket, "codes": _packed(np.diff(codes[own], prepend=0)), "times": _packed(times[own])})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("codes", PACKED_ARROW), ("times", PACKED_ARROW)]))
-
-    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-        codes = np.concatenate([np.cumsum(_unpacked(x)) for x in parts["codes"]])
-        times = np.concatenate([_unpacked(x) for x in parts["times"]])
-        codes, at = np.unique(codes, return_inverse=True)
-        times = np.bincount(at, weights=times).astype(np.int64)
-        firsts, starts = np.unique(codes // SYMBOLS, return_index=True)
-        small = [np.add.reduceat((times == r).astype(np.int64), starts) for r in range(1, LARGEST_DISCOUNTED + 2)]
-        figures = np.stack([firsts, *small, np.add.reduceat(lower[codes % SYMBOLS], starts)]).astype("<f8")
-        row = (parts["bucket"].iloc[0], _packed(np.diff(codes, prepend=0)), _packed(times), figures.tobytes())
-        return pd.DataFrame([row], columns=["bucket", "codes", "times", "figures"])
-
-    parts = texts.mapInArrow(count_pairs, f"bucket int, codes {PACKED}, times {PACKED}")
-    model.pairs = stored(parts.groupBy("bucket").applyInPandas(add_up, f"bucket int, codes {PACKED}, times {PACKED}, figures binary"), "pairs")
-    figures = np.zeros((LARGEST_DISCOUNTED + 2, SYMBOLS))
-    for row in model.pairs.select("figures").toLocalIterator():
-        own = np.frombuffer(row["figures"], "<f8").reshape(LARGEST_DISCOUNTED + 3, -1)
-        figures[:, own[0].astype(np.int64)] += own[1:]
-
-    rare = _rare_pairs(texts, model, shared)
-    times = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, LARGEST_DISCOUNTED + 2)]
-    numbers, others = {word: i for i, word in enumerate(model.vocabulary)}, np.zeros(LARGEST_DISCOUNTED + 1)
-    for before, *own in rare.groupBy(F.when(F.col("numbered"), F.col("before")).alias("before")).agg(*times, F.sum("lower")).toLocalIterator():
-        if before is None:
-            others += own[:-1]
-        else:
-            figures[:, numbers[bytes(before)]] += own
-    _weigh(model, figures, others)
-    model.terms = _terms(words, rare, model)
+        def rows() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+        held = []
+        for tokens, _, _ in _token_batches(batches):
+            held.append(tokens[1:])
+            if sum(map(len, held)) > BUCKET_TOKENS:
+                yield rows()
+                held = []
+        if held:
+            yield rows()
+
+    with small_batches(spark):
+        words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+        model = _numbered(words, numbered)
+        shared = _shared(docs, model)
+        total = model.total
+
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Pairs whose second word has a number, and so a known count."""
+            numbers = shared.value
+            for tokens, _, _ in _token_batches(batches):
+                ids = numbers.ids(tokens)
+                before, word, n = _summed(*(x[ids[1:] >= 0] for x in (ids[:-1], ids[1:])), np.ones(np.count_nonzero(ids[1:] >= 0), np.int64))
+                yield _counted(numbers.bucket(before, word), before, word, n, numbers.counts[np.maximum(word, 0)])
+
+        def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Pairs whose second word has none, dealt out by that word."""
+            numbers = shared.value
+            for tokens, _, _ in _token_batches(batches):
+                ids = numbers.ids(tokens)
+                places = np.flatnonzero(ids[1:] < 0)
+                before, word = ids[places], ids[places + 1]
+                yield _counted(word % numbers.buckets, before, word, np.ones_like(word), np.zeros_like(word))
+
+        def with_counts(parts: pd.DataFrame) -> pd.DataFrame:
+            """Add the second word's count, and a row for the word alone.
+
+            Every occurrence of a word stands in one pair as its second word.
+            """
+            word, before, n = _summed(_all(parts["word"]), _all(parts["before"]), _all(parts["n"]))
+            alone, starts, at = np.unique(word, return_index=True, return_inverse=True)
+            of_word = np.add.reduceat(n, starts)
+            before, word = np.r_[before, alone], np.r_[word, np.full(len(alone), OTHER)]
+            bucket = shared.value.bucket(before, word)
+            return _counted(bucket, before, word, np.r_[n, of_word], np.r_[of_word[at], np.zeros_like(of_word)]).to_pandas()
+
+        def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+            counts = shared.value.counts
+            codes, at = np.unique(np.concatenate([NONE, *(np.cumsum(_unpacked(x)) for x in parts["codes"])]), return_inverse=True)
+            times = np.bincount(at, weights=_all(parts["times"])).astype(np.int64)
+            before, word, n, of_word = _summed(*(_all(parts[name]) for name in COUNTED[2:]))
+            first, second = _words_of(codes)
+            pair = word != OTHER
+            firsts, at = np.unique(np.r_[first, np.where(before < 0, OTHER, before)[pair]], return_inverse=True)
+            seen = np.r_[times, n[pair]]
+            lower = np.r_[(counts[second] + 1) / total, np.where(before < 0, 0, (of_word + 1) / total)[pair]]
+            small = [np.bincount(at[seen == r], minlength=len(firsts)) for r in range(1, LARGEST_DISCOUNTED + 2)]
+            row = {name: [_packed(x)] for name, x in zip(COUNTED, (np.diff(codes, prepend=0), times, before, word, n, of_word))}
+            figures = {"firsts": [[_packed(x) for x in (firsts, *small)]], "lower": [np.bincount(at, weights=lower, minlength=len(firsts)).tobytes()]}
+            return pd.DataFrame({"bucket": parts["bucket"].iloc[:1].to_numpy()} | row | figures)
+
+        schema = f"bucket int, {_columns(COUNTED)}"
+        rare = texts.mapInArrow(count_rare, schema).groupBy("bucket").applyInPandas(with_counts, schema)
+        parts = texts.mapInArrow(count_pairs, schema).unionByName(rare)
+        model.pairs = stored(parts.groupBy("bucket").applyInPandas(add_up, f"{schema}, firsts array<{PACKED}>, lower binary"), "pairs")
+    figures = np.zeros((LARGEST_DISCOUNTED + 2, len(model.counts)))
+    for row in model.pairs.select("firsts", "lower").toLocalIterator():
+        firsts, *small = (_unpacked(x.asDict()) for x in row["firsts"])
+        figures[:, firsts] += [*small, np.frombuffer(row["lower"])]
+    _weigh(model, figures)
     return model
 
 
-def _rare_pairs(texts: DataFrame, model: Model, shared: Broadcast) -> DataFrame:
-    """Counts of all pairs that have a word without a number.
+def _numbered(words: DataFrame, most: int) -> Model:
+    """Give numbers to the most frequent words, at most ``most``, so that words of equal counts all have one or none."""
+    sizes = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    tokens, distinct = int((sizes["n"] * sizes["words"]).sum()), int(sizes["words"].sum())
+    enough = sizes["n"][sizes["words"].cumsum() <= most]
+    least = int(enough.min()) if len(enough) else tokens + 1
+    frequent = words.where((F.col("n") >= least) | (F.col("word") == END)).toArrow()
+    hashes, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.lexsort((hashes, -n))
+    order = order[hashes[order] != END]
+    ends = int(n[hashes == END].sum())
+    vocabulary = np.r_[np.uint64(END), hashes[order]]
+    counts = np.zeros(max(SYMBOLS, len(vocabulary) + 1), dtype=np.int64)
+    counts[_places(len(vocabulary))] = np.r_[ends, n[order]]
+    return Model(None, vocabulary, counts, tokens, distinct, max(LEAST_BUCKETS, 1 + tokens // BUCKET_TOKENS))
 
-    ``numbered`` tells whether the first word has one, and ``lower`` is the
-    second word's probability without context.  Rows are dealt out by the
-    second word, and by the first too if the second is frequent.
-    """
-    counts = model.counts
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value)}
-        found: Counter = Counter()
+def _places(size: int) -> np.ndarray:
+    """The first ``size`` numbers without ``OTHER``."""
+    numbers = np.arange(size)
+    return numbers + (numbers >= OTHER)
+
+
+def _shared(docs: DataFrame, model: Model) -> Broadcast:
+    order = np.argsort(model.vocabulary)
+    numbers = _places(len(order))[order].astype(np.int32)
+    return docs.sparkSession.sparkContext.broadcast(Numbers(model.vocabulary[order], numbers, model.counts, model.tokens, model.buckets))
+
+
+def _counted(bucket: np.ndarray, before: np.ndarray, word: np.ndarray, n: np.ndarray, of_word: np.ndarray) -> pa.RecordBatch:
+    """Counted pairs as one row for each bucket."""
+    numbered = (before >= 0) & (word >= 0)
+    code = np.where(numbered, _code(before, word), 0)
+    rows = []
+    for number, own in _by_bucket(bucket, code):
+        by_code, others = own[numbered[own]], own[~numbered[own]]
+        values = np.diff(code[by_code], prepend=0), n[by_code], before[others], word[others], n[others], of_word[others]
+        rows.append({"bucket": number} | {name: _packed(x) for name, x in zip(COUNTED, values)})
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), *((name, PACKED_ARROW) for name in COUNTED)]))
 
-        def rows() -> pa.RecordBatch:
-            before, word = zip(*(pair.split(b" ") for pair in found)) if found else ((), ())
-            of_word = [int(counts[numbers[x]]) if x in numbers else None for x in word]
-            columns = [(before, pa.binary()), (word, pa.binary()), (list(found.values()), pa.int64()), ([x in numbers for x in before], pa.bool_()), (of_word, pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], ["before", "word", "n", "numbered", "of_word"])
-
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(_rare_terms(text.as_py(), numbers)[3])
-                if len(found) > 100_000:
-                    yield rows()
-                    found.clear()
-        yield rows()
-
-    parts = texts.mapInArrow(count_pairs, "before binary, word binary, n long, numbered boolean, of_word long")
-    dealt = parts.withColumn("salt", F.when(F.col("of_word").isNotNull(), F.xxhash64("before"))).repartition("word", "salt")
-    pairs = dealt.groupBy("word", "salt", "before").agg(F.sum("n").alias("n"), F.first("numbered").alias("numbered"), F.first("of_word").alias("of_word"))
-    # Every occurrence of a word stands in one pair as its second word.
-    of_word = F.coalesce("of_word", F.sum("n").over(Window.partitionBy("word", "salt")))
-    return stored(pairs.select("before", "word", "n", "numbered", ((of_word + 1) / F.lit(float(model.tokens + model.distinct + 1))).alias("lower")), "rare-pairs")
-
-
-def _terms(words: DataFrame, rare: DataFrame, model: Model) -> DataFrame:
-    """What words without a number, and pairs that have one, add to a text's scores.
-
-    A text's score starts as if no such pair had been seen: each first word's
-    backoff weight times the second word's probability.  A seen pair's row
-    holds the step from there to its discounted relative count.
-    """
-    unseen = 1 / float(model.tokens + model.distinct + 1)
-    size = len(model.vocabulary)
-    weights = pa.table({"before": pa.array(model.vocabulary, pa.binary()), "own_given": model.given[:size], "own_backoff": model.backoff[:size]})
-    kept = F.col("n") * F.element_at(F.array(*map(F.lit, model.discounts.tolist())), F.least("n", F.lit(len(model.discounts))).cast("int"))
-    # A frequent first word's weights are known, so its pairs need not meet in one task.
-    own = Window.partitionBy("before", "salt")
-    sums = rare.withColumn("salt", F.when(F.col("numbered"), F.xxhash64("word"))).withColumn("kept", kept).select(
-        "before", "word", "numbered", "lower", "kept",
-        F.sum("n").over(own).alias("count"),
-        F.sum("kept").over(own).alias("all_kept"),
-        F.sum("lower").over(own).alias("seen"),
-        (F.min("word").over(own) == F.col("word")).alias("leads"),
-    )
-    given = F.when(F.col("all_kept") < F.col("count"), F.col("count")).otherwise(F.col("count") + 1)
-    backoff = (1 - F.col("all_kept") / given) / F.greatest(1 - F.col("seen"), F.lit(unseen))
-    weighed = sums.join(F.broadcast(words.sparkSession.createDataFrame(weights)), "before", "left").select(
-        "before", "word", "kept", "lower",
-        (F.col("leads") & ~F.col("numbered")).alias("leads"),
-        F.coalesce("own_given", given).alias("given"),
-        F.log10(F.coalesce("own_backoff", backoff)).alias("backoff"),
-    )
-    step = F.log10(F.col("kept") / F.col("given")) - F.col("backoff") - F.log10("lower")
-    pairs = stored(weighed.select("before", "word", step.alias("score"), F.when(F.col("leads"), F.col("backoff")).alias("backoff")), "pair-steps")
-    none = F.lit(0.0)
-    return (
-        words.select("word", F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("score"), F.lit(1).alias("known"))
-        .unionByName(pairs.where("backoff is not null").select(F.col("before").alias("word"), none.alias("base"), F.col("backoff").alias("score"), F.lit(0).alias("known")))
-        .unionByName(pairs.select(F.concat("before", F.lit(b" "), "word").alias("word"), none.alias("base"), "score", F.lit(0).alias("known")))
-    )
-
-
-def _weigh(model: Model, figures: np.ndarray, others: np.ndarray) -> None:
-    """Good-Turing discounts, and for each first word the weight of what it leaves to unseen pairs.
+
+def _weigh(model: Model, figures: np.ndarray) -> None:
+    """Good-Turing discounts, and for each numbered first word the weight of what it leaves to unseen pairs.
 
     ``figures`` has for each first word the number of its pairs seen once,
     twice and so on, and the probability without context of all words seen
-    after it; ``others`` has the numbers of pairs whose first word has no
+    after it; ``OTHER`` has the numbers of pairs whose first word has no
     number.  Where the corpus is too small for a Good-Turing ratio between
     0 and 1, half an occurrence is taken off.  A first word whose pairs are
     all too frequent to be discounted gives up one occurrence.
     """
     k = LARGEST_DISCOUNTED
-    seen = figures[: k + 1].sum(axis=1) + others
+    seen = figures[: k + 1].sum(axis=1)
     times = np.arange(1, k + 1)
     with np.errstate(all="ignore"):
         common = (k + 1) * seen[k] / seen[0]
@@ -297,100 +358,121 @@ def _weigh(model: Model, figures: np.ndarray, others: np.ndarray) -> None:
     model.discounts, model.given = np.append(discounts, 1.0), np.maximum(given, 1e-300)
 
 
+SENT = ["codes", "places", "before", "word", "other_places"]
+SUMS = ["texts", "n_tokens", "n_known", "base_score", "score"]
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under the model, and under single words alone.
 
     A pair's probability is its discounted relative count; an unseen pair
     falls back to its second word's probability, times the first word's
-    backoff weight.  Pairs of numbered words go to the bucket of the stored table that has
-    their counts, packed by the thousand, and come back as one sum for each
-    text and bucket.  Other words and pairs are joined with the stored terms.
+    backoff weight.  Pairs go to the bucket of the stored table that has
+    their counts, packed by the thousand, and come back as one row of sums for
+    each text and bucket.
 
     Returns one row per input row: the id column, ``n_tokens`` (words and the
     end), ``n_known`` (tokens that the model has seen), ``base_score`` (every
     word by its count plus one) and ``score``.  Null texts count as empty,
     and rows that repeat an id have their own scores.
     """
-    shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
-    counts, tokens, buckets, discounts = model.counts, model.tokens, model.buckets, model.discounts
-    lower, given, backoff = np.log10(np.maximum(model.lower(), 1e-300)), np.log10(model.given), np.log10(np.maximum(model.backoff, 1e-300))
-    lower[OTHER], backoff[OTHER] = -np.log10(float(model.tokens + model.distinct + 1)), 0.0  # as for a word never seen
+    shared = _shared(docs, model)
+    weights = docs.sparkSession.sparkContext.broadcast((np.log10(model.given), np.log10(np.maximum(model.backoff, 1e-300))))
+    total, discounts = model.total, model.discounts
     key = F.xxhash64(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
 
-    def single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with each text's own sums, and rows for its words without a number and their pairs."""
-        numbers = {word: i for i, word in enumerate(shared.value)}
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(terms, pa.binary()), pa.array(times, pa.int64()), pa.array(sums, SUMS_ARROW)], ["key", "term", "n", "own"])
-
-        keys, terms, times, sums = [], [], [], []
-        for batch in batches:
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                symbols, places, words, pairs = _rare_terms(text.as_py(), numbers)
-                own = symbols[1:]
-                score = float((backoff[symbols[places]] + lower[symbols[places + 1]]).sum())
-                found = Counter(words)
-                found.update(pairs)
-                # A text's own row gets a term that no text has, so that these rows spread over the join.
-                terms += [b" " + key.to_bytes(8, "little", signed=True), *found]
-                times += [0, *found.values()]
-                keys += [key] * (1 + len(found))
-                sums += [{"n_tokens": len(own), "n_known": np.count_nonzero(counts[own]), "base": float(lower[own].sum()), "score": score}, *repeat(None, len(found))]
-                if len(keys) > 30_000:
-                    yield rows()
-                    keys, terms, times, sums = [], [], [], []
-        if keys:
-            yield rows()
-
-    single = texts.mapInArrow(single_words, f"key long, term binary, n long, own {SUMS}")
-    seen = model.terms.withColumnRenamed("word", "term")
-
-    def total(own: str, looked_up: str) -> Column:
-        return F.sum(F.coalesce(f"own.{own}", F.lit(0)) + F.coalesce(F.col("n") * F.col(looked_up), F.lit(0)))
-
-    sums = single.join(seen.hint("merge"), "term", "left").groupBy("key").agg(
-        F.count("own").alias("texts"),
-        F.sum("own.n_tokens").alias("n_tokens"),
-        total("n_known", "known").alias("n_known"),
-        total("base", "base").alias("base_score"),
-        total("score", "score").alias("score"),
-    )
-
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value)}
-        for before, word, place, keys in _symbol_batches(batches, numbers):
-            codes, keys, rows = before * SYMBOLS + word, np.array(keys, dtype="<i8"), []
-            for bucket, own in _by_bucket(_bucket(before, word, counts, tokens, buckets), codes):
+        """Pairs of some texts; a word without a number is also sent alone, for its count."""
+        numbers = shared.value
+        for tokens, sizes, keys in _token_batches(batches):
+            ids, place = numbers.ids(tokens), np.repeat(np.arange(len(sizes)), sizes)
+            alone = np.flatnonzero(ids[1:] < 0)
+            before, word, place = np.r_[ids[:-1], ids[alone + 1]], np.r_[ids[1:], np.full(len(alone), OTHER)], np.r_[place, place[alone]]
+            numbered = (before >= 0) & (word >= 0)
+            code, rows = np.where(numbered, _code(before, word), 0), []
+            for bucket, own in _by_bucket(numbers.bucket(before, word), code):
                 present, at = np.unique(place[own], return_inverse=True)
-                rows.append({"bucket": bucket, "codes": _packed(np.diff(codes[own], prepend=0)), "places": _packed(at), "keys": keys[present].tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("codes", PACKED_ARROW), ("places", PACKED_ARROW), ("keys", pa.binary())]))
+                coded = numbered[own]
+                others = own[~coded]
+                values = np.diff(code[own[coded]], prepend=0), at[coded], before[others], word[others], at[~coded]
+                rows.append({"bucket": bucket, "keys": keys[present].tobytes()} | {name: _packed(x) for name, x in zip(SENT, values)})
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), *((name, PACKED_ARROW) for name in SENT)]))
 
     def look_up(parts: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        known, times = np.array([-1]), np.array([0])
-        if len(table):
-            known, times = np.cumsum(_unpacked(table["codes"].iloc[0])), _unpacked(table["times"].iloc[0])
+        counts, (given, backoff) = shared.value.counts, weights.value
+        known, times, *others = (_all(table[name]) for name in COUNTED)
+        known, times = np.r_[np.cumsum(known), -1 if not len(known) else known.sum() + 1], np.r_[times, 0]
+        terms, steps, base = _steps(*others, discounts, given, backoff, total)
         results = []
-        for part in parts.itertuples():
-            codes = np.cumsum(_unpacked(part.codes))
+        for part in parts.to_dict("records"):
+            codes, places, before, word, other_places = (_unpacked(part[name]) for name in SENT)
+            codes, keys = np.cumsum(codes), np.frombuffer(part["keys"], "<i8")
             at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
             n = np.where(known[at] == codes, times[at], 0)
-            before = codes // SYMBOLS
-            found = np.log10(np.maximum(n, 1) * discounts[np.clip(n, 1, len(discounts)) - 1]) - given[before]
-            values = np.where(n > 0, found, backoff[before] + lower[codes % SYMBOLS])
-            keys = np.frombuffer(part.keys, "<i8")
-            results.append(pd.DataFrame({"key": keys, "score": np.bincount(_unpacked(part.places), weights=values, minlength=len(keys))}))
-        return pd.concat(results) if results else pd.DataFrame({"key": [], "score": []})
-
-    sent = texts.mapInArrow(send_pairs, f"bucket int, codes {PACKED}, places {PACKED}, keys binary")
-    table = model.pairs.select("bucket", "codes", "times")
-    paired = sent.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(look_up, "key long, score double")
-    paired = paired.groupBy("key").agg(F.sum("score").alias("pair_score"))
-    scores = stored(sums.join(paired, "key", "left"), "scores").select(
-        "key",
-        *((F.col(name) / F.col("texts")).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-        (F.col("base_score") / F.col("texts")).alias("base_score"),
-        ((F.col("score") + F.coalesce("pair_score", F.lit(0.0))) / F.col("texts")).alias("score"),
-    )
+            first, second = _words_of(codes)
+            lower = np.log10((counts[second] + 1) / total)
+            found = np.log10(np.maximum(n, 1) * discounts[np.clip(n, 1, len(discounts)) - 1]) - given[first]
+            # Other pairs start as unseen, with what is known without the table; their steps lead on from there.
+            term = _term(before, word)
+            at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+            seen, alone = terms[at] == term, word == OTHER
+            own_base = np.where(alone, np.where(seen, base[at], 0) - np.log10(total), np.where(word >= 0, np.log10((counts[np.maximum(word, 0)] + 1) / total), 0))
+            own_score = own_base + np.where(seen, steps[at], 0) + np.where(before >= 0, backoff[np.maximum(before, 0)], 0)
+            # A pair counts its second word if that has a number; other words count where they stand alone.
+            token = alone | (word >= 0)
+            place = np.r_[places, other_places]
+            values = (
+                np.r_[second == END, word == END],
+                np.r_[np.ones(len(codes)), token],
+                np.r_[counts[second] > 0, np.where(alone, seen, token)],
+                np.r_[lower, own_base],
+                np.r_[np.where(n > 0, found, backoff[first] + lower), own_score],
+            )
+            results.append(pd.DataFrame({"key": keys} | {name: np.bincount(place, weights=x, minlength=len(keys)) for name, x in zip(SUMS, values)}))
+        return pd.concat(results) if results else pd.DataFrame({name: [] for name in ("key", *SUMS)})
+
+    with small_batches(docs.sparkSession):
+        sent = texts.mapInArrow(send_pairs, f"bucket int, keys binary, {_columns(SENT)}")
+        table = model.pairs.select("bucket", *COUNTED)
+        sums = sent.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(look_up, "key long, texts int, n_tokens int, n_known int, base_score double, score double")
+        scores = stored(sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in SUMS)), "scores").select(
+            "key",
+            *((F.col(name) / F.col("texts")).cast("long").alias(name) for name in SUMS[1:3]),
+            *((F.col(name) / F.col("texts")).alias(name) for name in SUMS[3:]),
+        )
     return docs.select(id_col, key.alias("key")).join(scores, "key").drop("key")
+
+
+def _term(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for a pair that has a word without a number."""
+    mixed = before.astype(np.uint64) * np.uint64(0x94D049BB133111EB) + word.astype(np.uint64)
+    return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _steps(
+    before: np.ndarray, word: np.ndarray, n: np.ndarray, of_word: np.ndarray, discounts: np.ndarray, given: np.ndarray, backoff: np.ndarray, total: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What words without a number, and pairs that have one, add to a score that took them for unseen, by sorted terms.
+
+    A seen pair's step leads from the first word's backoff weight times the
+    second word's probability to the pair's discounted relative count.  A word
+    alone adds its count to both scores, and its own backoff weight, which
+    the pair that it begins needs.
+    """
+    pair = word != OTHER
+    kept = n * discounts[np.minimum(n, len(discounts)) - 1]
+    lower = (of_word + 1) / total
+    firsts, at = np.unique(before, return_inverse=True)
+    count, all_kept, seen = (np.bincount(at, weights=np.where(pair, x, 0), minlength=len(firsts)) for x in (n, kept, lower))
+    own_given = np.where(all_kept < count, count, count + 1)
+    own_backoff = np.log10((1 - all_kept / own_given) / np.maximum(1 - seen, 1 / total))
+    numbered = firsts >= 0
+    own_given = np.where(numbered, given[np.maximum(firsts, 0)], np.log10(own_given))
+    own_backoff = np.where(numbered, backoff[np.maximum(firsts, 0)], own_backoff)
+    base = np.where(pair, 0, np.log10(n + 1))
+    steps = np.where(pair, np.log10(kept) - own_given[at] - own_backoff[at] - np.log10(lower), own_backoff[at])
+    terms = _term(before, word)
+    order = np.argsort(terms)
+    # An entry that no pair has keeps the arrays from being empty.
+    return np.r_[terms[order], np.uint64(2**64 - 1)], np.r_[steps[order], 0], np.r_[base[order], 0]

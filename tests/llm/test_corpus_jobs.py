@@ -221,6 +221,36 @@ def test_rare_words_keep_their_own_pairs(spark):
         assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own) - 1, sum(w in words for w in own[1:]))
 
 
+@pytest.mark.parametrize("numbered", [0, 3, 7, 1 << 20])
+def test_scores_do_not_depend_on_numbered_words(spark, numbered):
+    """Word pairs are counted alike whether their words have numbers or not."""
+    texts = ["a b a b c", "A b\td", "b b b a e f", None, "c e f", "a c a c g h", "unseen a e unseen", "", "a b a b c"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = katz.learn(table.where("doc_id < 6"), numbered=numbered)
+    assert len(model.vocabulary) <= numbered + 1
+    assert (model.tokens, model.distinct) == (29, 9)
+    assert model.pairs.count() <= model.buckets  # pairs are packed, however rare their words
+    learned = [["\n", *(t or "").lower().split(), "\n"] for t in texts[:6]]
+    words = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    total, kept = sum(words.values()) + len(words) + 1, {p: n * model.discounts[min(n, 6) - 1] for p, n in pairs.items()}
+
+    def probability(v, w):
+        own = [p for p in pairs if p[0] == v]
+        given = words[v] + (sum(kept[p] for p in own) >= words[v])
+        if (v, w) in pairs:
+            return kept[v, w] / given
+        left = 1 - sum(kept[p] for p in own) / given if own else 1
+        return left / (1 - sum((words[x] + 1) / total for _, x in own)) * (words[w] + 1) / total
+
+    found = {r["doc_id"]: r for r in katz.score(table, model).collect()}
+    for i, text in enumerate(texts):
+        own = ["\n", *(text or "").lower().split(), "\n"]
+        assert found[i]["score"] == pytest.approx(sum(np.log10(probability(*p)) for p in zip(own, own[1:])))
+        assert found[i]["base_score"] == pytest.approx(sum(np.log10((words[w] + 1) / total) for w in own[1:]))
+        assert (found[i]["n_tokens"], found[i]["n_known"]) == (len(own) - 1, sum(w in words for w in own[1:]))
+
+
 def test_page_text_layout():
     html = "<title>t</title><p>one<p>two<br>three<ul><li>a<li>b</ul><table><tr><th>Name<th>Size<tr><td>abcdef<td>1</table><i hidden>no</i>"
     assert page_text(html) == "one\n\ntwo\nthree\n\n- a\n- b\n\nName    Size\nabcdef  1"
