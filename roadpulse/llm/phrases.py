@@ -3,7 +3,8 @@
 Every word of a text starts one window of up to ``longest`` words that ends
 with its piece of text.  Only these longest windows are counted, shorter ones
 padded with nulls, and a ROLLUP over the windows' columns sums them up to the
-counts of all shorter phrases.
+counts of all shorter phrases.  Tasks exchange windows in packed rows and
+combine equal ones of all texts first, so that the ROLLUP has each window once.
 
 Two passes before it keep the windows few.  They count words and pairs, then
 runs of three words, in tables of fixed size, several sharing an entry, so
@@ -20,6 +21,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ CACHED_WORDS = 300_000
 HELD_WINDOWS = 1_000_000
 TABLE_BITS = 27  # 16 MB for each of two tables, which reach the driver and every executor
 BLOCK_BITS = 1 << 15  # bits that Spark puts into one bitmap
+LEAST_BUCKETS = 32
 
 
 class Words(dict):
@@ -133,24 +136,30 @@ def combined(windows: np.ndarray, n: np.ndarray, words: int) -> tuple[np.ndarray
     return windows[:, first], np.bincount(group, weights=n).astype(np.int64)
 
 
-def longest_windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], longest: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of texts with their counts, as ``lang``, ``w1`` ... and ``n``.
+def longest_windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], longest: int, bits: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Distinct windows of texts with their counts, one row for each language and bucket.
 
-    Windows are held as numbers until there are ``HELD_WINDOWS`` or too many
+    A window is written with spaces between its words.  Windows are held as numbers until there are ``HELD_WINDOWS`` or too many
     words, so that a task sends a frequent one once or a few times.
     """
-    columns = [f"w{i}" for i in range(1, longest + 1)]
     held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
     def rows(words: Words) -> Iterator[pa.RecordBatch]:
-        names = pa.array([None, *islice(words, 1, None)], type=pa.binary()).cast(pa.string())
+        names = pa.array([b"", *islice(words, 1, None)], type=pa.binary()).cast(pa.string())
+        checks = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
         for lang in list(held):
             parts = held.pop(lang)
             windows, n = combined(np.concatenate([x for x, _ in parts], axis=1), np.concatenate([x for _, x in parts]), len(words))
-            for start in range(0, len(n), 1 << 14):
-                some = slice(start, start + (1 << 14))
-                texts = [names.take(pa.array(column[some])) for column in windows]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n[some]), pa.string()), *texts, pa.array(n[some])], ["lang", *columns, "n"])
+            mixed = np.uint64(0)
+            for column in windows:
+                mixed = (mixed ^ checks[column]) * np.uint64(0x9E3779B97F4A7C15)
+            bucket = (mixed >> np.uint64(32)).astype(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            ends = pa.array(np.append(starts, len(order)), pa.int32())
+            texts = pc.utf8_rtrim(pc.binary_join_element_wise(*(names.take(pa.array(column[order])) for column in windows), " "), " ")
+            lists = [pa.ListArray.from_arrays(ends, values) for values in (texts, pa.array(n[order]))]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()), *lists], ["lang", "bucket", "windows", "times"])
 
     words = Words()
     for lang, found, words in numbered(batches):
@@ -168,11 +177,23 @@ def longest_windows(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray],
     yield from rows(words)
 
 
+def add_up(parts: pa.Table) -> pa.Table:
+    """Equal windows of a language's bucket as one, with the sum of their counts."""
+    windows = pa.table({"window": pc.list_flatten(parts["windows"]), "n": pc.list_flatten(parts["times"])})
+    sums = windows.group_by("window").aggregate([("n", "sum")])
+    return pa.table({"lang": pa.repeat(parts["lang"][0], len(sums)), "window": sums["window"], "n": sums["n_sum"]})
+
+
 def window_counts(texts: DataFrame, tables: list[np.ndarray], longest: int, bits: int) -> DataFrame:
-    """Counts of the longest windows; a task combines equal ones that it sees together."""
+    """Counts of the longest windows, as ``lang``, ``w1`` ... and ``n``, each window once."""
     shared = texts.sparkSession.sparkContext.broadcast(tables)
-    columns = "".join(f"w{i} string, " for i in range(1, longest + 1))
-    return texts.mapInArrow(lambda batches: longest_windows(batches, shared.value, longest, bits), f"lang string, {columns}n long")
+    buckets = max(LEAST_BUCKETS, texts.rdd.getNumPartitions())
+    packed = texts.mapInArrow(
+        lambda batches: longest_windows(batches, shared.value, longest, bits, buckets), "lang string, bucket int, windows array<string>, times array<long>"
+    )
+    counts = packed.groupBy("lang", "bucket").applyInArrow(add_up, "lang string, window string, n long")
+    words = F.split(F.nullif("window", F.lit("")), " ")  # no words: one that no frequent phrase has
+    return counts.select("lang", *(F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(longest)), "n")
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int, bits: int = TABLE_BITS) -> DataFrame:

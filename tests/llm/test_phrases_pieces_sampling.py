@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 from zlib import crc32
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def test_collocations_equal_plain_counting(docs, bits):
     assert len(found) == len(expected) > 100
 
 
+def test_windows_of_all_tasks_are_combined(docs):
+    """Each window is counted up before the ROLLUP, however many tasks have seen it."""
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    everything = np.full(1 << 12, 255, dtype=np.uint8)  # rules out no run of words
+    rows = phrases.window_counts(texts, [everything] * 3, 3, 15).collect()
+    assert len({row[:4] for row in rows}) == len(rows) > 100
+    assert sum(row["n"] for row in rows) == sum(len(re.findall("[^ \t.,;:!?\n-\r]+", row["text"] or "")) for row in docs.collect())
+
+
 def test_collocations_of_an_empty_table(docs):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
