@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -40,10 +41,12 @@ def length_table() -> np.ndarray:
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit values."""
     values = values.astype("<u4")
-    sizes = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    control = np.pad(sizes, (0, -len(sizes) % 4)).reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= sizes[:, None]]
-    return control.sum(axis=1).astype(np.uint8).tobytes(), data.tobytes()
+    longer = [values > most for most in (0xFF, 0xFFFF, 0xFFFFFF)]
+    sizes = np.pad(sum(x.view(np.uint8) for x in longer), (0, -len(values) % 4))
+    control = sizes[::4] | sizes[1::4] << 2 | sizes[2::4] << 4 | sizes[3::4] << 6
+    used = [np.ones(len(values), dtype=bool), *(x for x in longer if x.any())]
+    data = values.view(np.uint8).reshape(-1, 4)[:, : len(used)][np.stack(used, axis=1)]
+    return control.tobytes(), data.tobytes()
 
 
 def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
@@ -85,9 +88,12 @@ def from_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, counts, by_rank[unpack(rest[:controls], rest[controls:], tokens)]
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """A library tokenizer that is asked once for each distinct word.
 
+    Maps what stands between two spaces, in UTF-8 and lower case, to its ids
+    as bytes; entries are made when they are first looked up.
+
     Only for tokenizers that ignore case, drop white space between words and
     part letters from the punctuation after them, so that the pieces of a
     text don't influence each other.
@@ -96,33 +102,32 @@ class WordTokenizer:
     # Western letters (in UTF-8) that no other character above ASCII follows, or all up to the next space.
     PIECE = re.compile(rb"(?:[a-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff])|\S+")
     WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+").fullmatch
-    # Byte-level tokenizers write each byte as a character; these two bytes of western letters aren't their own.
-    BYTES = {0xA0: 0x142, 0xAD: 0x143, **{i: 0x122 + i - 0x80 for i in range(0x80, 0xA0)}}
+    # Byte-level tokenizers write each byte as a character.  Second bytes of western letters stand for the small letter here;
+    # three of those aren't written as the character of the same number.
+    CHARACTERS = "".join({0x9F: "\u0141", 0xA0: "\u0142", 0xAD: "\u0143"}.get(x, chr(x)) for x in [*range(0x80), *range(0xA0, 0xBF), 0x9F, *range(0xA0, 0x100)])
 
     def __init__(self, definition: str):
+        super().__init__()
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, pieces: set[bytes]) -> None:
-        plain = self.library.model.tokenize  # all that the library does with a single word in lower case, given as byte characters
-        others = []
-        for piece in pieces:
-            if self.WORD(piece):
-                word = piece.decode() if piece.isascii() else piece.decode().lower().encode().decode("latin-1").translate(self.BYTES)
-                self.known[piece] = array("I", [token.id for token in plain(word)]).tobytes()
-            else:
-                others.append(piece)
-        for piece, found in zip(others, self.library.encode_batch_fast([x.decode() for x in others], add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        self.plain = self.library.model.tokenize  # all that the library does with a single word in lower case, given as byte characters
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if piece.isalpha() or self.WORD(piece):
+            ids = [token.id for token in self.plain(charmap_decode(piece, "strict", self.CHARACTERS)[0])]
+        elif len(parts := self.PIECE.findall(piece)) > 1:
+            found = self[piece] = b"".join([self[part] for part in parts])
+            return found
+        else:
+            ids = self.library.encode_batch_fast([piece.decode()], add_special_tokens=False)[0].ids
+        found = self[piece] = array("I", ids).tobytes()
+        return found
 
     def encode_batch(self, texts: list[str], end: int) -> list[np.ndarray]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        pieces = [self.PIECE.findall(text.encode().lower()) for text in texts]
-        self._learn(set().union(*pieces).difference(self.known))
+        if len(self) > CACHED_WORDS:
+            self.clear()
         last = end.to_bytes(4, "little")
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, x), last]), dtype="<u4") for x in pieces]
+        return [np.frombuffer(b"".join([*map(self.__getitem__, text.encode().lower().split()), last]), dtype="<u4") for text in texts]
 
 
 def write_tokens(docs: DataFrame, definition: str, end_id: int, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

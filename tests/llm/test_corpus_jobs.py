@@ -54,6 +54,16 @@ def test_token_files_round_trip(docs):
         start += len(ids)
 
 
+def test_known_words_are_only_looked_up(monkeypatch):
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    tokenizer = token_files.WordTokenizer(definition)
+    texts = ["It's (Über) l'\u00e9t\u00e9, \u00d7x\u00c3\u00df \u00e0\u00ad", "ÀÍÞ àíþ ÷1,5\x1cx ſ漢字", ""]
+    first = [x.tolist() for x in tokenizer.encode_batch(texts, 2)]
+    assert first == [[*tokenizer.library.encode(x, add_special_tokens=False).ids, 2] for x in texts]
+    monkeypatch.setattr(token_files.WordTokenizer, "PIECE", None)
+    assert [x.tolist() for x in tokenizer.encode_batch(texts, 2)] == first
+
+
 def test_packed_values_of_every_length():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     control, data = token_files.pack(values)
