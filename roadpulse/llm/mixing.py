@@ -15,8 +15,13 @@ NAMELESS = "(none)"
 
 
 def count_words(text: str) -> Column:
-    """Number of words, the runs of anything but ASCII white space; null texts have none."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Number of words, the runs of anything but ASCII white space; null texts have none.
+
+    Each word becomes one letter and the letters are counted: ``regexp_count``
+    would hold a list of all words of a text in memory.
+    """
+    letters = F.regexp_replace(F.col(text), r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.coalesce(F.length(F.translate(letters, " \t\n\x0b\x0c\r", "")), F.lit(0)).cast("long")
 
 
 def _weight(level: str, weights: Mapping[str, float]) -> Column:

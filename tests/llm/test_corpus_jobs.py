@@ -172,6 +172,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == {("x", "a"): 10, ("x", "b"): 310, ("y", "a"): 50, ("y", "b"): 30}
 
 
+def test_words_are_counted_without_a_list_of_them(spark):
+    texts = [None, "", " \n", "a", " a", "a ", "\t\r\n a\x0b\x0cw  w\x1cw\x85w\u3000w 漢字 😀\n", "\x00 $1 \\ w", "word " * 30000]
+    counted = spark.createDataFrame([(x,) for x in texts], "text string").select("text", mixing.count_words("text").alias("n"))
+    assert [r["n"] for r in counted.collect()] == [len((x or "").encode().split()) for x in texts]
+    assert "regexp_extract_all" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mix_takes_whole_passes(docs):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     mixed = mixing.mix(docs, levels, {}, share=1.0, max_epochs=1)
